@@ -77,11 +77,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float]) -> list[float
     ).first()
     lows = [row.mn if p == 0.0 else x for p, x in zip(lo_p, row.lo)]
     highs = [row.mx if p == 1.0 else x for p, x in zip(hi_p, row.hi)]
-    below = vals.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)]).first()
+    # One pass: counts below each bracket, and the distinct values inside any bracket.
     inside = F.lit(False)
     for lo, hi in zip(lows, highs):
         inside = inside | F.col("v").between(F.lit(lo), F.lit(hi))
-    counted = sorted(tuple(r) for r in vals.where(inside).groupBy("v").count().collect())
+    grouped = (
+        vals.groupBy(F.when(inside, F.col("v")).alias("bv"))
+        .agg(F.count("*").alias("c"), *[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)])
+        .collect()
+    )
+    below = {f"b{i}": sum(r[f"b{i}"] for r in grouped) for i in range(len(lows))}
+    counted = sorted((r.bv, r.c) for r in grouped if r.bv is not None)
     order_stat = {}
     for i, (r, lo, hi) in enumerate(zip(ranks, lows, highs)):
         seen = below[f"b{i}"]

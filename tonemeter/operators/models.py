@@ -10,6 +10,7 @@ incomplete beta function of the JVM's math library, called through Spark's
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,37 +105,49 @@ FIT_COLUMNS = [
 
 
 def model_fit(df: DataFrame, score: str, group: str) -> DataFrame:
-    """One-row fit summary of ``score ~ group``: spread, R squared, F test, residual quantiles."""
-    moments = group_moments(df, score, group)
-    fit = _with_fit_terms(moments, None)
-    ess = F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2)
-    summary = fit.groupBy().agg(
-        F.first("N").alias("N"), F.first("k").alias("k"), F.first("rss").alias("rss"), ess.alias("ess")
-    )
-    dropped = df.where(F.col(score).isNull() | F.col(group).isNull()).count()
-    residuals = _used_rows(df, score, group).join(sized_broadcast(moments.select("g", "mean")), "g").select(
-        (F.col("y") - F.col("mean")).alias("r")
-    )
-    q = exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0])
-    N, k, rss, ess_c = F.col("N"), F.col("k"), F.col("rss"), F.col("ess")
-    dfr = N - k
-    r2 = F.when(ess_c + rss > 0, ess_c / (ess_c + rss))
-    out = summary.select(
-        F.coalesce(N, F.lit(0)).cast("bigint").alias("n_obs"),
-        F.lit(dropped).cast("bigint").alias("n_dropped"),
-        dfr.cast("bigint").alias("df_residual"),
-        F.when(dfr > 0, F.sqrt(rss / dfr)).alias("residual_std_error"),
-        r2.alias("r_squared"),
-        F.when(dfr > 0, F.lit(1.0) - (F.lit(1.0) - r2) * (N - 1) / dfr).alias("adj_r_squared"),
-        F.when((k > 1) & (dfr > 0) & (rss > 0), (ess_c / (k - 1)) / (rss / dfr)).alias("f_statistic"),
-        dfr.alias("_df"), k.alias("_k"),
-    )
-    out = out.withColumn(
-        "f_p_value", f_upper_p(F.col("f_statistic"), (F.col("_k") - 1).cast("double"), F.col("_df").cast("double"))
-    )
-    for name, v in zip(["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"], q):
-        out = out.withColumn(name, F.lit(v).cast("double"))
-    return out.select(*FIT_COLUMNS)
+    """One-row fit summary of ``score ~ group``: spread, R squared, F test, residual quantiles.
+
+    The two needed columns are kept in memory (spilling to disk) for the few
+    passes the summary takes: group moments, dropped rows, and the two passes
+    of the exact residual quantiles. The result is one computed row.
+    """
+    spark = df.sparkSession
+    pair = df.select(F.col(score).alias("_y"), F.col(group).alias("_g")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moments = group_moments(pair, "_y", "_g")
+        fit = _with_fit_terms(moments, None)
+        ess = F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2)
+        stats = fit.groupBy().agg(
+            F.first("N").alias("N"), F.first("k").alias("k"), F.first("rss").alias("rss"), ess.alias("ess")
+        )
+        dropped = pair.where(F.col("_y").isNull() | F.col("_g").isNull()).count()
+        residuals = _used_rows(pair, "_y", "_g").join(sized_broadcast(moments.select("g", "mean")), "g").select(
+            (F.col("y") - F.col("mean")).alias("r")
+        )
+        q = exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0])
+        N, k, rss, ess_c = F.col("N"), F.col("k"), F.col("rss"), F.col("ess")
+        dfr = N - k
+        r2 = F.when(ess_c + rss > 0, ess_c / (ess_c + rss))
+        out = stats.select(
+            F.coalesce(N, F.lit(0)).cast("bigint").alias("n_obs"),
+            F.lit(dropped).cast("bigint").alias("n_dropped"),
+            dfr.cast("bigint").alias("df_residual"),
+            F.when(dfr > 0, F.sqrt(rss / dfr)).alias("residual_std_error"),
+            r2.alias("r_squared"),
+            F.when(dfr > 0, F.lit(1.0) - (F.lit(1.0) - r2) * (N - 1) / dfr).alias("adj_r_squared"),
+            F.when((k > 1) & (dfr > 0) & (rss > 0), (ess_c / (k - 1)) / (rss / dfr)).alias("f_statistic"),
+            dfr.alias("_df"), k.alias("_k"),
+        )
+        out = out.withColumn(
+            "f_p_value", f_upper_p(F.col("f_statistic"), (F.col("_k") - 1).cast("double"), F.col("_df").cast("double"))
+        )
+        for name, v in zip(["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"], q):
+            out = out.withColumn(name, F.lit(v).cast("double"))
+        out = out.select(*FIT_COLUMNS)
+        row = out.first()
+        return spark.createDataFrame([row], out.schema)
+    finally:
+        pair.unpersist()
 
 
 def indicator(label: str, a: str, b: str) -> Column:

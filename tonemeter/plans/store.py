@@ -60,13 +60,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_written(df.sparkSession, path)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``write_table``, spread over all cores if it is small."""
+    from tonemeter.sources.tables import spread
+
+    return spread(spark.read.parquet(path))
 
 
 def reuse_or_write(df_factory, spark: SparkSession, path: str) -> DataFrame:
     """Read ``path`` if a finished write is there, otherwise build, write and read it."""
     if is_complete(spark, path):
-        return spark.read.parquet(path)
+        return read_written(spark, path)
     return write_table(df_factory(), path)
 
 

@@ -23,7 +23,7 @@ from tonemeter.operators import dictionary as D
 from tonemeter.operators import models as M
 from tonemeter.operators import normalize as N
 from tonemeter.operators import segment as G
-from tonemeter.operators.corpus import current_articles
+from tonemeter.operators.corpus import current_articles, keep_current
 from tonemeter.plans import store
 from tonemeter.sources.reference import ordered_rules, topic_keywords
 from tonemeter.sources.tables import Corpus
@@ -41,8 +41,6 @@ TONE_DOC = [
 
 def sentences_boundary(spark: SparkSession, folder: str) -> DataFrame:
     """Lowercase boundary sentences of every current article."""
-    from tonemeter.operators.corpus import keep_current
-
     c = Corpus(spark, folder)
     rows = c.articles.where(F.col("text").isNotNull())
     s = G.sentences_boundary(rows, ["doc_id", "fetched_at", "country"])
@@ -62,9 +60,15 @@ def prepared_sentences(spark: SparkSession, folder: str, topic: str = TOPIC) ->
     """Topic sentences with ``body`` and the fully rewritten ``body_prepped`` (not written)."""
     c = Corpus(spark, folder)
     rules = ordered_rules(c.rewrite_rules)
-    s = G.current_prefix_sentences(c.articles, topic_keywords(c.topic_keywords, topic, "prefix"), ["country"])
-    s = s.select("doc_id", "sentence_number", "sentence_id", "country", F.col("sentence").alias("body"))
-    return R.rewrite_frame(s, "body", "body_prepped", rules)
+    kws = topic_keywords(c.topic_keywords, topic, "prefix")
+    rows = c.articles.where(F.col("text").isNotNull())
+    s = G.prefix_topic_sentences(rows, kws, ["doc_id", "fetched_at", "country"]).select(
+        "doc_id", "fetched_at", "sentence_number", "sentence_id", "country", F.col("sentence").alias("body")
+    )
+    # Rewriting happens where the sentences are cut, before the one shuffle
+    # that picks the current version of each article.
+    rewritten = R.rewrite_frame(s, "body", "body_prepped", rules)
+    return keep_current(rewritten, c.articles).select(*PREPARED)
 
 
 def _prepared_path(spark: SparkSession, folder: str, root: str | None) -> str:

@@ -47,9 +47,28 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Tables whose rows carry text: per-row work on them is heavy.
+TEXT_TABLES = {"articles", "article_revisions", "bias_articles"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when it arrives in fewer splits than there are cores.
+
+    Per-row text work (splitting, regular expressions, token windows) runs
+    inside each split, so a corpus stored as one large row group would keep all
+    cores but one idle. Large inputs already come in many splits and are left
+    untouched, so this never adds a shuffle of a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the known tables from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 class Corpus:
