@@ -61,13 +61,13 @@ def _with_fit_terms(moments: DataFrame, baseline: str | None) -> DataFrame:
     base = F.lit(baseline) if baseline is not None else F.min("g").over(everything)
     out = (
         moments.withColumn("_base", base)
-        .withColumn("N", F.sum("n").over(everything))
-        .withColumn("k", F.count("*").over(everything))
+        .withColumn("n_total", F.sum("n").over(everything))
+        .withColumn("n_groups", F.count("*").over(everything))
         .withColumn("rss", F.sum("ss").over(everything))
-        .withColumn("grand", F.sum(F.col("mean") * F.col("n")).over(everything) / F.col("N"))
+        .withColumn("grand", F.sum(F.col("mean") * F.col("n")).over(everything) / F.col("n_total"))
         .withColumn("n0", F.max(F.when(F.col("g") == F.col("_base"), F.col("n"))).over(everything))
         .withColumn("mean0", F.max(F.when(F.col("g") == F.col("_base"), F.col("mean"))).over(everything))
-        .withColumn("df", F.col("N") - F.col("k"))
+        .withColumn("df", F.col("n_total") - F.col("n_groups"))
     )
     s = F.sqrt(F.col("rss") / F.col("df"))
     return out.withColumn("s", F.when((F.col("df") > 0) & (F.col("rss") > 0), s))
@@ -118,14 +118,15 @@ def model_fit(df: DataFrame, score: str, group: str) -> DataFrame:
         fit = _with_fit_terms(moments, None)
         ess = F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2)
         stats = fit.groupBy().agg(
-            F.first("N").alias("N"), F.first("k").alias("k"), F.first("rss").alias("rss"), ess.alias("ess")
+            F.first("n_total").alias("n_total"), F.first("n_groups").alias("n_groups"),
+            F.first("rss").alias("rss"), ess.alias("ess")
         )
         dropped = pair.where(F.col("_y").isNull() | F.col("_g").isNull()).count()
         residuals = _used_rows(pair, "_y", "_g").join(sized_broadcast(moments.select("g", "mean")), "g").select(
             (F.col("y") - F.col("mean")).alias("r")
         )
         q = exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0])
-        N, k, rss, ess_c = F.col("N"), F.col("k"), F.col("rss"), F.col("ess")
+        N, k, rss, ess_c = F.col("n_total"), F.col("n_groups"), F.col("rss"), F.col("ess")
         dfr = N - k
         r2 = F.when(ess_c + rss > 0, ess_c / (ess_c + rss))
         out = stats.select(
