@@ -25,6 +25,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tonemeter-tests-")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", scratch)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,8 +33,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
 
 

@@ -19,13 +19,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemeter.functions.text import collapse_whitespace
+from tonemeter.functions.text import bind, collapse_whitespace
 from tonemeter.sources.reference import Rule, stages
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``body(x)`` with ``x`` bound to ``value`` once."""
-    return F.transform(F.array(value), body)[0]
+_bind = bind
 
 
 def apply_rule(text: Column, rule: Rule) -> Column:

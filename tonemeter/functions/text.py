@@ -30,6 +30,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound to ``value``, computed once.
+
+    Inside higher-order functions an outer expression is evaluated again on
+    every call of the lambda; binding it to a lambda variable first keeps the
+    work linear.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def has_content(text: Column | str) -> Column:
     """True when the text holds at least one character that is not Unicode white space."""
     return _col(text).rlike(r"(?U)\S")
@@ -54,8 +64,9 @@ def split_sentences_regex(text: Column | str) -> Column:
     """
     t = _col(text)
     pieces = F.split(t, r"(?U)(?<=[.?!])\s+")
-    last = F.size(pieces)
-    kept = F.filter(pieces, lambda p, i: (p != F.lit("")) | (i < last - 1))
+    # The split is bound once: a lambda body that named the split expression
+    # would evaluate it again for every piece.
+    kept = bind(pieces, lambda arr: F.filter(arr, lambda p, i: (p != F.lit("")) | (i < F.size(arr) - 1)))
     return F.when(has_content(t), kept).otherwise(F.array().cast("array<string>"))
 
 

@@ -7,9 +7,10 @@ reduced to a *shape*: its number of words and, per word, either "exact" or
 the length of its stem. For a shape, a token window yields one key — the
 exact tokens and the stem-length prefixes of the stem positions, joined by
 spaces — and the window matches a pattern of that shape exactly when the keys
-are equal. So candidate keys are generated inside each row (narrow, one per
-window and shape) and matched with one broadcast equi-join on
-``(shape, key)``.
+are equal. So candidate keys are generated inside each row (narrow: one per
+token and single-word shape, and one per multi-word shape only where the token
+can begin such a pattern) and matched with one equi-join on ``(shape, key)``
+against the small key table.
 
 A match inside a longer match is dropped with two window aggregates over the
 sentence (the longest end among spans starting earlier, and among spans with
@@ -63,41 +64,59 @@ def dictionary_keys(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _shapes(keys: DataFrame) -> list[list[int]]:
-    rows = bounded_rows(keys.select("shape").distinct(), what="dictionary shapes")
-    return [[int(x) for x in r.shape.split(",")] for r in rows]
+def _shapes(keys: DataFrame) -> dict[str, set[str]]:
+    """Each shape with the keys its first word can take (bounded by the dictionary size)."""
+    rows = bounded_rows(keys.select("shape", "key").distinct(), what="category_dictionary")
+    out: dict[str, set[str]] = {}
+    for r in rows:
+        out.setdefault(r.shape, set()).add(r.key.split(" ")[0])
+    return out
 
 
-def _window_keys(toks: Column, shape: list[int]) -> Column:
-    """Array of ``struct(shape, start, end, key)`` for every window of this shape."""
+def _stem_key(tok: Column, stem_len: int) -> Column:
+    """The token itself (exact word) or its prefix of ``stem_len`` characters (stem word)."""
+    if stem_len == 0:
+        return tok
+    return F.when(F.length(tok) >= stem_len, F.substring(tok, 1, stem_len))
+
+
+def _single_word_candidates(token_rows: DataFrame, shapes: list[int], tokens: str) -> DataFrame:
+    """One candidate per token and single-word shape, built by codegen'd explodes."""
+    rows = token_rows.select(*SENTENCE_KEY, F.posexplode(tokens).alias("_p", "_t")).withColumn("_t", F.lower("_t"))
+    cands = F.array(*[
+        F.struct(F.lit(str(L)).alias("shape"), _stem_key(F.col("_t"), L).alias("key")) for L in shapes
+    ])
+    return (
+        rows.select(*SENTENCE_KEY, (F.col("_p") + 1).cast("int").alias("start_token"), F.explode(cands).alias("c"))
+        .select(*SENTENCE_KEY, "start_token", F.col("start_token").alias("end_token"), "c.shape", "c.key")
+        .where(F.col("key").isNotNull())
+    )
+
+
+def _multi_word_windows(toks: Column, shape: list[int], firsts: set[str]) -> Column:
+    """Candidates of one multi-word shape, only where the first token can start a pattern."""
     n = len(shape)
     shape_str = ",".join(str(x) for x in shape)
     m = F.size(toks)
+    first_keys = F.array(*[F.lit(k) for k in sorted(firsts)])
 
-    def key_at(p: Column) -> Column:
-        parts = []
-        for i, stem_len in enumerate(shape):
-            t = F.element_at(toks, p + i)
-            parts.append(t if stem_len == 0 else F.when(F.length(t) >= stem_len, F.substring(t, 1, stem_len)))
-        return F.concat_ws(" ", *parts) if n > 1 or shape[0] == 0 else parts[0]
+    def first_ok(p: Column) -> Column:
+        return F.coalesce(F.array_contains(first_keys, _stem_key(F.element_at(toks, p), shape[0])), F.lit(False))
 
     def entry(p: Column) -> Column:
-        key = key_at(p)
-        if any(s > 0 for s in shape) and n > 1:
-            # A too-short token at a stem position cannot match: void the key.
-            ok = F.lit(True)
-            for i, stem_len in enumerate(shape):
-                if stem_len > 0:
-                    ok = ok & (F.length(F.element_at(toks, p + i)) >= stem_len)
-            key = F.when(ok, key)
+        parts = [_stem_key(F.element_at(toks, p + i), L) for i, L in enumerate(shape)]
+        ok = F.lit(True)
+        for part in parts:
+            ok = ok & part.isNotNull()
         return F.struct(
             F.lit(shape_str).alias("shape"),
             p.cast("int").alias("start_token"),
             (p + (n - 1)).cast("int").alias("end_token"),
-            key.alias("key"),
+            F.when(ok, F.concat_ws(" ", *parts)).alias("key"),
         )
 
-    return F.when(m >= n, F.transform(F.sequence(F.lit(1), m - (n - 1)), entry)).otherwise(
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(m - (n - 1), F.lit(1))), first_ok)
+    return F.when(m >= n, F.transform(starts, entry)).otherwise(
         F.array().cast("array<struct<shape:string,start_token:int,end_token:int,key:string>>")
     )
 
@@ -106,18 +125,34 @@ def dictionary_matches(token_rows: DataFrame, dictionary: DataFrame, tokens: str
     """Distinct ``(doc_id, sentence_number, start_token, end_token, category)`` matches.
 
     ``token_rows`` holds the sentence key and an array of tokens in text order.
+    Single-word patterns are matched token by token; multi-word patterns are
+    tried only at positions whose token can begin one of them.
     """
     keys = dictionary_keys(dictionary)
     shapes = _shapes(keys)
-    low = F.transform(F.col(tokens), lambda t: F.lower(t))
-    cand = F.concat(*[_window_keys(low, s) for s in shapes]) if shapes else None
-    if cand is None:
+    single = sorted(int(sh) for sh in shapes if "," not in sh)
+    multi = {sh: firsts for sh, firsts in shapes.items() if "," in sh}
+    parts = []
+    if single:
+        parts.append(_single_word_candidates(token_rows, single, tokens))
+    if multi:
+        low = F.transform(F.col(tokens), lambda t: F.lower(t))
+        # The lowercased array is bound once, so each window reads it instead of rebuilding it.
+        cand = T.bind(low, lambda toks: F.concat(*[
+            _multi_word_windows(toks, [int(x) for x in sh.split(",")], f) for sh, f in sorted(multi.items())
+        ]))
+        parts.append(
+            token_rows.select(*SENTENCE_KEY, F.explode(cand).alias("c"))
+            .select(*SENTENCE_KEY, "c.start_token", "c.end_token", "c.shape", "c.key")
+            .where(F.col("key").isNotNull())
+        )
+    if not parts:
         return token_rows.sparkSession.createDataFrame(
             [], "doc_id bigint, sentence_number bigint, start_token int, end_token int, category string"
         )
-    windows = token_rows.select(*SENTENCE_KEY, F.explode(cand).alias("c")).select(*SENTENCE_KEY, "c.*").where(
-        F.col("key").isNotNull()
-    )
+    windows = parts[0]
+    for p in parts[1:]:
+        windows = windows.unionByName(p)
     return (
         windows.join(sized_broadcast(keys), ["shape", "key"])
         .select(*SENTENCE_KEY, "start_token", "end_token", "category")

@@ -1,8 +1,10 @@
 """Word occurrences, stop words and lexicon matches.
 
-Lexicons and stop lists are reference tables of bounded size. They are
-broadcast only after their row count has been checked; above the bound the
-join falls back to a shuffle join, which is correct at any size.
+Lexicons and stop lists are reference tables of bounded size. Joins against
+them carry no broadcast hint: Spark broadcasts a side only while its estimated
+size is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
+execution re-checks the real size at run time), and otherwise plans a
+sort-merge join, which is correct at any size.
 """
 
 from __future__ import annotations
@@ -12,14 +14,9 @@ from pyspark.sql import functions as F
 
 from tonemeter.functions import text as T
 
-# Largest reference table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def sized_broadcast(df: DataFrame) -> DataFrame:
+    """The small side of a join, left to Spark's size-checked broadcast decision."""
+    return df
 
 
 def clean_sentences(sentences: DataFrame) -> DataFrame:
@@ -98,7 +95,7 @@ def lexicon_validation(valence_lexicon: DataFrame, polarity_lexicon: DataFrame,
                 F.count("*").alias("n_labels"),
                 F.count_if(_bad_label(name, F.col(label))).alias("n_bad"),
             )
-            .join(F.broadcast(en_stop), "word", "left")
+            .join(en_stop, "word", "left")
         )
         flags = F.array(
             F.when(F.col("max_copies") > 1, F.lit("repeated_row")),

@@ -100,6 +100,6 @@ def rule_hit_counts(sentences: DataFrame, rules: DataFrame, text: str = "body")
     )
     return (
         rules.select("rule_id", "stage", "position")
-        .join(F.broadcast(hits), "rule_id", "left")
+        .join(hits, "rule_id", "left")
         .fillna(0, subset=["sentences_changed", "documents_changed"])
     )
