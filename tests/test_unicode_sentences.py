@@ -1,0 +1,35 @@
+"""Unicode sentence rules on small made-up texts, and the Spark column built on them."""
+
+from __future__ import annotations
+
+from tonemeter.functions.unicode_sentences import split_text, unicode_sentences
+
+
+def test_rules_by_example():
+    assert split_text("He left. She stayed.") == ["He left. ", "She stayed."]
+    # SB8: a full stop followed by a lowercase word does not end the sentence.
+    assert split_text("It cost approx. five euros. Then more.") == ["It cost approx. five euros. ", "Then more."]
+    # SB6: a full stop before a digit, as in 3.5, never ends a sentence.
+    assert split_text("Rates rose 3.5 points. Fine.") == ["Rates rose 3.5 points. ", "Fine."]
+    # SB9-SB11: closing quotes and brackets stay with their sentence; after '!' (not a
+    # full stop) the sentence ends even before a lowercase word.
+    assert split_text('"Go home!" he said. (Yes.) Next') == ['"Go home!" ', "he said. ", "(Yes.) ", "Next"]
+    # SB7: initials such as U.S. do not split before a capital.
+    assert split_text("The U.S. Army came.") == ["The U.S. Army came."]
+    # SB4: a paragraph break always ends a sentence.
+    assert split_text("No stop here\nNew line") == ["No stop here\n", "New line"]
+    # SB8a: a comma after a terminator continues the sentence.
+    assert split_text("Really?, he asked.") == ["Really?, he asked."]
+    assert split_text("") == []
+
+
+def test_pieces_rebuild_the_text():
+    text = "Dr. Lee met refugees. They said: “We stay!” Then... they left?  Yes.\r\nEnd"
+    assert "".join(split_text(text)) == text
+
+
+def test_column_trims_drops_empty_and_lowercases(spark):
+    df = spark.createDataFrame([("  One. Two!  \n\n",), (None,)], "t string")
+    got = [r.s for r in df.select(unicode_sentences("t").alias("s")).collect()]
+    assert got[0] == ["one.", "two!"]
+    assert got[1] is None

@@ -1,0 +1,162 @@
+"""Sentence boundaries by the Unicode text-segmentation rules (UAX #29, SB1 to SB11).
+
+These are the default sentence rules of ICU, which the usual text tools call.
+Each character gets a Sentence_Break class derived from its Unicode
+properties; the rules below then decide, between every pair of characters,
+whether a sentence ends there. The work is per text, so it runs in an
+Arrow-batched pandas UDF: Spark distributes the texts, and each task splits its
+batch.
+"""
+
+from __future__ import annotations
+
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+
+def _chars(*codes: int) -> set[str]:
+    return {chr(c) for c in codes}
+
+
+# Full stops that may end an abbreviation (class ATerm).
+ATERM = _chars(0x2E, 0x2024, 0xFE52, 0xFF0E)
+# Other sentence terminators (class STerm): the common ones of the Unicode table.
+STERM = _chars(
+    0x21, 0x3F, 0x589, 0x61D, 0x61E, 0x61F, 0x6D4, 0x700, 0x701, 0x702, 0x7F9, 0x837, 0x839, 0x83D, 0x83E,
+    0x964, 0x965, 0x104A, 0x104B, 0x1362, 0x1367, 0x1368, 0x166E, 0x1735, 0x1736, 0x1803, 0x1809, 0x1944,
+    0x1945, 0x203C, 0x203D, 0x2047, 0x2048, 0x2049, 0x2E2E, 0x2E3C, 0x3002, 0xA4FF, 0xA60E, 0xA60F, 0xA6F3,
+    0xA6F7, 0xFE56, 0xFE57, 0xFF01, 0xFF1F, 0xFF61,
+)
+# Characters after which a sentence may continue past a terminator (class SContinue).
+SCONTINUE = _chars(
+    0x2C, 0x2D, 0x3A, 0x55D, 0x60C, 0x60D, 0x7F8, 0x1802, 0x1808, 0x2013, 0x2014, 0x3001, 0xFE10, 0xFE11,
+    0xFE13, 0xFE31, 0xFE32, 0xFE50, 0xFE51, 0xFE55, 0xFE58, 0xFE63, 0xFF0C, 0xFF0D, 0xFF1A, 0xFF64,
+)
+# Paragraph separators other than CR and LF (class Sep).
+SEP = _chars(0x85, 0x2028, 0x2029)
+# Quotation marks counted as closing punctuation (class Close) besides Ps, Pe, Pi and Pf.
+QUOTES = _chars(0x22, 0x27, 0xAB, 0xBB, 0x2018, 0x2019, 0x201A, 0x201B, 0x201C, 0x201D, 0x201E, 0x201F,
+                0x2039, 0x203A, 0x275B, 0x275C, 0x275D, 0x275E, 0x2E42, 0x301D, 0x301E, 0x301F, 0xFF02)
+# White space other than line and paragraph ends (class Sp).
+WHITE_SPACE = _chars(0x09, 0x0B, 0x0C, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)
+
+
+def sb_class(ch: str) -> str:
+    """Sentence_Break class of one character."""
+    if ch == "\r":
+        return "CR"
+    if ch == "\n":
+        return "LF"
+    if ch in SEP:
+        return "Sep"
+    cat = unicodedata.category(ch)
+    if cat in ("Mn", "Me", "Mc") or ch in ("\u200c", "\u200d"):
+        return "Extend"
+    if cat == "Cf":
+        return "Format"
+    if ch in WHITE_SPACE:
+        return "Sp"
+    if ch in ATERM:
+        return "ATerm"
+    if ch in STERM:
+        return "STerm"
+    if ch in SCONTINUE:
+        return "SContinue"
+    if cat in ("Ps", "Pe", "Pi", "Pf") or ch in QUOTES:
+        return "Close"
+    if cat == "Ll" or (ch.isalpha() and ch.lower() == ch and ch.upper() != ch):
+        return "Lower"
+    if cat in ("Lu", "Lt"):
+        return "Upper"
+    if cat == "Nd":
+        return "Numeric"
+    if cat in ("Lo", "Lm", "Nl") or ch.isalpha():
+        return "OLetter"
+    return "Other"
+
+
+PARA_SEP = {"Sep", "CR", "LF"}
+SATERM = {"STerm", "ATerm"}
+
+
+def split_text(text: str) -> list[str]:
+    """Sentences of ``text`` by the default Unicode sentence rules, ends included."""
+    if not text:
+        return []
+    # Classes with Extend and Format folded into the preceding character (SB5).
+    cls: list[str] = []
+    for ch in text:
+        c = sb_class(ch)
+        if c in ("Extend", "Format") and cls and cls[-1] not in PARA_SEP:
+            cls.append(cls[-1] + "+")
+        else:
+            cls.append(c)
+    base = [c.rstrip("+") for c in cls]
+    # Indices of characters that are not absorbed Extend/Format.
+    idx = [i for i, c in enumerate(cls) if not c.endswith("+")]
+    breaks = []
+    for k in range(1, len(idx)):
+        i = idx[k]
+        if _is_break(base, idx, k):
+            breaks.append(i)
+    out, start = [], 0
+    for b in breaks:
+        out.append(text[start:b])
+        start = b
+    out.append(text[start:])
+    return out
+
+
+def _is_break(base: list[str], idx: list[int], k: int) -> bool:
+    prev_i, cur_i = idx[k - 1], idx[k]
+    a, b = base[prev_i], base[cur_i]
+    if a == "CR" and b == "LF":
+        return False  # SB3
+    if a in PARA_SEP:
+        return True  # SB4
+    # Walk back over Sp* and Close* to find a preceding SATerm (for SB8-SB11).
+    j = k - 1
+    while j >= 0 and base[idx[j]] == "Sp":
+        j -= 1
+    n_sp = (k - 1) - j
+    while j >= 0 and base[idx[j]] == "Close":
+        j -= 1
+    term = base[idx[j]] if j >= 0 else None
+    if a == "ATerm" and b == "Numeric":
+        return False  # SB6
+    if a == "ATerm" and b == "Upper" and k >= 2 and base[idx[k - 2]] in ("Upper", "Lower"):
+        return False  # SB7
+    if term == "ATerm":
+        # SB8: ATerm Close* Sp* x (not OLetter/Upper/Lower/ParaSep/SATerm)* Lower
+        m = k
+        while m < len(idx) and base[idx[m]] not in ("OLetter", "Upper", "Lower") and base[idx[m]] not in PARA_SEP \
+                and base[idx[m]] not in SATERM:
+            m += 1
+        if m < len(idx) and base[idx[m]] == "Lower":
+            return False
+    if term in SATERM:
+        if b in ("SContinue", "STerm", "ATerm"):
+            return False  # SB8a
+        if n_sp == 0 and b in ("Close", "Sp") or (n_sp == 0 and b in PARA_SEP):
+            return False  # SB9
+        if b in ("Sp",) or b in PARA_SEP:
+            return False  # SB10
+        return True  # SB11
+    return False  # SB998
+
+
+def _split_series(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else split_text(t))
+
+
+def unicode_sentences(text: Column | str, lowercase: bool = True) -> Column:
+    """Array of sentences by the Unicode rules, trimmed, empty ones dropped."""
+    col = F.col(text) if isinstance(text, str) else text
+    split = pandas_udf(_split_series, "array<string>")
+    pieces = F.transform(split(col), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
+    kept = F.filter(pieces, lambda s: s != F.lit(""))
+    return F.transform(kept, lambda s: F.lower(s)) if lowercase else kept

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tonemeter.functions import rules as R
 from tonemeter.functions import text as T
+from tonemeter.functions.unicode_sentences import unicode_sentences
 from tonemeter.operators import aggregates as A
 from tonemeter.operators import dictionary as D
 from tonemeter.operators import models as M
@@ -47,6 +48,18 @@ def sentences_boundary(spark: SparkSession, folder: str) -> DataFrame:
     return keep_current(s, c.articles).select("doc_id", "sentence_number", "sentence", "country")
 
 
+def icu_sentence_split(spark: SparkSession, folder: str, lowercase: bool = True) -> DataFrame:
+    """Sentences of every current article by the default Unicode sentence rules.
+
+    Each delivered row is split where it is read; only the sentences then
+    move, once, to meet the latest version of their article.
+    """
+    c = Corpus(spark, folder)
+    rows = c.articles.where(F.col("text").isNotNull())
+    s = G.explode_sentences(rows, unicode_sentences(F.col("text"), lowercase), ["doc_id", "fetched_at", "country"])
+    return keep_current(s, c.articles).select("doc_id", "sentence_number", "sentence_id", "sentence", "country")
+
+
 def topic_sentences_prefix(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Boundary sentences where a topic keyword starts a word, renumbered after the filter."""
     c = Corpus(spark, folder)
