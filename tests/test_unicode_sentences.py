@@ -14,8 +14,10 @@ def test_rules_by_example():
     # SB9-SB11: closing quotes and brackets stay with their sentence; after '!' (not a
     # full stop) the sentence ends even before a lowercase word.
     assert split_text('"Go home!" he said. (Yes.) Next') == ['"Go home!" ', "he said. ", "(Yes.) ", "Next"]
-    # SB7: initials such as U.S. do not split before a capital.
-    assert split_text("The U.S. Army came.") == ["The U.S. Army came."]
+    # SB7 keeps U.S.A together; SB8 keeps the sentence going before the lowercase "is".
+    assert split_text("The U.S.A. is big.") == ["The U.S.A. is big."]
+    # Without a lowercase word after it, a full stop and a space end the sentence.
+    assert split_text("The U.S. Army came.") == ["The U.S. ", "Army came."]
     # SB4: a paragraph break always ends a sentence.
     assert split_text("No stop here\nNew line") == ["No stop here\n", "New line"]
     # SB8a: a comma after a terminator continues the sentence.

@@ -10,9 +10,12 @@ batch.
 
 from __future__ import annotations
 
+import functools
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -45,6 +48,7 @@ QUOTES = _chars(0x22, 0x27, 0xAB, 0xBB, 0x2018, 0x2019, 0x201A, 0x201B, 0x201C,
 WHITE_SPACE = _chars(0x09, 0x0B, 0x0C, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)
 
 
+@functools.lru_cache(maxsize=65536)
 def sb_class(ch: str) -> str:
     """Sentence_Break class of one character."""
     if ch == "\r":
@@ -156,6 +160,8 @@ def _split_series(texts: pd.Series) -> pd.Series:
 def unicode_sentences(text: Column | str, lowercase: bool = True) -> Column:
     """Array of sentences by the Unicode rules, trimmed, empty ones dropped."""
     col = F.col(text) if isinstance(text, str) else text
+    # Ship this module's code with the tasks, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     split = pandas_udf(_split_series, "array<string>")
     pieces = F.transform(split(col), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
     kept = F.filter(pieces, lambda s: s != F.lit(""))
