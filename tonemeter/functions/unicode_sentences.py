@@ -10,7 +10,6 @@ batch.
 
 from __future__ import annotations
 
-import functools
 import sys
 import unicodedata
 
@@ -48,7 +47,6 @@ QUOTES = _chars(0x22, 0x27, 0xAB, 0xBB, 0x2018, 0x2019, 0x201A, 0x201B, 0x201C,
 WHITE_SPACE = _chars(0x09, 0x0B, 0x0C, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)
 
 
-@functools.lru_cache(maxsize=65536)
 def sb_class(ch: str) -> str:
     """Sentence_Break class of one character."""
     if ch == "\r":
@@ -93,8 +91,11 @@ def split_text(text: str) -> list[str]:
         return []
     # Classes with Extend and Format folded into the preceding character (SB5).
     cls: list[str] = []
+    seen: dict[str, str] = {}
     for ch in text:
-        c = sb_class(ch)
+        c = seen.get(ch)
+        if c is None:
+            c = seen[ch] = sb_class(ch)
         if c in ("Extend", "Format") and cls and cls[-1] not in PARA_SEP:
             cls.append(cls[-1] + "+")
         else:
