@@ -95,16 +95,22 @@ def merge_revisions(curated: DataFrame, revisions: DataFrame) -> tuple[DataFrame
     A 'delete' removes the article; an 'update' replaces text and sets
     ``fetched_at`` to the revision time. ``unknown`` lists revisions of
     articles that are not in the curated table.
+
+    Untouched articles pass through an anti join against the revised ids and
+    only revised articles meet their revision, so when the revision side is
+    small Spark broadcasts it and the curated text is not shuffled.
     """
     last = last_revisions(revisions)
     base = curated.select(*CURATED)
-    joined = base.join(last.withColumnRenamed("text", "new_text"), "doc_id", "left")
-    merged = joined.where(F.coalesce(F.col("action"), F.lit("none")) != "delete").select(
+    revised_ids = last.select("doc_id")
+    untouched = base.join(revised_ids, "doc_id", "left_anti").withColumn("revision", F.lit(0).cast("int"))
+    changed = base.join(last.withColumnRenamed("text", "new_text"), "doc_id").where(F.col("action") != "delete").select(
         "doc_id", "source", "country", "lang", "date",
         F.when(F.col("action") == "update", F.col("revised_at")).otherwise(F.col("fetched_at")).alias("fetched_at"),
         F.when(F.col("action") == "update", F.col("new_text")).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.col("revision"), F.lit(0)).cast("int").alias("revision"),
+        F.col("revision").cast("int").alias("revision"),
     )
+    merged = untouched.unionByName(changed)
     unknown = revisions.join(base.select("doc_id"), "doc_id", "left_anti").distinct()
     return merged, unknown
 
@@ -141,9 +147,8 @@ def document_scores_upsert(spark: SparkSession, folder: str, root: str | None =
     curated = _curated(spark, folder, root)
     scores_path = store.table_location(spark, "curated_valence_scores", folder, root)
     scores = store.reuse_or_write(lambda: score_articles(spark, curated, folder), spark, scores_path)
-    merged, _ = merge_revisions(curated, c.article_revisions)
     touched = c.article_revisions.select("doc_id").distinct()
-    revised = merged.join(touched, "doc_id", "left_semi")
+    revised, _ = merge_revisions(curated.join(touched, "doc_id", "left_semi"), c.article_revisions)
     fresh = score_articles(spark, revised, folder)
     kept = scores.join(touched, "doc_id", "left_anti")
     out = kept.unionByName(fresh)
@@ -151,18 +156,22 @@ def document_scores_upsert(spark: SparkSession, folder: str, root: str | None =
 
 
 def topic_coverage(spark: SparkSession, folder: str, topic: str = "migration") -> DataFrame:
-    """Per (country, lang): articles, sentences, topic sentences and articles on the topic."""
+    """Per (country, lang): articles, sentences, topic sentences and articles on the topic.
+
+    Sentences are counted in every delivered row where it is read; only the
+    small count rows travel to meet the latest version of each article.
+    """
     c = Corpus(spark, folder)
     kws = topic_keywords(c.topic_keywords, topic, "substring")
-    current = C.current_articles(c.articles, ["doc_id", "country", "lang", "text"])
     arr = T.split_sentences_regex("text")
-    per_doc = current.select(
-        "country", "lang",
+    per_version = c.articles.select(
+        "doc_id", "fetched_at", "country", "lang",
         F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.size(arr)).alias("n_sent"),
         F.when(F.col("text").isNull(), F.lit(0))
         .otherwise(F.size(F.filter(arr, lambda s: T.contains_any_lower(s, kws))))
         .alias("n_topic"),
     )
+    per_doc = C.keep_current(per_version, c.articles)
     return per_doc.groupBy("country", "lang").agg(
         F.count("*").cast("bigint").alias("articles"),
         F.sum("n_sent").cast("bigint").alias("sentences"),
