@@ -52,12 +52,18 @@ def keep_current(rows: DataFrame, articles: DataFrame, dedupe: bool = True) -> D
 
     ``rows`` must carry ``doc_id`` and ``fetched_at`` of the version they came
     from. Copies of one version produce equal rows, which are collapsed when
-    ``dedupe`` is set. The join and the de-duplication share one shuffle on
-    ``doc_id``.
+    ``dedupe`` is set. The join, the de-duplication and any later aggregation
+    keyed by ``doc_id`` share one shuffle of ``rows``.
     """
+    # ">=" against the maximum is the same test as "==", but keeps ``doc_id`` the
+    # only join key, so the result stays hash-partitioned by ``doc_id`` alone and
+    # later per-sentence and per-article aggregations need no further shuffle.
+    # Hash-partitioning by ``doc_id`` first makes this the one shuffle of the
+    # derived rows whether Spark then broadcasts the key table or sort-merges.
     current = (
-        rows.join(latest_versions(articles), "doc_id")
-        .where(F.col("fetched_at") == F.col("latest_fetched_at"))
+        rows.repartition("doc_id")
+        .join(latest_versions(articles), "doc_id")
+        .where(F.col("fetched_at") >= F.col("latest_fetched_at"))
         .drop("latest_fetched_at")
     )
     return current.distinct() if dedupe else current

@@ -245,12 +245,12 @@ def unmatched_frequent_words(spark: SparkSession, folder: str, top: int = 100) -
     per_word = per_doc.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count("*").cast("bigint").alias("documents")
     )
+    # A global top-k: each task keeps only its best rows before the final merge,
+    # and only the kept rows are numbered.
+    best = per_word.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(top)
     order = Window.orderBy(F.col("occurrences").desc(), F.col("word").asc())
-    # A global top-k: Spark keeps only the best rows of each task before the final sort.
-    return (
-        per_word.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= top)
-        .select("rank", "word", "occurrences", "documents")
+    return best.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "rank", "word", "occurrences", "documents"
     )
 
 
