@@ -100,3 +100,27 @@ def test_tone_of_worked_counts(spark):
     sent = {r.doc_id: r.tone_index for r in D.sentence_tone(counts).collect()}
     assert sent[2] == pytest.approx(-0.2)
     assert sent[5] == pytest.approx(0.0)
+
+
+def test_article_tone_equals_brute_force(spark, sf001, dictionary):
+    from tonemeter.functions import text as T
+    from tonemeter.plans import tone
+
+    prepared = tone.prepared_sentences(spark, sf001)
+    got = {r.doc_id: r for r in tone.tone_of_prepared(prepared, dictionary, ["country"]).collect()}
+    patterns = [(r.category, r.pattern) for r in dictionary.collect()]
+    rows = prepared.select("doc_id", "body_prepped", T.tokens("body_prepped").alias("tokens")).collect()
+    want = {}
+    for r in rows:
+        d = want.setdefault(r.doc_id, {"positive": 0, "negative": 0, "neg_positive": 0, "neg_negative": 0, "words": 0})
+        for _, _, cat in brute_longest(brute_matches(r.tokens, patterns)):
+            if cat in d:
+                d[cat] += 1
+        d["words"] += len(r.body_prepped.split())
+    assert set(got) == set(want)
+    for doc, d in want.items():
+        g = got[doc]
+        assert (g.positive, g.negative, g.neg_positive, g.neg_negative, g.total_words) == (
+            d["positive"], d["negative"], d["neg_positive"], d["neg_negative"], d["words"])
+        hits = d["positive"] + d["negative"]
+        assert g.tone_index == (None if hits == 0 else pytest.approx((d["positive"] - d["negative"]) / hits))
