@@ -73,11 +73,13 @@ def _with_fit_terms(moments: DataFrame, baseline: str | None) -> DataFrame:
     return out.withColumn("s", F.when((F.col("df") > 0) & (F.col("rss") > 0), s))
 
 
-def group_regression(df: DataFrame, score: str, group: str, baseline: str | None = None) -> DataFrame:
+def group_regression(df: DataFrame, score: str, group: str, baseline: str | None = None,
+                     with_n_obs: bool = False) -> DataFrame:
     """Coefficients of ``score ~ group`` with intercept: estimate, error, t and two-sided p.
 
     The baseline is the alphabetically first group (code-point order) unless
-    given; it appears as ``(Intercept)``.
+    given; it appears as ``(Intercept)``. ``with_n_obs`` adds the number of
+    rows used, on every term.
     """
     fit = _with_fit_terms(group_moments(df, score, group), baseline)
     is_base = F.col("g") == F.col("_base")
@@ -91,10 +93,11 @@ def group_regression(df: DataFrame, score: str, group: str, baseline: str | None
             est.alias("estimate"),
             se.alias("std_error"),
             "df",
+            F.col("n_total").cast("bigint").alias("n_obs"),
         )
         .withColumn("t_value", F.col("estimate") / F.col("std_error"))
         .withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("df").cast("double")))
-        .drop("df")
+        .select("term", "estimate", "std_error", "t_value", "p_value", *(["n_obs"] if with_n_obs else []))
     )
 
 
@@ -190,10 +193,8 @@ def binary_regression(df: DataFrame, score: str, label: str, a: str = "left", b:
 def indicator_regression(df: DataFrame, score: str, label: str, a: str, b: str, term: str) -> DataFrame:
     """Coefficient table of ``score`` on a 0/1 indicator named ``term``, with ``n_obs``."""
     x = df.withColumn("_x", indicator(label, a, b).cast("string"))
-    table = group_regression(x, score, "_x", baseline="0")
-    n_obs = x.where(F.col(score).isNotNull() & F.col("_x").isNotNull()).count()
+    table = group_regression(x, score, "_x", baseline="0", with_n_obs=True)
     return table.select(
         F.when(F.col("term") == "1", F.lit(term)).otherwise(F.col("term")).alias("term"),
-        "estimate", "std_error", "t_value", "p_value",
-        F.lit(n_obs).cast("bigint").alias("n_obs"),
+        "estimate", "std_error", "t_value", "p_value", "n_obs",
     )
