@@ -6,17 +6,20 @@ The article feed repeats rows and re-delivers articles with a later
 
 Two ways to reach current data are offered:
 
-* ``current_articles`` deduplicates whole rows with a window over ``doc_id``.
-  It shuffles every selected column once, so callers project first.
+* ``current_articles`` keeps whole rows. It is an aggregation by ``doc_id``
+  whose partial step runs before the shuffle, so each task sends at most one
+  row per article however many copies or versions it read: a group of copies
+  holding a third of the feed is reduced where it is read. Callers project
+  first, since the kept columns travel once.
 * ``latest_versions`` plus ``keep_current`` never move article text: the
   ``(doc_id, max fetched_at)`` table is a narrow aggregation, and only the
   rows that a job derives from the text (topic sentences, say) are shuffled
-  to meet it. Scoring jobs use this path.
+  to meet it, after their copies have been collapsed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemeter.functions.text import has_content
@@ -27,19 +30,21 @@ ARTICLE_COLUMNS = ["doc_id", "source", "country", "lang", "date", "fetched_at",
 def current_articles(articles: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``doc_id``: its latest version, with the chosen columns.
 
-    ``version_count`` (distinct ``fetched_at`` values seen) is added.
+    ``version_count`` (distinct ``fetched_at`` values seen) is added. Rows that
+    share ``doc_id`` and ``fetched_at`` are copies, so any of them may be kept.
+    The version count comes from the two narrow key columns and meets the kept
+    rows on ``doc_id``, on which both sides are already partitioned.
     """
     cols = columns or ARTICLE_COLUMNS
-    keep = list(dict.fromkeys(["doc_id", "fetched_at", *cols]))
-    by_doc = Window.partitionBy("doc_id")
-    latest_first = by_doc.orderBy(F.col("fetched_at").desc())
-    return (
-        articles.select(*keep)
-        .withColumn("_rn", F.row_number().over(latest_first))
-        .withColumn("version_count", F.size(F.collect_set("fetched_at").over(by_doc)).cast("bigint"))
-        .where(F.col("_rn") == 1)
-        .select(*cols, "version_count")
+    carried = [c for c in dict.fromkeys(["fetched_at", *cols]) if c != "doc_id"]
+    latest = F.max_by(F.struct(*carried), "fetched_at").alias("_latest")
+    rows = articles.groupBy("doc_id").agg(latest).select("doc_id", "_latest.*")
+    versions = (
+        articles.select("doc_id", "fetched_at")
+        .groupBy("doc_id")
+        .agg(F.count_distinct("fetched_at").cast("bigint").alias("version_count"))
     )
+    return rows.join(versions, "doc_id").select(*cols, "version_count")
 
 
 def latest_versions(articles: DataFrame) -> DataFrame:
@@ -51,22 +56,21 @@ def keep_current(rows: DataFrame, articles: DataFrame, dedupe: bool = True) -> D
     """Keep rows derived from the current version of their article.
 
     ``rows`` must carry ``doc_id`` and ``fetched_at`` of the version they came
-    from. Copies of one version produce equal rows, which are collapsed when
-    ``dedupe`` is set. The join, the de-duplication and any later aggregation
-    keyed by ``doc_id`` share one shuffle of ``rows``.
+    from. Copies of one version produce equal rows; with ``dedupe`` they are
+    collapsed first, partly inside each task before any shuffle, so a group of
+    copies never reaches one task as raw rows. Only the distinct rows then meet
+    the ``(doc_id, latest fetched_at)`` table, broadcast while it is small and
+    sort-merged by ``doc_id`` otherwise.
     """
-    # ">=" against the maximum is the same test as "==", but keeps ``doc_id`` the
-    # only join key, so the result stays hash-partitioned by ``doc_id`` alone and
-    # later per-sentence and per-article aggregations need no further shuffle.
-    # Hash-partitioning by ``doc_id`` first makes this the one shuffle of the
-    # derived rows whether Spark then broadcasts the key table or sort-merges.
-    current = (
-        rows.repartition("doc_id")
-        .join(latest_versions(articles), "doc_id")
+    distinct_rows = rows.distinct() if dedupe else rows
+    # ">=" against the maximum is the same test as "==", and keeps ``doc_id`` the
+    # only join key, so a sort-merge join leaves the rows partitioned by
+    # ``doc_id`` alone for later per-sentence and per-article aggregations.
+    return (
+        distinct_rows.join(latest_versions(articles), "doc_id")
         .where(F.col("fetched_at") >= F.col("latest_fetched_at"))
         .drop("latest_fetched_at")
     )
-    return current.distinct() if dedupe else current
 
 
 def ingest_articles(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
