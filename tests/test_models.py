@@ -93,3 +93,39 @@ def test_approx_quantiles_rank_within_tolerance(spark):
         hi = sum(1 for v in s if v <= row.value)
         target = row.p * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_model_fit_matches_least_squares_with_nulls(spark):
+    rng = random.Random(11)
+    groups = ["a", "b", "c", "d", None]
+    rows = [(rng.choice(groups), None if rng.random() < 0.05 else rng.gauss(3.0, 2.0)) for _ in range(400)]
+    rows.append(("solo", 10.0))  # a group of one row
+    df = spark.createDataFrame(rows, "g string, y double")
+    used = [(g, y) for g, y in rows if g is not None and y is not None]
+    names = sorted({g for g, _ in used})
+    X = np.array([[1.0] + [1.0 if g == h else 0.0 for h in names[1:]] for g, _ in used])
+    y = np.array([v for _, v in used])
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    rss = float(resid @ resid)
+    tss = float(((y - y.mean()) ** 2).sum())
+    n, k = len(y), len(names)
+    r = M.model_fit(df, "y", "g").first()
+    assert (r.n_obs, r.n_dropped, r.df_residual) == (n, len(rows) - n, n - k)
+    assert r.residual_std_error == pytest.approx(math.sqrt(rss / (n - k)), rel=1e-9)
+    assert r.r_squared == pytest.approx(1 - rss / tss, rel=1e-9)
+    assert r.adj_r_squared == pytest.approx(1 - (rss / (n - k)) / (tss / (n - 1)), rel=1e-9)
+    assert r.f_statistic == pytest.approx(((tss - rss) / (k - 1)) / (rss / (n - k)), rel=1e-9)
+    assert 0.0 <= r.f_p_value <= 1.0
+    assert [r.resid_min, r.resid_q1, r.resid_median, r.resid_q3, r.resid_max] == pytest.approx(
+        list(np.quantile(resid, [0, 0.25, 0.5, 0.75, 1.0])), abs=1e-9)
+
+
+def test_model_fit_of_no_usable_rows(spark):
+    df = spark.createDataFrame([(None, 1.0), ("A", None)], "g string, y double")
+    r = M.model_fit(df, "y", "g").first()
+    assert (r.n_obs, r.n_dropped) == (0, 2)
+    assert r.df_residual is None and r.r_squared is None and r.resid_median is None
+    empty = spark.createDataFrame([], "g string, y double")
+    r = M.model_fit(empty, "y", "g").first()
+    assert (r.n_obs, r.n_dropped) == (0, 0)

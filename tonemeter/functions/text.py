@@ -109,12 +109,14 @@ def count_pieces(text: Column | str) -> Column:
 
 
 def contains_any_lower(text: Column | str, keywords: list[str]) -> Column:
-    """True when the lowercase text contains the lowercase form of any keyword."""
-    low = F.lower(_col(text))
-    cond = F.lit(False)
-    for kw in keywords:
-        cond = cond | low.contains(F.lower(F.lit(kw)))
-    return cond
+    """True when the lowercase text contains the lowercase form of any keyword.
+
+    The text is lowercased once and bound, then tested against each keyword.
+    """
+    if not keywords:
+        return F.lit(False)
+    lowered = F.array(*[F.lower(F.lit(kw)) for kw in dict.fromkeys(keywords)])
+    return bind(F.lower(_col(text)), lambda low: F.exists(lowered, lambda kw: F.contains(low, kw)))
 
 
 def word_start_pattern(keywords: list[str]) -> str | None:

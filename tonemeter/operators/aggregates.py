@@ -52,17 +52,19 @@ def group_report(doc_scores: DataFrame, value: str = "article_sentiment", group:
 _BRACKET_ACCURACY = 100_000
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: list[float]) -> list[float | None]:
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None = None) -> list[float | None]:
     """Exact quantiles with linear interpolation at rank ``1 + (N - 1) p``.
 
     Nothing is sorted globally and no task holds all values: one pass gets N
     and an approximate bracket around each needed rank, a second pass counts
     values below each bracket and returns the distinct values inside it with
     their multiplicities (a number bounded by ``N / accuracy``), from which
-    the exact order statistics follow.
+    the exact order statistics follow. A caller that already knows the number
+    ``n`` of non-null values passes it and saves the counting pass.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
+    if n is None:
+        n = vals.count()
     if n == 0:
         return [None for _ in probs]
     ranks = sorted({r for p in probs for r in (math.floor(1 + (n - 1) * p), math.ceil(1 + (n - 1) * p))})

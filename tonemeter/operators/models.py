@@ -10,8 +10,10 @@ incomplete beta function of the JVM's math library, called through Spark's
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tonemeter.operators.aggregates import exact_quantiles
@@ -101,55 +103,82 @@ def group_regression(df: DataFrame, score: str, group: str, baseline: str | None
     )
 
 
+FIT_SCHEMA = (
+    "n_obs bigint, n_dropped bigint, df_residual bigint, residual_std_error double, r_squared double, "
+    "adj_r_squared double, f_statistic double, f_p_value double, resid_min double, resid_q1 double, "
+    "resid_median double, resid_q3 double, resid_max double"
+)
 FIT_COLUMNS = [
     "n_obs", "n_dropped", "df_residual", "residual_std_error", "r_squared", "adj_r_squared",
     "f_statistic", "f_p_value", "resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max",
 ]
 
 
+def _fit_totals(pair: DataFrame) -> Row:
+    """One row: rows used ``n``, groups ``k``, residual and total sums of squares, rows dropped.
+
+    A single rollup over ``(y, g)`` gives the per-group moments and the grand
+    moments in one aggregation (partial in every task). Rows with a null score
+    or group land in a group of their own that only counts them. Only the one
+    summary row reaches the driver; the per-group rows never do.
+    """
+    used = F.col("_y").isNotNull() & F.col("_g").isNotNull()
+    rows = pair.select(
+        F.when(used, F.col("_y").cast("double")).alias("y"),
+        F.when(used, F.col("_g").cast("string")).alias("g"),
+        F.when(used, 0).otherwise(1).alias("bad"),
+    )
+    ss = F.coalesce(F.var_samp("y") * (F.count("y") - 1), F.lit(0.0))
+    cells = rows.rollup("g").agg(
+        F.grouping("g").alias("total"), F.count("y").alias("n"), ss.alias("ss"), F.sum("bad").alias("bad")
+    )
+    group = (F.col("total") == 0) & (F.col("n") > 0)
+    grand = F.col("total") == 1
+    return cells.agg(
+        F.max(F.when(grand, F.col("n"))).alias("n"),
+        F.count_if(group).alias("k"),
+        F.sum(F.when(group, F.col("ss"))).alias("rss"),
+        F.max(F.when(grand, F.col("ss"))).alias("tss"),
+        F.max(F.when(grand, F.col("bad"))).alias("dropped"),
+    ).first()
+
+
 def model_fit(df: DataFrame, score: str, group: str) -> DataFrame:
     """One-row fit summary of ``score ~ group``: spread, R squared, F test, residual quantiles.
 
-    The two needed columns are kept in memory (spilling to disk) for the few
-    passes the summary takes: group moments, dropped rows, and the two passes
-    of the exact residual quantiles. The result is one computed row.
+    Three passes over the two needed columns, kept in memory (spilling to
+    disk) meanwhile: the rollup of group and grand moments, then the two passes
+    of the exact residual quantiles. The explained sum of squares is the total
+    minus the residual one, both from Spark's stable moment aggregates.
     """
     spark = df.sparkSession
     pair = df.select(F.col(score).alias("_y"), F.col(group).alias("_g")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        moments = group_moments(pair, "_y", "_g")
-        fit = _with_fit_terms(moments, None)
-        ess = F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2)
-        stats = fit.groupBy().agg(
-            F.first("n_total").alias("n_total"), F.first("n_groups").alias("n_groups"),
-            F.first("rss").alias("rss"), ess.alias("ess")
-        )
-        dropped = pair.where(F.col("_y").isNull() | F.col("_g").isNull()).count()
-        residuals = _used_rows(pair, "_y", "_g").join(sized_broadcast(moments.select("g", "mean")), "g").select(
-            (F.col("y") - F.col("mean")).alias("r")
-        )
-        q = exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0])
-        N, k, rss, ess_c = F.col("n_total"), F.col("n_groups"), F.col("rss"), F.col("ess")
-        dfr = N - k
-        r2 = F.when(ess_c + rss > 0, ess_c / (ess_c + rss))
-        out = stats.select(
-            F.coalesce(N, F.lit(0)).cast("bigint").alias("n_obs"),
-            F.lit(dropped).cast("bigint").alias("n_dropped"),
-            dfr.cast("bigint").alias("df_residual"),
-            F.when(dfr > 0, F.sqrt(rss / dfr)).alias("residual_std_error"),
-            r2.alias("r_squared"),
-            F.when(dfr > 0, F.lit(1.0) - (F.lit(1.0) - r2) * (N - 1) / dfr).alias("adj_r_squared"),
-            F.when((k > 1) & (dfr > 0) & (rss > 0), (ess_c / (k - 1)) / (rss / dfr)).alias("f_statistic"),
-            dfr.alias("_df"), k.alias("_k"),
-        )
-        out = out.withColumn(
-            "f_p_value", f_upper_p(F.col("f_statistic"), (F.col("_k") - 1).cast("double"), F.col("_df").cast("double"))
-        )
-        for name, v in zip(["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"], q):
-            out = out.withColumn(name, F.lit(v).cast("double"))
-        out = out.select(*FIT_COLUMNS)
-        row = out.first()
-        return spark.createDataFrame([row], out.schema)
+        t = _fit_totals(pair)
+        n, k, dropped = int(t.n or 0), int(t.k or 0), int(t.dropped or 0)
+        values: dict[str, object] = {c: None for c in FIT_COLUMNS}
+        values.update(n_obs=n, n_dropped=dropped)
+        if n > 0:
+            rss, tss = float(t.rss or 0.0), float(t.tss or 0.0)
+            ess = max(tss - rss, 0.0)
+            dfr = n - k
+            r2 = ess / tss if tss > 0 else None
+            values.update(
+                df_residual=dfr,
+                residual_std_error=math.sqrt(rss / dfr) if dfr > 0 else None,
+                r_squared=r2,
+                adj_r_squared=1.0 - (1.0 - r2) * (n - 1) / dfr if dfr > 0 and r2 is not None else None,
+                f_statistic=(ess / (k - 1)) / (rss / dfr) if k > 1 and dfr > 0 and rss > 0 else None,
+            )
+            means = group_moments(pair, "_y", "_g").select("g", "mean")
+            residuals = _used_rows(pair, "_y", "_g").join(sized_broadcast(means), "g").select(
+                (F.col("y") - F.col("mean")).alias("r")
+            )
+            q = exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0], n=n)
+            values.update(zip(["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"], q))
+        out = spark.createDataFrame([tuple(values[c] for c in FIT_COLUMNS)], FIT_SCHEMA)
+        p = f_upper_p(F.col("f_statistic"), F.lit(float(k - 1)), F.col("df_residual").cast("double"))
+        return out.withColumn("f_p_value", p).select(*FIT_COLUMNS)
     finally:
         pair.unpersist()
 

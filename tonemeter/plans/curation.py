@@ -23,7 +23,7 @@ from tonemeter.operators import scoring as S
 from tonemeter.operators import segment as G
 from tonemeter.plans import store
 from tonemeter.sources.reference import topic_keywords
-from tonemeter.sources.tables import Corpus
+from tonemeter.sources.tables import Corpus, spread
 
 CURATED = ["doc_id", "source", "country", "lang", "date", "fetched_at", "text"]
 
@@ -74,7 +74,9 @@ def bias_articles_ingest(spark: SparkSession, folder: str, root: str | None = No
     """Write accepted and quarantined labelled articles; return the accepted ones."""
     accepted, quarantined = C.ingest_bias_articles(Corpus(spark, folder).bias_articles)
     store.write_table(quarantined, store.table_location(spark, "bias_articles_quarantine", folder, root))
-    return store.write_table(accepted, store.table_location(spark, "bias_articles_curated", folder, root))
+    return store.write_table(
+        accepted, store.table_location(spark, "bias_articles_curated", folder, root), text_rows=True
+    )
 
 
 def lexicon_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +122,7 @@ def article_revisions_merge(spark: SparkSession, folder: str, root: str | None =
     c = Corpus(spark, folder)
     merged, unknown = merge_revisions(_curated(spark, folder, root), c.article_revisions)
     store.write_table(unknown, store.table_location(spark, "revisions_unknown_articles", folder, root))
-    return store.write_table(merged, store.table_location(spark, "articles_revised", folder, root))
+    return store.write_table(merged, store.table_location(spark, "articles_revised", folder, root), text_rows=True)
 
 
 def score_articles(spark: SparkSession, articles: DataFrame, folder: str, topic: str = "migration") -> DataFrame:
@@ -128,7 +130,7 @@ def score_articles(spark: SparkSession, articles: DataFrame, folder: str, topic:
     c = Corpus(spark, folder)
     kws = topic_keywords(c.topic_keywords, topic, "substring")
     sentences = G.substring_topic_filter(
-        G.sentences_regex(articles.where(F.col("text").isNotNull()), ["doc_id", "date", "country", "source"]), kws
+        G.sentences_regex(spread(articles.where(F.col("text").isNotNull())), ["doc_id", "date", "country", "source"]), kws
     )
     meta = ["date", "country", "source"]
     return S.valence_scores(sentences, c.stopwords, c.valence_lexicon, meta).select(

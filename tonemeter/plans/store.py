@@ -49,32 +49,41 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, text_rows: bool = False) -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the table read back from it.
 
     Spark's commit protocol publishes the files only when every task has
     finished, so a stopped job leaves no half table marked complete, and
     running the job again replaces the folder with the same content.
+    ``text_rows`` marks tables whose rows feed per-row text work (see
+    ``read_written``).
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_written(df.sparkSession, path)
+    return read_written(df.sparkSession, path, text_rows)
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``write_table``, spread over all cores if it is small."""
+def read_written(spark: SparkSession, path: str, text_rows: bool = False) -> DataFrame:
+    """Read a table written by ``write_table``.
+
+    Tables of text rows are spread over all cores when they arrive in fewer
+    splits than cores, since splitting and matching run inside each split.
+    Score and report tables are only aggregated, which partial aggregation
+    already does in parallel, so they are read as they are.
+    """
     from tonemeter.sources.tables import spread
 
-    return spread(spark.read.parquet(path))
+    df = spark.read.parquet(path)
+    return spread(df) if text_rows else df
 
 
-def reuse_or_write(df_factory, spark: SparkSession, path: str) -> DataFrame:
+def reuse_or_write(df_factory, spark: SparkSession, path: str, text_rows: bool = False) -> DataFrame:
     """Read ``path`` if a finished write is there, otherwise build, write and read it."""
     if is_complete(spark, path):
-        return read_written(spark, path)
-    return write_table(df_factory(), path)
+        return read_written(spark, path, text_rows)
+    return write_table(df_factory(), path, text_rows=text_rows)
 
 
 def stream_parquet(spark: SparkSession, schema: str, path: str, files_per_batch: int) -> DataFrame:

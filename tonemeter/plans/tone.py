@@ -90,12 +90,14 @@ def _prepared_path(spark: SparkSession, folder: str, root: str | None) -> str:
 
 def prepare_corpus(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rewrite topic sentences, replace the saved folder, and return it read back."""
-    return store.write_table(prepared_sentences(spark, folder), _prepared_path(spark, folder, root))
+    return store.write_table(prepared_sentences(spark, folder), _prepared_path(spark, folder, root), text_rows=True)
 
 
 def saved_prepared(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The saved prepared sentences, written first if no finished folder exists."""
-    return store.reuse_or_write(lambda: prepared_sentences(spark, folder), spark, _prepared_path(spark, folder, root))
+    return store.reuse_or_write(
+        lambda: prepared_sentences(spark, folder), spark, _prepared_path(spark, folder, root), text_rows=True
+    )
 
 
 def rewrite_corpus(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
