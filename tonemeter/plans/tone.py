@@ -78,10 +78,10 @@ def prepared_sentences(spark: SparkSession, folder: str, topic: str = TOPIC) ->
     s = G.prefix_topic_sentences(rows, kws, ["doc_id", "fetched_at", "country"]).select(
         "doc_id", "fetched_at", "sentence_number", "sentence_id", "country", F.col("sentence").alias("body")
     )
-    # Rewriting happens where the sentences are cut, before the one shuffle
-    # that picks the current version of each article.
-    rewritten = R.rewrite_frame(s, "body", "body_prepped", rules)
-    return keep_current(rewritten, c.articles).select(*PREPARED)
+    # Copies and older versions are dropped before rewriting, so the rule
+    # table runs once per current sentence however often an article arrived.
+    current = keep_current(s, c.articles)
+    return R.rewrite_frame(current, "body", "body_prepped", rules).select(*PREPARED)
 
 
 def _prepared_path(spark: SparkSession, folder: str, root: str | None) -> str:
