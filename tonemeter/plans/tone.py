@@ -299,12 +299,11 @@ def bias_document_tone(spark: SparkSession, folder: str) -> DataFrame:
     rows = c.bias_articles.where(F.col("text").isNotNull())
     s = G.sentences_boundary(rows, ["doc_id", "bias"])
     prepared = R.rewrite_frame(s.select("doc_id", "sentence_number", "bias", "sentence"), "sentence", "body_prepped", rules)
-    docs = tone_of_prepared(prepared, c.category_dictionary, ["bias"])
-    # Articles whose text yields no sentence still count as labelled documents without tone.
-    no_sentence = rows.select("doc_id", "bias").join(docs.select("doc_id"), "doc_id", "left_anti")
-    return docs.select("doc_id", "bias", "tone_index").unionByName(
-        no_sentence.withColumn("tone_index", F.lit(None).cast("double"))
-    )
+    docs = tone_of_prepared(prepared, c.category_dictionary, []).select("doc_id", "tone_index")
+    # Every labelled article with text is a document; one whose text yields no
+    # sentence keeps a null tone. Ids are unique in the labelled corpus, so the
+    # left join adds no rows, and the text is split and rewritten only once.
+    return rows.select("doc_id", "bias").join(docs, "doc_id", "left").select("doc_id", "bias", "tone_index")
 
 
 def tone_by_bias(spark: SparkSession, folder: str) -> DataFrame:
