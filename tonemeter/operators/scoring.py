@@ -85,3 +85,29 @@ def polarity_scores(sentences: DataFrame, stopwords: DataFrame, polarity_lexicon
     """Document polarity of a sentence table."""
     words = topic_words(sentences, stopwords, meta, language)
     return document_polarity(sentence_polarity_scores(words, polarity_lexicon, meta), meta)
+
+
+def valence_and_polarity(sentences: DataFrame, stopwords: DataFrame, valence_lexicon: DataFrame,
+                         polarity_lexicon: DataFrame, meta: list[str], language: str = "en") -> DataFrame:
+    """Per article: ``valence`` and ``polarity`` from one pass over the words.
+
+    The words meet one small table holding both lexicons (a full join of the
+    summed weights), so the text is split and tokenised once for both scores.
+    Each score keeps its own rule: a sentence counts for a score only when one
+    of its words is in that lexicon, and the article's score is the mean over
+    those sentences (null when there is none).
+    """
+    words = topic_words(sentences, stopwords, meta, language)
+    both = L.valence_weights(valence_lexicon).join(L.polarity_weights(polarity_lexicon), "word", "full")
+    per_sentence = (
+        words.join(L.sized_broadcast(both), "word")
+        .groupBy(*SENTENCE_KEY, *meta)
+        .agg(
+            F.sum("value").alias("_valence"), F.count("value").alias("_valence_hits"),
+            F.sum("net").alias("_polarity"), F.count("net").alias("_polarity_hits"),
+        )
+    )
+    return per_sentence.groupBy("doc_id", *meta).agg(
+        F.avg(F.when(F.col("_valence_hits") > 0, F.col("_valence"))).alias("valence"),
+        F.avg(F.when(F.col("_polarity_hits") > 0, F.col("_polarity"))).alias("polarity"),
+    )

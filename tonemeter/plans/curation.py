@@ -182,15 +182,19 @@ def topic_coverage(spark: SparkSession, folder: str, topic: str = "migration") -
     )
 
 
-def scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Valence, polarity and tone of each article side by side."""
-    from tonemeter.plans import tone, valence
+def scorer_comparison(spark: SparkSession, folder: str, topic: str = "migration") -> DataFrame:
+    """Valence, polarity and tone of each article side by side.
+
+    Valence and polarity come from one pass over the topic words; tone from
+    the saved prepared sentences. The three meet on ``doc_id``.
+    """
+    from tonemeter.plans import tone
 
     c = Corpus(spark, folder)
-    v = valence.valence_document_scores(spark, folder).select("doc_id", F.col("article_sentiment").alias("valence"))
-    p = valence.polarity_document_scores(spark, folder).select("doc_id", F.col("article_sentiment").alias("polarity"))
+    sentences = G.current_topic_sentences(c.articles, topic_keywords(c.topic_keywords, topic, "substring"), [])
+    vp = S.valence_and_polarity(sentences, c.stopwords, c.valence_lexicon, c.polarity_lexicon, [])
     t = tone.tone_document_scores(spark, folder).select("doc_id", F.col("tone_index").alias("tone"))
-    ids = v.join(p, "doc_id", "full").join(t, "doc_id", "full")
+    ids = vp.join(t, "doc_id", "full")
     meta = C.current_articles(c.articles, ["doc_id", "country"])
     return ids.join(meta, "doc_id", "left").select("doc_id", "country", "valence", "polarity", "tone")
 
