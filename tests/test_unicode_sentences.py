@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from tonemeter.functions.unicode_sentences import split_text, unicode_sentences
+import os
+
+import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tonemeter.functions.unicode_sentences import PARA_SEP, SATERM, sb_class, split_text, unicode_sentences
 
 
 def test_rules_by_example():
@@ -35,3 +41,84 @@ def test_column_trims_drops_empty_and_lowercases(spark):
     got = [r.s for r in df.select(unicode_sentences("t").alias("s")).collect()]
     assert got[0] == ["one.", "two!"]
     assert got[1] is None
+
+
+# ---------------------------------------------------------------- brute force
+# The rules evaluated at every character boundary, with every character
+# classified: slow but direct. The library tests only boundaries that can end
+# a sentence; both must agree everywhere.
+
+def _brute_split(text: str) -> list[str]:
+    if not text:
+        return []
+    cls: list[str] = []
+    for ch in text:
+        c = sb_class(ch)
+        if c in ("Extend", "Format") and cls and cls[-1] not in PARA_SEP:
+            cls.append(cls[-1] + "+")
+        else:
+            cls.append(c)
+    base = [c.rstrip("+") for c in cls]
+    idx = [i for i, c in enumerate(cls) if not c.endswith("+")]
+    breaks = [idx[k] for k in range(1, len(idx)) if _brute_is_break(base, idx, k)]
+    out, start = [], 0
+    for b in breaks:
+        out.append(text[start:b])
+        start = b
+    out.append(text[start:])
+    return out
+
+
+def _brute_is_break(base, idx, k):
+    a, b = base[idx[k - 1]], base[idx[k]]
+    if a == "CR" and b == "LF":
+        return False
+    if a in PARA_SEP:
+        return True
+    j = k - 1
+    while j >= 0 and base[idx[j]] == "Sp":
+        j -= 1
+    n_sp = (k - 1) - j
+    while j >= 0 and base[idx[j]] == "Close":
+        j -= 1
+    term = base[idx[j]] if j >= 0 else None
+    if a == "ATerm" and b == "Numeric":
+        return False
+    if a == "ATerm" and b == "Upper" and k >= 2 and base[idx[k - 2]] in ("Upper", "Lower"):
+        return False
+    if term == "ATerm":
+        m = k
+        while m < len(idx) and base[idx[m]] not in ("OLetter", "Upper", "Lower", *PARA_SEP, *SATERM):
+            m += 1
+        if m < len(idx) and base[idx[m]] == "Lower":
+            return False
+    if term in SATERM:
+        if b in ("SContinue", "STerm", "ATerm"):
+            return False
+        if n_sp == 0 and b in ("Close", "Sp", *PARA_SEP):
+            return False
+        if b == "Sp" or b in PARA_SEP:
+            return False
+        return True
+    return False
+
+
+# Characters that exercise every class: terminators, closers, spaces, paragraph
+# ends, combining and format marks, digits, cased and uncased letters.
+ALPHABET = list(
+    ".!?;,:-\u2013\"'\u2019\u201d\u201c()[]\u00ab\u00bb \t\u00a0\u3000\r\n\u2029\u0085"
+    "\u0301\u200b\u200d\u00ad01aAbZ\u00e9\u00c9\u00df\u6f22\u30fc\u3002\uff01"
+)
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text(alphabet=ALPHABET, max_size=40))
+def test_candidate_scan_equals_brute_force(text):
+    assert split_text(text) == _brute_split(text)
+
+
+def test_candidate_scan_equals_brute_force_on_the_corpus(sf001):
+    texts = pq.read_table(os.path.join(sf001, "articles.parquet"), columns=["text"]).column("text").to_pylist()
+    for t in texts:
+        if t is not None:
+            assert split_text(t) == _brute_split(t)

@@ -10,6 +10,7 @@ batch.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
@@ -83,65 +84,77 @@ def sb_class(ch: str) -> str:
 
 PARA_SEP = {"Sep", "CR", "LF"}
 SATERM = {"STerm", "ATerm"}
+EXTEND_FORMAT = {"Extend", "Format"}
+LETTERS = {"OLetter", "Upper", "Lower"}
+# Characters after which a sentence can end: terminators and paragraph separators.
+_CANDIDATE = re.compile("[" + re.escape("".join(sorted(ATERM | STERM | SEP | {"\r", "\n"}))) + "]")
 
 
-def split_text(text: str) -> list[str]:
-    """Sentences of ``text`` by the default Unicode sentence rules, ends included."""
-    if not text:
-        return []
-    # Classes with Extend and Format folded into the preceding character (SB5).
-    cls: list[str] = []
-    seen: dict[str, str] = {}
-    for ch in text:
-        c = seen.get(ch)
-        if c is None:
-            c = seen[ch] = sb_class(ch)
-        if c in ("Extend", "Format") and cls and cls[-1] not in PARA_SEP:
-            cls.append(cls[-1] + "+")
-        else:
-            cls.append(c)
-    base = [c.rstrip("+") for c in cls]
-    # Indices of characters that are not absorbed Extend/Format.
-    idx = [i for i, c in enumerate(cls) if not c.endswith("+")]
-    breaks = []
-    for k in range(1, len(idx)):
-        i = idx[k]
-        if _is_break(base, idx, k):
-            breaks.append(i)
-    out, start = [], 0
-    for b in breaks:
-        out.append(text[start:b])
-        start = b
-    out.append(text[start:])
-    return out
+class _Units:
+    """Lazy view of a text as units: a character with the Extend and Format
+    characters that follow it (SB5), except after a paragraph separator or at
+    the start. A unit is named by the index of its first character."""
 
+    def __init__(self, text: str):
+        self.text = text
+        self.n = len(text)
+        self.cache: dict[str, str] = {}
 
-def _is_break(base: list[str], idx: list[int], k: int) -> bool:
-    prev_i, cur_i = idx[k - 1], idx[k]
-    a, b = base[prev_i], base[cur_i]
+    def cls(self, i: int) -> str:
+        ch = self.text[i]
+        c = self.cache.get(ch)
+        if c is None:
+            c = self.cache[ch] = sb_class(ch)
+        return c
+
+    def after(self, i: int) -> int:
+        """Start of the unit after the one starting at ``i`` (``n`` at the end)."""
+        j = i + 1
+        if self.cls(i) not in PARA_SEP:
+            while j < self.n and self.cls(j) in EXTEND_FORMAT:
+                j += 1
+        return j
+
+    def before(self, i: int) -> int | None:
+        """Start of the unit before the one starting at ``i``; None at the start."""
+        if i == 0:
+            return None
+        q = i - 1
+        while q >= 0 and self.cls(q) in EXTEND_FORMAT:
+            q -= 1
+        if q + 1 < i and (q < 0 or self.cls(q) in PARA_SEP):
+            return q + 1
+        return q
+
+
+def _is_break(u: _Units, prev: int, cur: int) -> bool:
+    """Whether a sentence ends between the units starting at ``prev`` and ``cur``."""
+    a, b = u.cls(prev), u.cls(cur)
     if a == "CR" and b == "LF":
         return False  # SB3
     if a in PARA_SEP:
         return True  # SB4
     # Walk back over Sp* and Close* to find a preceding SATerm (for SB8-SB11).
-    j = k - 1
-    while j >= 0 and base[idx[j]] == "Sp":
-        j -= 1
-    n_sp = (k - 1) - j
-    while j >= 0 and base[idx[j]] == "Close":
-        j -= 1
-    term = base[idx[j]] if j >= 0 else None
+    j: int | None = prev
+    n_sp = 0
+    while j is not None and u.cls(j) == "Sp":
+        n_sp += 1
+        j = u.before(j)
+    while j is not None and u.cls(j) == "Close":
+        j = u.before(j)
+    term = u.cls(j) if j is not None else None
     if a == "ATerm" and b == "Numeric":
         return False  # SB6
-    if a == "ATerm" and b == "Upper" and k >= 2 and base[idx[k - 2]] in ("Upper", "Lower"):
-        return False  # SB7
+    if a == "ATerm" and b == "Upper":
+        before = u.before(prev)
+        if before is not None and u.cls(before) in ("Upper", "Lower"):
+            return False  # SB7
     if term == "ATerm":
         # SB8: ATerm Close* Sp* x (not OLetter/Upper/Lower/ParaSep/SATerm)* Lower
-        m = k
-        while m < len(idx) and base[idx[m]] not in ("OLetter", "Upper", "Lower") and base[idx[m]] not in PARA_SEP \
-                and base[idx[m]] not in SATERM:
-            m += 1
-        if m < len(idx) and base[idx[m]] == "Lower":
+        m = cur
+        while m < u.n and u.cls(m) not in LETTERS and u.cls(m) not in PARA_SEP and u.cls(m) not in SATERM:
+            m = u.after(m)
+        if m < u.n and u.cls(m) == "Lower":
             return False
     if term in SATERM:
         if b in ("SContinue", "STerm", "ATerm"):
@@ -154,6 +167,48 @@ def _is_break(base: list[str], idx: list[int], k: int) -> bool:
     return False  # SB998
 
 
+def split_text(text: str) -> list[str]:
+    """Sentences of ``text`` by the default Unicode sentence rules, ends included.
+
+    Every rule that ends a sentence needs a paragraph separator, or a
+    terminator followed by closing punctuation and spaces, just before the
+    break. So only the boundaries after such characters are tested; a compiled
+    pattern finds them, and characters are classified only around them.
+    """
+    if not text:
+        return []
+    u = _Units(text)
+    breaks = set()
+    for m in _CANDIDATE.finditer(text):
+        p = m.start()
+        if u.cls(p) in PARA_SEP:
+            nxt = u.after(p)
+            if nxt < u.n and _is_break(u, p, nxt):
+                breaks.add(nxt)
+            continue
+        # A terminator: test the boundaries after it and after each unit of
+        # the Close* Sp* run that follows it.
+        prev, cur = p, u.after(p)
+        seen_sp = False
+        while cur < u.n:
+            if _is_break(u, prev, cur):
+                breaks.add(cur)
+            c = u.cls(cur)
+            if c == "Close" and not seen_sp:
+                pass
+            elif c == "Sp":
+                seen_sp = True
+            else:
+                break
+            prev, cur = cur, u.after(cur)
+    out, start = [], 0
+    for b in sorted(breaks):
+        out.append(text[start:b])
+        start = b
+    out.append(text[start:])
+    return out
+
+
 def _split_series(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else split_text(t))
 
