@@ -23,7 +23,7 @@ from tonemeter.operators import scoring as S
 from tonemeter.operators import segment as G
 from tonemeter.plans import store
 from tonemeter.sources.reference import topic_keywords
-from tonemeter.sources.tables import Corpus, spread
+from tonemeter.sources.tables import Corpus, spread, table_path
 
 CURATED = ["doc_id", "source", "country", "lang", "date", "fetched_at", "text"]
 
@@ -39,7 +39,8 @@ def articles_ingest(spark: SparkSession, folder: str, root: str | None = None) -
         F.when(usable, F.lit("accepted")).when(F.col("text").isNull(), F.lit("null_text")).otherwise(F.lit("blank_text")),
     )
     path = store.table_location(spark, "articles_curation", folder, root)
-    store.write_table(staged, path, partition_by=["status"])
+    signature = store.input_signature(spark, [table_path(folder, "articles")])
+    store.write_table(staged, path, partition_by=["status"], signature=signature)
     return curated_articles(spark, folder, root)
 
 
@@ -57,7 +58,7 @@ def quarantined_articles(spark: SparkSession, folder: str, root: str | None = No
 
 def _curated(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
     path = store.table_location(spark, "articles_curation", folder, root)
-    if not store.is_complete(spark, path):
+    if not store.is_current(spark, path, store.input_signature(spark, [table_path(folder, "articles")])):
         articles_ingest(spark, folder, root)
     return curated_articles(spark, folder, root)
 
@@ -148,7 +149,8 @@ def document_scores_upsert(spark: SparkSession, folder: str, root: str | None =
     c = Corpus(spark, folder)
     curated = _curated(spark, folder, root)
     scores_path = store.table_location(spark, "curated_valence_scores", folder, root)
-    scores = store.reuse_or_write(lambda: score_articles(spark, curated, folder), spark, scores_path)
+    inputs = [table_path(folder, n) for n in ("articles", "stopwords", "valence_lexicon", "topic_keywords")]
+    scores = store.reuse_or_write(lambda: score_articles(spark, curated, folder), spark, scores_path, inputs)
     touched = c.article_revisions.select("doc_id").distinct()
     revised, _ = merge_revisions(curated.join(touched, "doc_id", "left_semi"), c.article_revisions)
     fresh = score_articles(spark, revised, folder)

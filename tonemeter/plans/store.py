@@ -3,8 +3,11 @@
 Jobs write Parquet folders below a shared root. The root is the folder the
 cluster names in ``spark.checkpoint.dir`` (a location every executor can
 reach), read from the session; callers may pass another root explicitly.
-A folder is complete when Spark's ``_SUCCESS`` marker is present, which lets a
-restarted job reuse finished work instead of recomputing it.
+A folder is complete when Spark's ``_SUCCESS`` marker is present. A table meant
+for reuse also records a signature of the inputs it was built from (an
+``_INPUTS`` file, which Spark's readers skip); a restarted job reuses the
+folder only when it is complete and the inputs still have that signature, so
+changed inputs are never answered with stale results.
 """
 
 from __future__ import annotations
@@ -49,19 +52,75 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, text_rows: bool = False) -> DataFrame:
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the current state of input tables: size, file count and change time of each.
+
+    One summary call per table; the files themselves are not listed one by one.
+    """
+    parts = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}|missing")
+            continue
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(
+            f"{path}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}"
+            f"|{status.getModificationTime()}"
+        )
+    return fingerprint(*parts)
+
+
+def _marker(path: str) -> str:
+    return path.rstrip("/") + "/_INPUTS"
+
+
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs_path(spark, _marker(path))
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def _write_marker(spark: SparkSession, path: str, signature: str) -> None:
+    fs, p = _fs_path(spark, _marker(path))
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(signature.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def is_current(spark: SparkSession, path: str, signature: str) -> bool:
+    """True when ``path`` holds a finished write built from inputs with ``signature``."""
+    return is_complete(spark, path) and _read_marker(spark, path) == signature
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, text_rows: bool = False,
+                signature: str | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the table read back from it.
 
     Spark's commit protocol publishes the files only when every task has
     finished, so a stopped job leaves no half table marked complete, and
     running the job again replaces the folder with the same content.
     ``text_rows`` marks tables whose rows feed per-row text work (see
-    ``read_written``).
+    ``read_written``). ``signature`` (see ``input_signature``) is recorded
+    after the data is committed, so a folder without it is never reused.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if signature is not None:
+        _write_marker(df.sparkSession, path, signature)
     return read_written(df.sparkSession, path, text_rows)
 
 
@@ -79,11 +138,12 @@ def read_written(spark: SparkSession, path: str, text_rows: bool = False) -> Dat
     return spread(df) if text_rows else df
 
 
-def reuse_or_write(df_factory, spark: SparkSession, path: str, text_rows: bool = False) -> DataFrame:
-    """Read ``path`` if a finished write is there, otherwise build, write and read it."""
-    if is_complete(spark, path):
+def reuse_or_write(df_factory, spark: SparkSession, path: str, inputs: list[str], text_rows: bool = False) -> DataFrame:
+    """Read ``path`` if it was finished from the current ``inputs``; otherwise build, write and read it."""
+    signature = input_signature(spark, inputs)
+    if is_current(spark, path, signature):
         return read_written(spark, path, text_rows)
-    return write_table(df_factory(), path, text_rows=text_rows)
+    return write_table(df_factory(), path, text_rows=text_rows, signature=signature)
 
 
 def stream_parquet(spark: SparkSession, schema: str, path: str, files_per_batch: int) -> DataFrame:

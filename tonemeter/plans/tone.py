@@ -27,7 +27,7 @@ from tonemeter.operators import segment as G
 from tonemeter.operators.corpus import current_articles, keep_current
 from tonemeter.plans import store
 from tonemeter.sources.reference import ordered_rules, topic_keywords
-from tonemeter.sources.tables import Corpus
+from tonemeter.sources.tables import Corpus, table_path
 
 TOPIC = "migration"
 PREPARED = ["doc_id", "sentence_number", "sentence_id", "country", "body", "body_prepped"]
@@ -88,15 +88,23 @@ def _prepared_path(spark: SparkSession, folder: str, root: str | None) -> str:
     return store.table_location(spark, "prepared_sentences", folder, root)
 
 
+def _prepared_inputs(folder: str) -> list[str]:
+    return [table_path(folder, name) for name in ("articles", "rewrite_rules", "topic_keywords")]
+
+
 def prepare_corpus(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rewrite topic sentences, replace the saved folder, and return it read back."""
-    return store.write_table(prepared_sentences(spark, folder), _prepared_path(spark, folder, root), text_rows=True)
+    signature = store.input_signature(spark, _prepared_inputs(folder))
+    return store.write_table(
+        prepared_sentences(spark, folder), _prepared_path(spark, folder, root), text_rows=True, signature=signature
+    )
 
 
 def saved_prepared(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The saved prepared sentences, written first if no finished folder exists."""
+    """The saved prepared sentences, rebuilt unless a finished folder from the same inputs exists."""
     return store.reuse_or_write(
-        lambda: prepared_sentences(spark, folder), spark, _prepared_path(spark, folder, root), text_rows=True
+        lambda: prepared_sentences(spark, folder), spark, _prepared_path(spark, folder, root),
+        _prepared_inputs(folder), text_rows=True,
     )
 
 
