@@ -96,24 +96,26 @@ def merge_revisions(curated: DataFrame, revisions: DataFrame) -> tuple[DataFrame
     """``(merged, unknown)``: curated articles with their last revision applied.
 
     A 'delete' removes the article; an 'update' replaces text and sets
-    ``fetched_at`` to the revision time. ``unknown`` lists revisions of
-    articles that are not in the curated table.
+    ``fetched_at`` to the revision time. Untouched articles get revision 0.
+    ``unknown`` lists revisions of articles that are not in the curated table.
 
-    Untouched articles pass through an anti join against the revised ids and
-    only revised articles meet their revision, so when the revision side is
-    small Spark broadcasts it and the curated text is not shuffled.
+    The curated table meets the last revision per article in one left join,
+    so its text is read and moved once: not at all while the revision side is
+    small enough to broadcast, and once by ``doc_id`` otherwise.
     """
-    last = last_revisions(revisions)
+    last = last_revisions(revisions).withColumnRenamed("text", "new_text")
     base = curated.select(*CURATED)
-    revised_ids = last.select("doc_id")
-    untouched = base.join(revised_ids, "doc_id", "left_anti").withColumn("revision", F.lit(0).cast("int"))
-    changed = base.join(last.withColumnRenamed("text", "new_text"), "doc_id").where(F.col("action") != "delete").select(
-        "doc_id", "source", "country", "lang", "date",
-        F.when(F.col("action") == "update", F.col("revised_at")).otherwise(F.col("fetched_at")).alias("fetched_at"),
-        F.when(F.col("action") == "update", F.col("new_text")).otherwise(F.col("text")).alias("text"),
-        F.col("revision").cast("int").alias("revision"),
+    update = F.col("action") == "update"
+    merged = (
+        base.join(last, "doc_id", "left")
+        .where(F.col("action").isNull() | (F.col("action") != "delete"))
+        .select(
+            "doc_id", "source", "country", "lang", "date",
+            F.when(update, F.col("revised_at")).otherwise(F.col("fetched_at")).alias("fetched_at"),
+            F.when(update, F.col("new_text")).otherwise(F.col("text")).alias("text"),
+            F.coalesce(F.col("revision"), F.lit(0)).cast("int").alias("revision"),
+        )
     )
-    merged = untouched.unionByName(changed)
     unknown = revisions.join(base.select("doc_id"), "doc_id", "left_anti").distinct()
     return merged, unknown
 
