@@ -72,3 +72,29 @@ def test_scores_upsert_equals_rescoring_merged_table(spark, sf001, out_root):
     merged = curation.article_revisions_merge(spark, sf001, out_root)
     want = curation.score_articles(spark, merged, sf001)
     assert_same(rows(got), rows(want.select(*got.columns)))
+
+
+def test_compacted_scores_equal_the_whole_log(spark, sf001, out_root):
+    src = os.path.join(sf001, "articles.parquet")
+    feed = split_feed(src, 4, seed=4)
+    # Stream two files, compact, then let the other two arrive after the snapshot.
+    staged = tempfile.mkdtemp(prefix="feed-")
+    names = sorted(os.listdir(feed))
+    for name in names[:2]:
+        os.link(os.path.join(feed, name), os.path.join(staged, name))
+    snapshots = os.path.join(out_root, "snapshots")
+    log = SA.run_score_stream(spark, sf001, out_root, files_per_batch=1, source=staged, name="t5")
+    first = SA.compact_score_log(spark, log, snapshots)
+    assert first is not None and first[0] == 1
+    for name in names[2:]:
+        os.link(os.path.join(feed, name), os.path.join(staged, name))
+    SA.run_score_stream(spark, sf001, out_root, files_per_batch=1, source=staged, name="t5")
+    want = valence.valence_document_scores(spark, sf001)
+    got = SA.compacted_scores(spark, log, snapshots)
+    assert_same(rows(got), rows(want.select(*got.columns)))
+    # A second compaction folds the rest in; the view is unchanged, and compacting again is a no-op.
+    second = SA.compact_score_log(spark, log, snapshots)
+    assert second[0] == 3
+    assert SA.compact_score_log(spark, log, snapshots) == second
+    got = SA.compacted_scores(spark, log, snapshots)
+    assert_same(rows(got), rows(want.select(*got.columns)))

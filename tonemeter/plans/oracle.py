@@ -10,6 +10,9 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
+# Queries that return exactly the rows of another query, checked by that query's SQL.
+SAME_RESULT = {"score_table_compaction": "articles_stream_scoring"}
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file of the folder."""
@@ -18,4 +21,6 @@ def reference_sql() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
                 out[name[:-4]] = f.read()
+    for query, other in SAME_RESULT.items():
+        out[query] = out[other]
     return out

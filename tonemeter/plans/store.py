@@ -40,7 +40,8 @@ def table_location(spark: SparkSession, name: str, inputs: str, root: str | None
     return f"{output_root(spark, root)}/tonemeter/{fingerprint(inputs)}/{name}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -48,7 +49,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (``_SUCCESS`` marker)."""
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, p = fs_path(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(p))
 
 
@@ -59,7 +60,7 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """
     parts = []
     for path in paths:
-        fs, p = _fs_path(spark, path)
+        fs, p = fs_path(spark, path)
         if not fs.exists(p):
             parts.append(f"{path}|missing")
             continue
@@ -77,7 +78,7 @@ def _marker(path: str) -> str:
 
 
 def _read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_path(spark, _marker(path))
+    fs, p = fs_path(spark, _marker(path))
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -91,7 +92,7 @@ def _read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_marker(spark: SparkSession, path: str, signature: str) -> None:
-    fs, p = _fs_path(spark, _marker(path))
+    fs, p = fs_path(spark, _marker(path))
     out = fs.create(p, True)
     try:
         out.write(bytearray(signature.encode("utf-8")))
@@ -153,7 +154,7 @@ def stream_parquet(spark: SparkSession, schema: str, path: str, files_per_batch:
     its folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)

@@ -13,6 +13,12 @@ the latest version time. An older version that arrives late loses to the
 newer one already logged, an exact repeat changes nothing, and an article
 whose latest version no longer scores drops out. Writing a batch costs time
 proportional to the batch, not to the table.
+
+Compaction keeps reads bounded as the log grows: it folds the log up to its
+last batch into a snapshot holding one entry per article (unscored entries
+included, so a late older version still loses to them). The view then reads
+the newest finished snapshot plus only the log batches after it; the
+``batch_id`` partition filter keeps Spark from listing or reading the rest.
 """
 
 from __future__ import annotations
@@ -46,16 +52,81 @@ def score_versions(batch: DataFrame, stopwords: DataFrame, lexicon: DataFrame, k
     return latest.join(scores, "doc_id", "left").select(*LOG_COLUMNS)
 
 
+def latest_entries(log: DataFrame) -> DataFrame:
+    """Per article, the log entry with the latest version time, scored or not."""
+    best = F.max_by(F.struct(*LOG_COLUMNS[1:]), "fetched_at")
+    return log.groupBy("doc_id").agg(best.alias("v")).select("doc_id", "v.*")
+
+
 def current_scores(log: DataFrame) -> DataFrame:
     """The up-to-date score per article from a score log (latest version wins)."""
-    best = F.max_by(F.struct(*LOG_COLUMNS[1:]), "fetched_at")
     return (
-        log.groupBy("doc_id").agg(best.alias("v")).select("doc_id", "v.*")
+        latest_entries(log)
         .where(F.col("article_sentiment").isNotNull())
         .select("doc_id", *META, "article_sentiment", "num_scored_sentences")
     )
 
 
+def _numbered_children(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """Numbers of the sub-folders of ``path`` named ``<prefix><number>``."""
+    fs, p = store.fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            out.append(int(name[len(prefix):]))
+    return out
+
+
+def latest_snapshot(spark: SparkSession, snapshot_root: str) -> tuple[int, str] | None:
+    """``(last batch folded in, folder)`` of the newest finished snapshot, if any."""
+    for batch in sorted(_numbered_children(spark, snapshot_root), reverse=True):
+        path = f"{snapshot_root.rstrip('/')}/{batch}"
+        if store.is_complete(spark, path):
+            return batch, path
+    return None
+
+
+def compact_score_log(spark: SparkSession, log_path: str, snapshot_root: str) -> tuple[int, str] | None:
+    """Fold the score log up to its last batch into a new snapshot; return it.
+
+    The new snapshot is the previous one plus the log batches after it,
+    reduced to one entry per article, and is written to a folder of its own
+    named by the last batch it holds, so readers of the previous snapshot are
+    never disturbed. Running it again with no new batch changes nothing.
+    """
+    batches = _numbered_children(spark, log_path, "batch_id=")
+    if not batches:
+        return latest_snapshot(spark, snapshot_root)
+    last = max(batches)
+    previous = latest_snapshot(spark, snapshot_root)
+    if previous is not None and previous[0] >= last:
+        return previous
+    log = spark.read.parquet(log_path).where(F.col("batch_id") <= last)
+    if previous is not None:
+        entries = spark.read.parquet(previous[1]).select(*LOG_COLUMNS).unionByName(
+            log.where(F.col("batch_id") > previous[0]).select(*LOG_COLUMNS)
+        )
+    else:
+        entries = log.select(*LOG_COLUMNS)
+    path = f"{snapshot_root.rstrip('/')}/{last}"
+    store.write_table(latest_entries(entries), path)
+    return last, path
+
+
+def compacted_scores(spark: SparkSession, log_path: str, snapshot_root: str) -> DataFrame:
+    """The up-to-date scores from the newest snapshot and the log batches after it."""
+    log = spark.read.parquet(log_path)
+    snapshot = latest_snapshot(spark, snapshot_root)
+    if snapshot is None:
+        return current_scores(log)
+    batch, path = snapshot
+    tail = log.where(F.col("batch_id") > batch).select(*LOG_COLUMNS)
+    return current_scores(spark.read.parquet(path).select(*LOG_COLUMNS).unionByName(tail))
+
+
 def _locations(spark: SparkSession, folder: str, name: str, root: str | None) -> tuple[str, str]:
     log = store.table_location(spark, f"{name}_log", folder, root)
     ckpt = store.table_location(spark, f"{name}_checkpoint", folder, root)
@@ -115,3 +186,15 @@ def stream_daily_country_valence(spark: SparkSession, folder: str, root: str | N
     """
     log_path = run_score_stream(spark, folder, root)
     return daily_country_valence(current_scores(spark.read.parquet(log_path)))
+
+
+def score_table_compaction(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the feed into the score log, compact the log, and return the up-to-date scores.
+
+    The result equals ``articles_stream_scoring``; later reads start from the
+    snapshot instead of the whole log.
+    """
+    log_path = run_score_stream(spark, folder, root)
+    snapshot_root = store.table_location(spark, "articles_stream_snapshots", folder, root)
+    compact_score_log(spark, log_path, snapshot_root)
+    return compacted_scores(spark, log_path, snapshot_root)
