@@ -72,13 +72,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Corpus:
-    """The tables of one data folder, read lazily with declared schemas."""
+    """The tables of one data folder, read lazily with declared schemas.
+
+    Each table is set up once per ``Corpus``: its files are listed when it is
+    first used, and a job that uses a table in several branches of its plan
+    shares that one listing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            if name not in self._tables:
+                self._tables[name] = read_table(self.spark, self.folder, name)
+            return self._tables[name]
         raise AttributeError(name)
