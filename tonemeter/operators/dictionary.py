@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemeter.functions import text as T
-from tonemeter.operators.lexicon import sized_broadcast
+from tonemeter.operators.lexicon import small_side
 from tonemeter.sources.reference import bounded_rows
 
 CATEGORIES = ["positive", "negative", "neg_positive", "neg_negative"]
@@ -154,7 +154,7 @@ def dictionary_matches(token_rows: DataFrame, dictionary: DataFrame, tokens: str
     for p in parts[1:]:
         windows = windows.unionByName(p)
     return (
-        windows.join(sized_broadcast(keys), ["shape", "key"])
+        windows.join(small_side(keys), ["shape", "key"])
         .select(*SENTENCE_KEY, "start_token", "end_token", "category")
         .distinct()
     )
