@@ -129,3 +129,15 @@ def test_model_fit_of_no_usable_rows(spark):
     empty = spark.createDataFrame([], "g string, y double")
     r = M.model_fit(empty, "y", "g").first()
     assert (r.n_obs, r.n_dropped) == (0, 0)
+
+
+def test_exact_quantiles_inside_spark_equal_sorted_values(spark):
+    rng = random.Random(5)
+    # Ties on purpose, and a driver limit of zero so every order statistic is picked inside Spark.
+    vals = [float(rng.randint(-20, 20)) for _ in range(3000)] + [rng.gauss(0, 3) for _ in range(700)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = A.exact_quantiles(df, "v", probs, driver_limit=0)
+    want = np.quantile(np.array(vals), probs, method="linear")
+    assert got == pytest.approx(list(want))
+    assert A.exact_quantiles(df, "v", probs) == pytest.approx(got)

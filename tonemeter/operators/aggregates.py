@@ -50,17 +50,25 @@ def group_report(doc_scores: DataFrame, value: str = "article_sentiment", group:
 
 # Relative rank error of the approximate bracket used by exact_quantiles.
 _BRACKET_ACCURACY = 100_000
+# Most distinct bracket values that exact_quantiles brings to the driver; above
+# this proven bound the order statistics are picked inside Spark instead.
+MAX_DRIVER_BRACKET_VALUES = 200_000
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None = None) -> list[float | None]:
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None = None,
+                    driver_limit: int = MAX_DRIVER_BRACKET_VALUES) -> list[float | None]:
     """Exact quantiles with linear interpolation at rank ``1 + (N - 1) p``.
 
-    Nothing is sorted globally and no task holds all values: one pass gets N
-    and an approximate bracket around each needed rank, a second pass counts
-    values below each bracket and returns the distinct values inside it with
-    their multiplicities (a number bounded by ``N / accuracy``), from which
-    the exact order statistics follow. A caller that already knows the number
-    ``n`` of non-null values passes it and saves the counting pass.
+    Nothing is sorted globally and no task holds all values: one pass gets an
+    approximate bracket around each needed rank. Within a bracket the distinct
+    values are at most about ``8 N / accuracy + 5``. While that bound, over all
+    brackets, is under ``driver_limit``, a second pass counts the values below
+    each bracket and returns the distinct values inside with their counts, from
+    which the driver reads the order statistics. Beyond it, the values below
+    are counted first and each order statistic is found inside Spark, from
+    running counts per bracket, so only one value per rank comes back. A
+    caller that already knows the number ``n`` of non-null values passes it
+    and saves the counting pass.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     if n is None:
@@ -79,7 +87,22 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None
     ).first()
     lows = [row.mn if p == 0.0 else x for p, x in zip(lo_p, row.lo)]
     highs = [row.mx if p == 1.0 else x for p, x in zip(hi_p, row.hi)]
-    # One pass: counts below each bracket, and the distinct values inside any bracket.
+    bound = len(ranks) * (8 * n / _BRACKET_ACCURACY + 5)
+    if bound <= driver_limit:
+        order_stat = _order_stats_on_driver(vals, ranks, lows, highs)
+    else:
+        order_stat = _order_stats_in_spark(vals, ranks, lows, highs)
+    out = []
+    for p in probs:
+        pos = 1 + (n - 1) * p
+        lo_r, hi_r = math.floor(pos), math.ceil(pos)
+        a, b = order_stat[lo_r], order_stat[hi_r]
+        out.append(a + (pos - lo_r) * (b - a))
+    return out
+
+
+def _order_stats_on_driver(vals: DataFrame, ranks: list[int], lows: list[float], highs: list[float]) -> dict:
+    """One pass: counts below each bracket, and the distinct values inside any bracket."""
     inside = F.lit(False)
     for lo, hi in zip(lows, highs):
         inside = inside | F.col("v").between(F.lit(lo), F.lit(hi))
@@ -100,13 +123,26 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None
             if seen >= r:
                 order_stat[r] = v
                 break
-    out = []
-    for p in probs:
-        pos = 1 + (n - 1) * p
-        lo_r, hi_r = math.floor(pos), math.ceil(pos)
-        a, b = order_stat[lo_r], order_stat[hi_r]
-        out.append(a + (pos - lo_r) * (b - a))
-    return out
+    return order_stat
+
+
+def _order_stats_in_spark(vals: DataFrame, ranks: list[int], lows: list[float], highs: list[float]) -> dict:
+    """Two passes: counts below each bracket; then, per bracket, the first value whose running count reaches its rank."""
+    below_row = vals.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)]).first()
+    # Position wanted inside each bracket, counted from 1.
+    wanted = [r - below_row[f"b{i}"] for i, r in enumerate(ranks)]
+    member = F.array(*[F.when(F.col("v").between(F.lit(lo), F.lit(hi)), F.lit(i)) for i, (lo, hi) in enumerate(zip(lows, highs))])
+    per_value = (
+        vals.select("v", F.explode(F.filter(member, lambda x: x.isNotNull())).alias("b"))
+        .groupBy("b", "v")
+        .agg(F.count("*").alias("c"))
+    )
+    # Each window partition is one bracket: its distinct values are bounded by the bracket width.
+    running = per_value.withColumn("seen", F.sum("c").over(Window.partitionBy("b").orderBy("v")))
+    target = F.element_at(F.array(*[F.lit(w) for w in wanted]), F.col("b") + 1)
+    picked = running.where(F.col("seen") >= target).groupBy("b").agg(F.min("v").alias("v")).collect()
+    by_bracket = {r.b: r.v for r in picked}
+    return {r: by_bracket[i] for i, r in enumerate(ranks)}
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
