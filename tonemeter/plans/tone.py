@@ -40,24 +40,27 @@ TONE_DOC = [
 # ---------------------------------------------------------------- sentences
 
 
+def _current_texts(c: Corpus) -> DataFrame:
+    """Current articles with text: copies reduced inside each task, one row per article."""
+    return current_articles(c.articles, ["doc_id", "country", "text"]).where(F.col("text").isNotNull())
+
+
 def sentences_boundary(spark: SparkSession, folder: str) -> DataFrame:
     """Lowercase boundary sentences of every current article."""
-    c = Corpus(spark, folder)
-    rows = c.articles.where(F.col("text").isNotNull())
-    s = G.sentences_boundary(rows, ["doc_id", "fetched_at", "country"])
-    return keep_current(s, c.articles).select("doc_id", "sentence_number", "sentence", "country")
+    s = G.sentences_boundary(_current_texts(Corpus(spark, folder)), ["doc_id", "country"])
+    return s.select("doc_id", "sentence_number", "sentence", "country")
 
 
 def icu_sentence_split(spark: SparkSession, folder: str, lowercase: bool = True) -> DataFrame:
     """Sentences of every current article by the default Unicode sentence rules.
 
-    Each delivered row is split where it is read; only the sentences then
-    move, once, to meet the latest version of their article.
+    All sentences are kept, so they weigh as much as the text: the current
+    article is chosen first and split after, so the Python splitter never
+    runs on copies or older versions.
     """
-    c = Corpus(spark, folder)
-    rows = c.articles.where(F.col("text").isNotNull())
-    s = G.explode_sentences(rows, unicode_sentences(F.col("text"), lowercase), ["doc_id", "fetched_at", "country"])
-    return keep_current(s, c.articles).select("doc_id", "sentence_number", "sentence_id", "sentence", "country")
+    rows = _current_texts(Corpus(spark, folder))
+    s = G.explode_sentences(rows, unicode_sentences(F.col("text"), lowercase), ["doc_id", "country"])
+    return s.select("doc_id", "sentence_number", "sentence_id", "sentence", "country")
 
 
 def topic_sentences_prefix(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:

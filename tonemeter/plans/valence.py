@@ -46,11 +46,14 @@ def _topic_sentences(c: Corpus, topic: str, keep: list[str] = META) -> DataFrame
 
 
 def sentences_regex(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sentence of every current article, numbered in text order."""
+    """Every sentence of every current article, numbered in text order.
+
+    All sentences are kept, so they weigh as much as the text: the current
+    article is chosen first (copies reduced inside each task) and split after.
+    """
     c = Corpus(spark, folder)
-    rows = c.articles.where(F.col("text").isNotNull())
-    sentences = G.sentences_regex(rows, ["doc_id", "fetched_at", "date", "country"])
-    return keep_current(sentences, c.articles).select(
+    current = current_articles(c.articles, ["doc_id", "date", "country", "text"]).where(F.col("text").isNotNull())
+    return G.sentences_regex(current, ["doc_id", "date", "country"]).select(
         "doc_id", "sentence_number", "sentence_id", "sentence", "date", "country"
     )
 
