@@ -89,3 +89,18 @@ def test_keep_current_dedupes_before_meeting_the_key_table(spark):
     # The distinct runs as a partial aggregation inside each task before its exchange.
     assert plan.count("HashAggregate(keys=[doc_id") >= 2
     assert "RepartitionByExpression" not in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_keep_current_spreads_versions_of_one_article(spark):
+    # Without broadcasts (as when the key table is large), the semi join is keyed
+    # on article and version, so many versions of one article do not meet in one task.
+    df = spark.createDataFrame(_feed(), ARTICLES_SCHEMA)
+    derived = df.select("doc_id", "fetched_at", "text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(keep_current(derived, df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = [line for line in plan.split("\n") if "SortMergeJoin" in line]
+    assert len(join) == 1 and "LeftSemi" in join[0] and "fetched_at" in join[0]

@@ -14,7 +14,8 @@ Two ways to reach current data are offered:
 * ``latest_versions`` plus ``keep_current`` never move article text: the
   ``(doc_id, max fetched_at)`` table is a narrow aggregation, and only the
   rows that a job derives from the text (topic sentences, say) are shuffled
-  to meet it, after their copies have been collapsed.
+  to meet it, after their copies have been collapsed, keyed by article and
+  version so that no article's versions gather in one task.
 """
 
 from __future__ import annotations
@@ -58,19 +59,15 @@ def keep_current(rows: DataFrame, articles: DataFrame, dedupe: bool = True) -> D
     ``rows`` must carry ``doc_id`` and ``fetched_at`` of the version they came
     from. Copies of one version produce equal rows; with ``dedupe`` they are
     collapsed first, partly inside each task before any shuffle, so a group of
-    copies never reaches one task as raw rows. Only the distinct rows then meet
-    the ``(doc_id, latest fetched_at)`` table, broadcast while it is small and
-    sort-merged by ``doc_id`` otherwise.
+    copies never reaches one task as raw rows. The distinct rows then meet the
+    latest-version table in a semi join on ``(doc_id, fetched_at)``: the table
+    is broadcast while small, and otherwise both sides are hash-partitioned on
+    the pair, so an article re-delivered in many versions spreads over tasks
+    by version instead of gathering in one.
     """
     distinct_rows = rows.distinct() if dedupe else rows
-    # ">=" against the maximum is the same test as "==", and keeps ``doc_id`` the
-    # only join key, so a sort-merge join leaves the rows partitioned by
-    # ``doc_id`` alone for later per-sentence and per-article aggregations.
-    return (
-        distinct_rows.join(latest_versions(articles), "doc_id")
-        .where(F.col("fetched_at") >= F.col("latest_fetched_at"))
-        .drop("latest_fetched_at")
-    )
+    latest = latest_versions(articles).withColumnRenamed("latest_fetched_at", "fetched_at")
+    return distinct_rows.join(latest, ["doc_id", "fetched_at"], "left_semi")
 
 
 def ingest_articles(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
