@@ -3,9 +3,9 @@
 The pipeline over a sentence table is: clean, cut words, drop stop words,
 join the (broadcast) lexicon, sum per sentence, average per document. Only
 sentence keys and the short metadata columns ride along with the word rows;
-the sentence text does not. When the sentence table is hash-partitioned by
-``doc_id`` (as ``keep_current`` leaves it), both aggregations reuse that
-partitioning and add no shuffle.
+the sentence text does not. Both aggregations are partial inside each task
+before their shuffle, so a long article or a busy outlet is reduced where its
+words are produced.
 """
 
 from __future__ import annotations

@@ -5,11 +5,12 @@ tables — plus optional parameters, and returns a DataFrame. Functions named
 ``*_job`` also write their tables below the session's output root.
 
 How the plan runs: sentences are cut and filtered on the topic from every
-delivered article row without a shuffle. Only topic sentences move, once,
-hash-partitioned by ``doc_id``, to meet the latest version of each article.
-Every later aggregation (per sentence, per article) reuses that partitioning.
-The lexicon and stop list are broadcast after a size check. Only per-group
-rows reach the final, tiny shuffle.
+delivered article row without a shuffle. Only topic sentences move: copies
+are collapsed (partly inside each task), and the rest meet the latest version
+of each article on ``(doc_id, fetched_at)``. Word rows are summed per sentence
+and per article with partial aggregation, so what crosses later shuffles is
+already reduced. The lexicon and stop list are broadcast while Spark finds
+them small. Only per-group rows reach the final, tiny shuffle.
 """
 
 from __future__ import annotations
