@@ -57,8 +57,12 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the current state of input tables: size, file count and change time of each.
 
     One summary call per table; the files themselves are not listed one by one.
+    The library version is part of the digest, so tables saved by another
+    version are rebuilt rather than reused.
     """
-    parts = []
+    from tonemeter import __version__
+
+    parts = [f"tonemeter|{__version__}"]
     for path in paths:
         fs, p = fs_path(spark, path)
         if not fs.exists(p):
