@@ -12,7 +12,12 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "tonemeter") -> SparkSession:
-    """Create or reuse a session. Settings given here only fill what the cluster left unset."""
+    """Create or reuse a session.
+
+    When this call creates the session, the settings below apply to it; a
+    session that already exists keeps its own. The checkpoint folder is set
+    only when the cluster names none.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
