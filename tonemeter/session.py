@@ -14,9 +14,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                   checkpoint_dir: str | None = None, app_name: str = "tonemeter") -> SparkSession:
     """Create or reuse a session.
 
-    When this call creates the session, the settings below apply to it; a
-    session that already exists keeps its own. The checkpoint folder is set
-    only when the cluster names none.
+    The SQL settings below (time zone, adaptive execution, shuffle
+    partitions) are applied to the session whether it is new or already
+    running; the master and the UI switch take effect only when this call
+    starts Spark. The checkpoint folder is set only when the cluster names none.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
