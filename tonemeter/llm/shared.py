@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,8 @@ class Workspace:
         path = f"{self.root}/{name}"
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
+
+    def free(self) -> None:
+        """Let Spark delete the shuffle files of finished steps now: it does so when the driver collects garbage."""
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
