@@ -8,7 +8,8 @@ Two texts are linked when at least three quarters of their distinct five-word sh
    longer until few enough remain to compare with one another.
 3. Inside a region, signatures pick candidates. Each class is first checked against the member most
    like the others, so a group of thousands of near copies joins up with about one check for each.
-   Then every candidate pair that is still in two components is checked.
+   Those left apart are checked against the members most like them, and last, every candidate pair
+   that is still in two components is checked, picked by a finer signature.
 4. All checks compare full shingle sets. Components of the links give the groups.
 
 Texts without words have no shingles and are linked with nothing.
@@ -32,21 +33,25 @@ SHINGLE = 5
 TREES = 16
 TREE_HASHES = 4
 HASHES = TREES * TREE_HASHES
+#: Further hashes, of which one byte each is kept, to tell which open pairs can reach the threshold.
+FINE_HASHES = 192
 #: Common prefix lengths at which regions form; the last one is cut into blocks if it is still too large.
 DEPTHS = (2, 3, 4, 6, 8)
 #: Most classes that are compared with one another in one region.
 REGION = 512
 #: Agreeing hashes, of 64, from which a pair is checked. A pair at the threshold agrees in 48 on average.
 LEAST_AGREEING = 34
+#: The same for all 256 hashes, where a pair at the threshold agrees in 192.
+LEAST_AGREEING_FINE = 168
 
-_FACTORS = np.random.default_rng(17).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(17).integers(0, 2**63, HASHES + FINE_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The 64 minimum hashes of a non-empty set, as 32-bit numbers."""
-    lowest = np.full(HASHES, 2**64 - 1, np.uint64)
-    for first in range(0, len(shingles), 4096):
-        lowest = np.minimum(lowest, (shingles[first : first + 4096, None] * _FACTORS).min(axis=0))
+    """The minimum hashes of a non-empty set, as 32-bit numbers."""
+    lowest = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
+    for first in range(0, len(shingles), 256):
+        lowest = np.minimum(lowest, (shingles[first : first + 256, None] * _FACTORS).min(axis=0))
     return (lowest >> np.uint64(32)).astype(np.uint32)
 
 
@@ -58,7 +63,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.append(len(shingles))
                 classes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 signature = minimum_hashes(shingles) if len(shingles) else np.zeros(0, np.uint32)
-                hashes.append(signature.tobytes())
+                hashes.append(signature[:HASHES].tobytes())
                 short.append(signature.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -116,22 +121,23 @@ def regions(classes: DataFrame, space: Workspace) -> DataFrame:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows of one region at a time, from batches sorted by region."""
+    """Ids, set sizes, components and signatures of one region at a time, from batches sorted by region."""
     held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, bounds, data = batch.column("short").buffers()
-        start = np.frombuffer(bounds, np.int32)[batch.column("short").offset]
-        short = np.frombuffer(data, np.uint8)[start : start + HASHES * batch.num_rows].reshape(-1, HASHES)
+        short = batch.column("short")
+        _, bounds, data = short.buffers()
+        first, last = np.frombuffer(bounds, np.int32)[[short.offset, short.offset + batch.num_rows]]
+        signatures = np.frombuffer(data, np.uint8)[first:last].reshape(batch.num_rows, -1)
         region, ids, counts, component = (batch.column(c).to_numpy() for c in ("region", "id", "n_shingles", "component"))
         cuts = [0, *(np.flatnonzero(region[1:] != region[:-1]) + 1).tolist(), len(region)]
-        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            piece = tuple(x[first:last] for x in (region, ids, counts, component, short))
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            piece = tuple(x[start:stop] for x in (region, ids, counts, component, signatures))
             if held and held[0][0][0] != piece[0][0]:
                 yield tuple(np.concatenate(x) for x in zip(*held, strict=True))[1:]
                 held = []
-            held.append(tuple(x.copy() for x in piece) if last == len(region) else piece)
+            held.append(tuple(x.copy() for x in piece) if stop == len(region) else piece)
     if held:
         yield tuple(np.concatenate(x) for x in zip(*held, strict=True))[1:]
 
@@ -139,7 +145,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]
 def _agreeing(counts: np.ndarray, short: np.ndarray) -> np.ndarray:
     """Number of agreeing hashes of all pairs in a region; 0 where the sizes alone rule a link out."""
     agreeing = np.zeros((len(short), len(short)), np.uint8)
-    for column in np.ascontiguousarray(short.T):
+    for column in np.ascontiguousarray(short[:, :HASHES].T):
         agreeing += column[:, None] == column
     sizes = counts.astype(np.float64)
     agreeing[100 * np.minimum(sizes[:, None], sizes) < 75 * np.maximum(sizes[:, None], sizes)] = 0
@@ -148,8 +154,8 @@ def _agreeing(counts: np.ndarray, short: np.ndarray) -> np.ndarray:
 
 
 def _pairs(a: list[np.ndarray], b: list[np.ndarray], weight: list[np.ndarray]) -> pa.RecordBatch:
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(join(x).astype(np.int64)) for x in (a, b, weight)], ["a", "b", "weight"])
+    joined = [np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for x in (a, b, weight)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in joined], ["a", "b", "weight"])
 
 
 def _central_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +180,20 @@ def _central_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield _pairs(a, b, weight)
 
 
+def _closest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member outside the largest component of its region with the member of another one that is most like it."""
+    for ids, counts, component, short in _runs(batches):
+        names, sizes = np.unique(component, return_counts=True)
+        if len(names) > 1:
+            alike = _agreeing(counts, short)
+            alike[component[:, None] == component] = 0
+            closest = alike.argmax(axis=1)
+            agreeing = alike[np.arange(len(ids)), closest]
+            a = np.flatnonzero((component != names[sizes.argmax()]) & (agreeing >= LEAST_AGREEING))
+            if len(a):
+                yield _pairs([ids[a]], [ids[closest[a]]], [agreeing[a]])
+
+
 def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All candidate pairs whose members are still in two components."""
     for ids, counts, component, short in _runs(batches):
@@ -181,8 +201,11 @@ def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alike = _agreeing(counts, short)
             alike[component[:, None] == component] = 0
             a, b = np.nonzero(np.triu(alike >= LEAST_AGREEING))
-            if len(a):
-                yield _pairs([np.maximum(ids[a], ids[b])], [np.minimum(ids[a], ids[b])], [a])
+            for first in range(0, len(a), 4096):
+                left, right = a[first : first + 4096], b[first : first + 4096]
+                agreeing = (short[left] == short[right]).sum(axis=1)
+                left, right = left[agreeing >= LEAST_AGREEING_FINE], right[agreeing >= LEAST_AGREEING_FINE]
+                yield _pairs([np.maximum(ids[left], ids[right])], [np.minimum(ids[left], ids[right])], [left])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,19 +239,25 @@ def near_duplicate_groups(documents: DataFrame, space: Workspace) -> DataFrame:
         .mapInArrow(_sets, "id long, shingles array<long>"),
         "sets",
     )
-    members = places.join(classes.select("id", "n_shingles", "short"), "id")
-
-    def compare(rows: DataFrame, function) -> DataFrame:
-        return rows.repartition("region").sortWithinPartitions("region").mapInArrow(function, "a long, b long, weight long")
-
-    central = compare(members.withColumn("component", F.col("id")), _central_pairs)
-    central = central.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
-    links = space.save(_linked(central, sets), "central-links")
-    roots = component_roots(links, space, "central-components")
-    rooted = members.join(roots, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "id"))
-    rest = space.save(compare(rooted, _open_pairs).select("a", "b").distinct(), "open-pairs")
-    more = space.save(_linked(rest, sets), "more-links")
-    roots = component_roots(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), space, "components")
+    short = F.substring("short", 1, HASHES).alias("short")
+    roots = None
+    for name, function in (("central", _central_pairs), ("closest", _closest_pairs), ("open", _open_pairs)):
+        members = places.join(classes.select("id", "n_shingles", "short" if name == "open" else short), "id")
+        if roots is None:
+            members = members.withColumn("component", F.col("id"))
+        else:
+            members = members.join(roots, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "id"))
+        members = members.select("region", "id", "n_shingles", "short", "component")
+        pairs = members.repartition("region").sortWithinPartitions("region").mapInArrow(function, "a long, b long, weight long")
+        if name != "open":
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
+        pairs = space.save(pairs.select("a", "b").distinct(), f"{name}-pairs")
+        links = _linked(pairs, sets)
+        if roots is not None:
+            links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        links = space.save(links, f"{name}-links")
+        space.free()
+        roots = component_roots(links, space, f"{name}-components")
     groups = space.save(
         classes.select("class", "id").join(roots, F.col("id") == F.col("node"), "left")
         .select("class", F.coalesce("root", "id").alias("group")),
