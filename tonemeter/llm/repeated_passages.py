@@ -22,7 +22,7 @@ from tonemeter.llm.shared import Workspace, read_table
 from tonemeter.llm.words import blocks, window_hashes, word_hashes
 
 DEPTH = 13
-PASSES = 4
+PASSES = 3
 
 
 def _suffixes(part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -34,13 +34,16 @@ def _suffixes(part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for first, data, rows in blocks(batch.column("text")):
                 words, bounds = word_hashes(data, rows)
                 prefixes = window_hashes(words, DEPTH)
-                lengths = np.diff(bounds)
-                places = np.arange(len(words)) - np.repeat(bounds[:-1], lengths)
-                whole = places <= np.repeat(lengths, lengths) - DEPTH
-                found = np.flatnonzero(whole[: len(prefixes)] & (prefixes % np.uint64(parts) == part))
-                owners = np.repeat(ids[first : first + len(lengths)], lengths)
+                chosen = prefixes % np.uint64(parts) == part
+                for left in range(1, DEPTH):
+                    short = bounds[1:] - left
+                    short = short[(short >= bounds[:-1]) & (short < len(chosen))]
+                    chosen[short] = False
+                found = np.flatnonzero(chosen)
+                texts = np.searchsorted(bounds, found, "right") - 1
+                owners, places = ids[first + texts], found - bounds[texts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefixes[found].view(np.int64)), pa.array(owners[found]), pa.array(places[found].astype(np.int32))],
+                    [pa.array(prefixes[found].view(np.int64)), pa.array(owners), pa.array(places.astype(np.int32))],
                     ["prefix", "doc_id", "place"],
                 )
 
