@@ -279,4 +279,5 @@ def keep_one_of_each_group(documents: DataFrame, space: Workspace) -> DataFrame:
     """The documents without those that have a near duplicate with a smaller id."""
     dropped = near_duplicate_groups(documents, space).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
     dropped = space.save(dropped.distinct(), "dropped")
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    rows = documents.select(F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("_row"))
+    return rows.join(dropped, F.col("_row.doc_id") == F.col("_dropped"), "left_anti").select("_row.*")

@@ -118,10 +118,9 @@ def _replaced(key: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 replace_private(text.as_py(), key, dict(others.as_py() or ())) if text.is_valid else (None, 0)
                 for text, others in zip(batch.column("text"), batch.column("_others"), strict=True)
             ]
-            kept = [name for name in batch.schema.names if name not in ("text", "_others")]
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, kept), pa.array([t for t, _ in results], pa.string()), pa.array([n for _, n in results], pa.int64())],
-                [*kept, "text", "n_replaced"],
+                [batch.column("_row"), pa.array([t for t, _ in results], pa.string()), pa.array([n for _, n in results], pa.int64())],
+                ["_row", "text", "n_replaced"],
             )
 
     return read
@@ -156,10 +155,19 @@ def replace_private_data(documents: DataFrame, space: Workspace, key: bytes) ->
     changed = _free_surrogates(mentions, space, key)
     others = mentions.select("doc_id", "kind", "value").join(changed, ["kind", "value"]).groupBy(F.col("doc_id").alias("_id"))
     others = space.save(others.agg(F.map_from_entries(F.collect_set(F.struct("value", "other"))).alias("_others")), "others")
-    kept = [name for name in documents.columns if name != "text"]
-    rows = documents.join(others, F.col("doc_id") == F.col("_id"), "left").select(*[F.col(f"`{c}`") for c in kept], "text", "_others")
-    schema = rows.drop("text", "_others").schema.add("text", "string").add("n_replaced", "long")
-    return rows.mapInArrow(_replaced(key), schema)
+    others_kept = [F.col(f"`{name}`") for name in documents.columns if name not in ("text", "n_replaced")]
+    rows = documents.select(F.struct(*others_kept).alias("_row"), "text")
+    rows = rows.join(others, F.col("_row.doc_id") == F.col("_id"), "left").select("_row", "text", "_others")
+    schema = rows.select("_row", "text").schema.add("n_replaced", "long")
+    return rows.mapInArrow(_replaced(key), schema).select("_row.*", "text", "n_replaced")
+
+
+def without_private_data(documents: DataFrame, space: Workspace, key: bytes = b"documents") -> DataFrame:
+    """The documents with surrogates in their texts, and all their columns. ``n_chars``, if there, is counted anew."""
+    replaced = replace_private_data(documents, space, key)
+    if "n_chars" in documents.columns:
+        replaced = replaced.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return replaced.select(*[F.col(f"`{name}`") for name in documents.columns])
 
 
 def documents_without_private_data(spark: SparkSession, folder: str, key: bytes = b"documents") -> DataFrame:

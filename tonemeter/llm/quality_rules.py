@@ -107,10 +107,13 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     hashed = split.withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
     for source, target, step in (("_one", "_two", 1), ("_two", "_four", 2), ("_four", "_eight", 4)):
         hashed = hashed.withColumn(target, _joined(source, step))
+    # A filter on the result would be moved below these steps and repeat them all for every word. Spark
+    # moves none past a value that depends on the row's place.
+    n_words = F.when(F.monotonically_increasing_id() >= 0, F.size("_words").cast("long"))
     windows = F.slice("_eight", F.lit(1), F.greatest(F.size("_eight") - (WINDOW - 1), F.lit(0)))
     return hashed.withColumn("_windows", windows).select(
         *kept,
-        F.size("_words").cast("long").alias("n_words"),
+        n_words.alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.char_length("_text") - F.char_length(F.regexp_replace("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
