@@ -1,9 +1,9 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
 Pages of one host share a layout. Every page scores its containers by how much of its text they hold
-and how little else. Containers are named by their generalised path: the tags from the root with their
-classes, without digits. Scores are summed per host and path in Spark, and each page is then read
-again with its host's best path. A page without that path, or without a host, uses its own best one.
+and how little else, and votes for the best. Containers are named by their generalised path: the tags
+from the root with their classes, without digits. Votes are counted per host in Spark, and each page
+is then read again with the path that won. A page without that path, or without a host, uses its own.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out wherever
 they stand, by tag, role and class.
@@ -83,7 +83,9 @@ def _is_other(tag: str, attributes: dict[str, str]) -> bool:
 
 
 def _step(tag: str, attributes: dict[str, str]) -> str:
-    """An element's part of the path: its tag and classes without digits."""
+    """An element's part of the path: its tag and classes without digits. Classes of the whole body tell of the page, not the layout."""
+    if tag == "body":
+        return tag
     classes = sorted({re.sub(r"\d+", "", c) for c in attributes.get("class", "").lower().split()} - {""})
     return ".".join([tag, *classes])
 
@@ -179,15 +181,10 @@ def extract(html: str, path: str | None) -> str:
     return " ".join(b.text for b in blocks if b.kind != "other" and (path is None or path in b.paths))
 
 
-def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, paths, scores = [], [], []
-        for host, html in zip(batch.column("host"), batch.column("html"), strict=True):
-            for path, score in score_containers(read_blocks(html.as_py() or "")).items():
-                hosts.append(host.as_py())
-                paths.append(path)
-                scores.append(score)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(scores, pa.float64())], ["host", "path", "score"])
+        paths = [best_path(score_containers(read_blocks(html.as_py() or ""))) for html in batch.column("html")]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +207,9 @@ def extract_main_text(pages: DataFrame, space: Workspace) -> DataFrame:
     A null page or one without main text gets an empty text. Repeated rows stay repeated, and each votes.
     """
     named = pages.select("page_id", "url", "html", host_of().alias("host"))
-    scores = named.where("host IS NOT NULL").select("host", "html").mapInArrow(_scores, "host string, path string, score double")
-    votes = scores.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("votes"))
-    depth = F.size(F.split("path", ">"))
-    best = votes.groupBy("host").agg(F.max(F.struct("votes", depth.alias("depth"), "path")).alias("best"))
+    votes = named.where("host IS NOT NULL").select("host", "html").mapInArrow(_votes, "host string, path string")
+    counts = votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("votes"))
+    best = counts.groupBy("host").agg(F.max(F.struct("votes", F.size(F.split("path", ">")).alias("depth"), "path")).alias("best"))
     paths = space.save(best.select(F.col("host").alias("_host"), "best.path"), "paths")
     chosen = named.join(paths, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "path")
     return chosen.mapInArrow(_texts, "page_id long, url string, text string")

@@ -98,7 +98,7 @@ def train(texts: list[str], grades: np.ndarray, count: int, passes: int = 15, se
     bucket, value = (np.concatenate([*(part[k] for part in parts), np.zeros(0)]) for k in (1, 2))
     bucket = bucket.astype(np.int64)
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-    for _ in range(passes):
+    for _ in range(passes if texts else 0):
         for some in np.array_split(draw.permutation(len(texts)), max(1, len(texts) // 64)):
             sizes = bounds[some + 1] - bounds[some]
             owner = np.repeat(np.arange(len(some)), sizes)
