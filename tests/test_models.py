@@ -131,13 +131,33 @@ def test_model_fit_of_no_usable_rows(spark):
     assert (r.n_obs, r.n_dropped) == (0, 0)
 
 
-def test_exact_quantiles_inside_spark_equal_sorted_values(spark):
+def test_exact_quantiles_equal_sorted_values(spark):
     rng = random.Random(5)
-    # Ties on purpose, and a driver limit of zero so every order statistic is picked inside Spark.
+    # Ties on purpose.
     vals = [float(rng.randint(-20, 20)) for _ in range(3000)] + [rng.gauss(0, 3) for _ in range(700)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = A.exact_quantiles(df, "v", probs, driver_limit=0)
     want = np.quantile(np.array(vals), probs, method="linear")
-    assert got == pytest.approx(list(want))
-    assert A.exact_quantiles(df, "v", probs) == pytest.approx(got)
+    assert A.exact_quantiles(df, "v", probs) == pytest.approx(list(want))
+
+
+def test_fit_with_group_means_that_do_not_terminate(spark):
+    rows = [(g, v / 7) for g, values in {"a": (1, 2, 4), "b": (3, 5, 11), "c": (0, 1, 1)}.items() for v in values]
+    r = M.model_fit(spark.createDataFrame(rows, "g string, y double"), "y", "g").first()
+    residuals = np.concatenate([np.array(v) / 7 - np.mean(np.array(v) / 7) for v in ((1, 2, 4), (3, 5, 11), (0, 1, 1))])
+    assert [r.resid_min, r.resid_median, r.resid_max] == pytest.approx([residuals.min(), np.median(residuals), residuals.max()])
+
+
+@pytest.mark.parametrize("labels,estimates,n_obs", [
+    (["left", "right"], (2.0, -1.0), 4),
+    (["left"], (None, None), 2),
+    (["right"], (2.0, None), 2),
+    ([], (None, None), 0),
+])
+def test_both_terms_are_there_whatever_labels_occur(spark, labels, estimates, n_obs):
+    rows = [(label, value) for label, value in [("left", 0.5), ("left", 1.5), ("right", 1.0), ("right", 3.0)] if label in labels]
+    df = spark.createDataFrame([*rows, ("centre", 9.0), (None, 9.0), ("left", None)], "bias string, tone double")
+    table = M.indicator_regression(df, "tone", "bias", "left", "right", "left_bias").collect()
+    assert [r.term for r in table] == ["(Intercept)", "left_bias"]
+    assert tuple(r.estimate for r in table) == estimates
+    assert [r.n_obs for r in table] == [n_obs, n_obs]

@@ -98,3 +98,32 @@ def test_compacted_scores_equal_the_whole_log(spark, sf001, out_root):
     assert SA.compact_score_log(spark, log, snapshots) == second
     got = SA.compacted_scores(spark, log, snapshots)
     assert_same(rows(got), rows(want.select(*got.columns)))
+
+
+def test_files_count_however_old_they_are(spark, sf001, out_root):
+    feed = split_feed(os.path.join(sf001, "articles.parquet"), 3, seed=6)
+    staged = tempfile.mkdtemp(prefix="feed-")
+    names = sorted(os.listdir(feed))
+    os.link(os.path.join(feed, names[0]), os.path.join(staged, names[0]))
+    SA.run_score_stream(spark, sf001, out_root, source=staged, name="old")
+    month_ago = time.time() - 30 * 86400
+    os.utime(os.path.join(feed, names[1]), (month_ago, month_ago))
+    for name in names[1:]:
+        os.link(os.path.join(feed, name), os.path.join(staged, name))
+    log = SA.run_score_stream(spark, sf001, out_root, source=staged, name="old")
+    got = SA.current_scores(spark.read.parquet(log))
+    want = valence.valence_document_scores(spark, sf001)
+    assert_same(rows(got), rows(want.select(*got.columns)))
+
+
+def test_another_lexicon_starts_a_new_log(spark, sf0001, out_root):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    for name in ("articles", "stopwords", "topic_keywords", "valence_lexicon"):
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    before = SA.articles_stream_scoring(spark, folder, out_root).count()
+    pq.write_table(table.slice(0, table.num_rows // 3), os.path.join(folder, "valence_lexicon.parquet"))
+    got = SA.articles_stream_scoring(spark, folder, out_root)
+    want = valence.valence_document_scores(spark, folder)
+    assert_same(rows(got), rows(want.select(*got.columns)))
+    assert got.count() < before

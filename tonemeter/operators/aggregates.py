@@ -50,25 +50,18 @@ def group_report(doc_scores: DataFrame, value: str = "article_sentiment", group:
 
 # Relative rank error of the approximate bracket used by exact_quantiles.
 _BRACKET_ACCURACY = 100_000
-# Most distinct bracket values that exact_quantiles brings to the driver; above
-# this proven bound the order statistics are picked inside Spark instead.
-MAX_DRIVER_BRACKET_VALUES = 200_000
 
-
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None = None,
-                    driver_limit: int = MAX_DRIVER_BRACKET_VALUES) -> list[float | None]:
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None = None) -> list[float | None]:
     """Exact quantiles with linear interpolation at rank ``1 + (N - 1) p``.
 
     Nothing is sorted globally and no task holds all values: one pass gets an
-    approximate bracket around each needed rank. Within a bracket the distinct
-    values are at most about ``8 N / accuracy + 5``. While that bound, over all
-    brackets, is under ``driver_limit``, a second pass counts the values below
-    each bracket and returns the distinct values inside with their counts, from
-    which the driver reads the order statistics. Beyond it, the values below
-    are counted first and each order statistic is found inside Spark, from
-    running counts per bracket, so only one value per rank comes back. A
-    caller that already knows the number ``n`` of non-null values passes it
-    and saves the counting pass.
+    approximate bracket around each needed rank, the next counts the values
+    below each bracket, and the last finds each order statistic from running
+    counts of the distinct values inside its bracket, of which there are about
+    ``8 N / accuracy``. One value for each rank reaches the driver. All passes
+    must see the same values, so save ``df`` first if computing it again could
+    round differently. A caller that knows the number ``n`` of non-null values
+    passes it and saves the counting pass.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     if n is None:
@@ -87,11 +80,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None
     ).first()
     lows = [row.mn if p == 0.0 else x for p, x in zip(lo_p, row.lo)]
     highs = [row.mx if p == 1.0 else x for p, x in zip(hi_p, row.hi)]
-    bound = len(ranks) * (8 * n / _BRACKET_ACCURACY + 5)
-    if bound <= driver_limit:
-        order_stat = _order_stats_on_driver(vals, ranks, lows, highs)
-    else:
-        order_stat = _order_stats_in_spark(vals, ranks, lows, highs)
+    order_stat = _order_stats(vals, ranks, lows, highs)
     out = []
     for p in probs:
         pos = 1 + (n - 1) * p
@@ -101,32 +90,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], n: int | None
     return out
 
 
-def _order_stats_on_driver(vals: DataFrame, ranks: list[int], lows: list[float], highs: list[float]) -> dict:
-    """One pass: counts below each bracket, and the distinct values inside any bracket."""
-    inside = F.lit(False)
-    for lo, hi in zip(lows, highs):
-        inside = inside | F.col("v").between(F.lit(lo), F.lit(hi))
-    grouped = (
-        vals.groupBy(F.when(inside, F.col("v")).alias("bv"))
-        .agg(F.count("*").alias("c"), *[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)])
-        .collect()
-    )
-    below = {f"b{i}": sum(r[f"b{i}"] for r in grouped) for i in range(len(lows))}
-    counted = sorted((r.bv, r.c) for r in grouped if r.bv is not None)
-    order_stat = {}
-    for i, (r, lo, hi) in enumerate(zip(ranks, lows, highs)):
-        seen = below[f"b{i}"]
-        for v, c in counted:
-            if v < lo or v > hi:
-                continue
-            seen += c
-            if seen >= r:
-                order_stat[r] = v
-                break
-    return order_stat
-
-
-def _order_stats_in_spark(vals: DataFrame, ranks: list[int], lows: list[float], highs: list[float]) -> dict:
+def _order_stats(vals: DataFrame, ranks: list[int], lows: list[float], highs: list[float]) -> dict:
     """Two passes: counts below each bracket; then, per bracket, the first value whose running count reaches its rank."""
     below_row = vals.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)]).first()
     # Position wanted inside each bracket, counted from 1.

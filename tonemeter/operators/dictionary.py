@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tonemeter.functions import text as T
 from tonemeter.operators.lexicon import small_side
-from tonemeter.sources.reference import bounded_rows
 
 CATEGORIES = ["positive", "negative", "neg_positive", "neg_negative"]
 SENTENCE_KEY = ["doc_id", "sentence_number"]
@@ -66,7 +65,7 @@ def dictionary_keys(dictionary: DataFrame) -> DataFrame:
 
 def _shapes(keys: DataFrame) -> dict[str, set[str]]:
     """Each shape with the keys its first word can take (bounded by the dictionary size)."""
-    rows = bounded_rows(keys.select("shape", "key").distinct(), what="category_dictionary")
+    rows = keys.select("shape", "key").distinct().collect()
     out: dict[str, set[str]] = {}
     for r in rows:
         out.setdefault(r.shape, set()).add(r.key.split(" ")[0])

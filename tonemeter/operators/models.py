@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tonemeter.operators.aggregates import exact_quantiles
 from tonemeter.operators.lexicon import small_side
+from tonemeter.plans.store import saved_step
 
 _BETA = "org.apache.commons.math3.special.Beta"
 
@@ -146,41 +146,38 @@ def _fit_totals(pair: DataFrame) -> Row:
 def model_fit(df: DataFrame, score: str, group: str) -> DataFrame:
     """One-row fit summary of ``score ~ group``: spread, R squared, F test, residual quantiles.
 
-    Three passes over the two needed columns, kept in memory (spilling to
-    disk) meanwhile: the rollup of group and grand moments, then the two passes
-    of the exact residual quantiles. The explained sum of squares is the total
-    minus the residual one, both from Spark's stable moment aggregates.
+    The two needed columns are saved once, and so are the residuals, so all
+    passes of the exact quantiles read the same values. The explained sum of
+    squares is the total minus the residual one, both from Spark's stable
+    moment aggregates.
     """
     spark = df.sparkSession
-    pair = df.select(F.col(score).alias("_y"), F.col(group).alias("_g")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        t = _fit_totals(pair)
-        n, k, dropped = int(t.n or 0), int(t.k or 0), int(t.dropped or 0)
-        values: dict[str, object] = {c: None for c in FIT_COLUMNS}
-        values.update(n_obs=n, n_dropped=dropped)
-        if n > 0:
-            rss, tss = float(t.rss or 0.0), float(t.tss or 0.0)
-            ess = max(tss - rss, 0.0)
-            dfr = n - k
-            r2 = ess / tss if tss > 0 else None
-            values.update(
-                df_residual=dfr,
-                residual_std_error=math.sqrt(rss / dfr) if dfr > 0 else None,
-                r_squared=r2,
-                adj_r_squared=1.0 - (1.0 - r2) * (n - 1) / dfr if dfr > 0 and r2 is not None else None,
-                f_statistic=(ess / (k - 1)) / (rss / dfr) if k > 1 and dfr > 0 and rss > 0 else None,
-            )
-            means = group_moments(pair, "_y", "_g").select("g", "mean")
-            residuals = _used_rows(pair, "_y", "_g").join(small_side(means), "g").select(
-                (F.col("y") - F.col("mean")).alias("r")
-            )
-            q = exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0], n=n)
-            values.update(zip(["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"], q))
-        out = spark.createDataFrame([tuple(values[c] for c in FIT_COLUMNS)], FIT_SCHEMA)
-        p = f_upper_p(F.col("f_statistic"), F.lit(float(k - 1)), F.col("df_residual").cast("double"))
-        return out.withColumn("f_p_value", p).select(*FIT_COLUMNS)
-    finally:
-        pair.unpersist()
+    pair = saved_step(df.select(F.col(score).alias("_y"), F.col(group).alias("_g")), "model-input")
+    t = _fit_totals(pair)
+    n, k, dropped = int(t.n or 0), int(t.k or 0), int(t.dropped or 0)
+    values: dict[str, object] = {c: None for c in FIT_COLUMNS}
+    values.update(n_obs=n, n_dropped=dropped)
+    if n > 0:
+        rss, tss = float(t.rss or 0.0), float(t.tss or 0.0)
+        ess = max(tss - rss, 0.0)
+        dfr = n - k
+        r2 = ess / tss if tss > 0 else None
+        values.update(
+            df_residual=dfr,
+            residual_std_error=math.sqrt(rss / dfr) if dfr > 0 else None,
+            r_squared=r2,
+            adj_r_squared=1.0 - (1.0 - r2) * (n - 1) / dfr if dfr > 0 and r2 is not None else None,
+            f_statistic=(ess / (k - 1)) / (rss / dfr) if k > 1 and dfr > 0 and rss > 0 else None,
+        )
+        means = group_moments(pair, "_y", "_g").select("g", "mean")
+        residuals = _used_rows(pair, "_y", "_g").join(small_side(means), "g").select(
+            (F.col("y") - F.col("mean")).alias("r")
+        )
+        q = exact_quantiles(saved_step(residuals, "residuals"), "r", [0.0, 0.25, 0.5, 0.75, 1.0], n=n)
+        values.update(zip(["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"], q))
+    out = spark.createDataFrame([tuple(values[c] for c in FIT_COLUMNS)], FIT_SCHEMA)
+    p = f_upper_p(F.col("f_statistic"), F.lit(float(k - 1)), F.col("df_residual").cast("double"))
+    return out.withColumn("f_p_value", p).select(*FIT_COLUMNS)
 
 
 def indicator(label: str, a: str, b: str) -> Column:
@@ -220,10 +217,31 @@ def binary_regression(df: DataFrame, score: str, label: str, a: str = "left", b:
 
 
 def indicator_regression(df: DataFrame, score: str, label: str, a: str, b: str, term: str) -> DataFrame:
-    """Coefficient table of ``score`` on a 0/1 indicator named ``term``, with ``n_obs``."""
-    x = df.withColumn("_x", indicator(label, a, b).cast("string"))
-    table = group_regression(x, score, "_x", baseline="0", with_n_obs=True)
-    return table.select(
-        F.when(F.col("term") == "1", F.lit(term)).otherwise(F.col("term")).alias("term"),
-        "estimate", "std_error", "t_value", "p_value", "n_obs",
+    """Coefficient table of ``score`` on a 0/1 indicator named ``term``, with ``n_obs``.
+
+    Both terms are always there. What cannot be estimated, because a label has no scores or all
+    scores are equal within the labels, is null.
+    """
+    x = df.select(F.col(score).cast("double").alias("y"), indicator(label, a, b).alias("x")).where("y IS NOT NULL AND x IS NOT NULL")
+    cells = [(F.when(F.col("x") == value, F.col("y")), value) for value in (0, 1)]
+    one = x.agg(
+        *[F.count(y).alias(f"n{v}") for y, v in cells],
+        *[F.avg(y).alias(f"m{v}") for y, v in cells],
+        *[F.coalesce(F.var_samp(y) * (F.count(y) - 1), F.lit(0.0)).alias(f"ss{v}") for y, v in cells],
+    )
+    n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
+    dfr, ss = n0 + n1 - 2, F.col("ss0") + F.col("ss1")
+    s = F.when((dfr > 0) & (ss > 0), F.sqrt(ss / dfr))
+    rows = F.array(
+        F.struct(F.lit("(Intercept)").alias("term"), F.col("m0").alias("estimate"),
+                 F.when(n0 > 0, s / F.sqrt(n0)).alias("std_error")),
+        F.struct(F.lit(term).alias("term"), (F.col("m1") - F.col("m0")).alias("estimate"),
+                 F.when((n0 > 0) & (n1 > 0), s * F.sqrt(1 / n0 + 1 / n1)).alias("std_error")),
+    )
+    return (
+        one.select(F.explode(rows).alias("r"), dfr.alias("df"), (F.col("n0") + F.col("n1")).cast("bigint").alias("n_obs"))
+        .select("r.*", "df", "n_obs")
+        .withColumn("t_value", F.col("estimate") / F.col("std_error"))
+        .withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("df")))
+        .select("term", "estimate", "std_error", "t_value", "p_value", "n_obs")
     )

@@ -23,7 +23,7 @@ from tonemeter.operators import scoring as S
 from tonemeter.operators import segment as G
 from tonemeter.plans import store
 from tonemeter.sources.reference import topic_keywords
-from tonemeter.sources.tables import Corpus, spread, table_path
+from tonemeter.sources.tables import Corpus, table_path, text_rows
 
 CURATED = ["doc_id", "source", "country", "lang", "date", "fetched_at", "text"]
 
@@ -133,7 +133,7 @@ def score_articles(spark: SparkSession, articles: DataFrame, folder: str, topic:
     c = Corpus(spark, folder)
     kws = topic_keywords(c.topic_keywords, topic, "substring")
     sentences = G.substring_topic_filter(
-        G.sentences_regex(spread(articles.where(F.col("text").isNotNull())), ["doc_id", "date", "country", "source"]), kws
+        G.sentences_regex(text_rows(articles.where(F.col("text").isNotNull())), ["doc_id", "date", "country", "source"]), kws
     )
     meta = ["date", "country", "source"]
     return S.valence_scores(sentences, c.stopwords, c.valence_lexicon, meta).select(

@@ -13,8 +13,10 @@ changed inputs are never answered with stale results.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession, root: str | None = None) -> str:
@@ -22,8 +24,9 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     if root:
         return root.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    if not conf and (own := spark.sparkContext.getCheckpointDir()):
+        # Spark adds a new folder for each session to a folder set in code; what is above it stays the same.
+        conf = own.rstrip("/").rpartition("/")[0]
     if not conf:
         raise ValueError("no output root: set spark.checkpoint.dir or pass root")
     return conf.rstrip("/")
@@ -54,11 +57,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the current state of input tables: size, file count and change time of each.
+    """Digest of the current state of input tables: path, length and change time of every file.
 
-    One summary call per table; the files themselves are not listed one by one.
-    The library version is part of the digest, so tables saved by another
-    version are rebuilt rather than reused.
+    Spark lists the files and combines their hashes, so the driver gets one row for each table. The
+    library version is part of the digest: tables saved by another version are rebuilt, not reused.
     """
     from tonemeter import __version__
 
@@ -68,12 +70,9 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
         if not fs.exists(p):
             parts.append(f"{path}|missing")
             continue
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        parts.append(
-            f"{path}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}"
-            f"|{status.getModificationTime()}"
-        )
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        each = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+        parts.append("|".join(map(str, [path, *files.agg(F.count("*"), F.sum(each)).first()])))
     return fingerprint(*parts)
 
 
@@ -130,17 +129,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_written(spark: SparkSession, path: str, text_rows: bool = False) -> DataFrame:
-    """Read a table written by ``write_table``.
-
-    Tables of text rows are spread over all cores when they arrive in fewer
-    splits than cores, since splitting and matching run inside each split.
-    Score and report tables are only aggregated, which partial aggregation
-    already does in parallel, so they are read as they are.
-    """
-    from tonemeter.sources.tables import spread
+    """Read a table written by ``write_table``; ``text_rows`` tells that its rows feed per-row text work."""
+    from tonemeter.sources import tables
 
     df = spark.read.parquet(path)
-    return spread(df) if text_rows else df
+    return tables.text_rows(df) if text_rows else df
 
 
 def reuse_or_write(df_factory, spark: SparkSession, path: str, inputs: list[str], text_rows: bool = False) -> DataFrame:
@@ -151,14 +144,27 @@ def reuse_or_write(df_factory, spark: SparkSession, path: str, inputs: list[str]
     return write_table(df_factory(), path, text_rows=text_rows, signature=signature)
 
 
-def stream_parquet(spark: SparkSession, schema: str, path: str, files_per_batch: int) -> DataFrame:
+def stream_parquet(spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A streaming Parquet source over ``path``, which may be a folder or one file.
 
     Structured Streaming watches folders; a single file is read by watching
-    its folder with a file-name filter.
+    its folder with a file-name filter. Files count however old they are: by
+    default Spark passes over those a week older than the newest it has seen.
+    Without ``files_per_batch``, one batch takes all files that are waiting.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     fs, p = fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
+
+
+def saved_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder below the shared root and read it back.
+
+    Every later pass then reads the same values, also after an executor was lost.
+    """
+    path = f"{output_root(df.sparkSession)}/tonemeter/steps/{name}-{uuid.uuid4().hex}"
+    return write_table(df, path)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tonemeter.functions import rules as R
 from tonemeter.functions import text as T
-from tonemeter.functions.unicode_sentences import unicode_sentences
 from tonemeter.operators import aggregates as A
 from tonemeter.operators import dictionary as D
 from tonemeter.operators import models as M
@@ -51,18 +50,6 @@ def sentences_boundary(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("doc_id", "sentence_number", "sentence", "country")
 
 
-def icu_sentence_split(spark: SparkSession, folder: str, lowercase: bool = True) -> DataFrame:
-    """Sentences of every current article by the default Unicode sentence rules.
-
-    All sentences are kept, so they weigh as much as the text: the current
-    article is chosen first and split after, so the Python splitter never
-    runs on copies or older versions.
-    """
-    rows = _current_texts(Corpus(spark, folder))
-    s = G.explode_sentences(rows, unicode_sentences(F.col("text"), lowercase), ["doc_id", "country"])
-    return s.select("doc_id", "sentence_number", "sentence_id", "sentence", "country")
-
-
 def topic_sentences_prefix(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Boundary sentences where a topic keyword starts a word, renumbered after the filter."""
     c = Corpus(spark, folder)
@@ -303,18 +290,34 @@ def category_totals_by_group(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- labelled corpus
 
 
+def _prepared_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """All sentences of the labelled corpus, rewritten; saved and reused while the inputs stay as they are.
+
+    Words and phrases are matched in separate branches of a plan, which would otherwise rewrite the
+    texts once for each.
+    """
+
+    def build() -> DataFrame:
+        c = Corpus(spark, folder)
+        s = G.sentences_boundary(c.bias_articles.where(F.col("text").isNotNull()), ["doc_id"])
+        s = s.select("doc_id", "sentence_number", "sentence")
+        rewritten = R.rewrite_frame(s, "sentence", "body_prepped", ordered_rules(c.rewrite_rules))
+        return rewritten.select("doc_id", "sentence_number", "body_prepped")
+
+    path = store.table_location(spark, "prepared_labelled_sentences", folder)
+    inputs = [table_path(folder, name) for name in ("bias_articles", "rewrite_rules")]
+    return store.reuse_or_write(build, spark, path, inputs, text_rows=True)
+
+
 def bias_document_tone(spark: SparkSession, folder: str) -> DataFrame:
     """Tone of every labelled article over all its sentences (no topic filter)."""
     c = Corpus(spark, folder)
-    rules = ordered_rules(c.rewrite_rules)
-    rows = c.bias_articles.where(F.col("text").isNotNull())
-    s = G.sentences_boundary(rows, ["doc_id", "bias"])
-    prepared = R.rewrite_frame(s.select("doc_id", "sentence_number", "bias", "sentence"), "sentence", "body_prepped", rules)
-    docs = tone_of_prepared(prepared, c.category_dictionary, []).select("doc_id", "tone_index")
+    docs = tone_of_prepared(_prepared_labelled(spark, folder), c.category_dictionary, []).select("doc_id", "tone_index")
     # Every labelled article with text is a document; one whose text yields no
     # sentence keeps a null tone. Ids are unique in the labelled corpus, so the
-    # left join adds no rows, and the text is split and rewritten only once.
-    return rows.select("doc_id", "bias").join(docs, "doc_id", "left").select("doc_id", "bias", "tone_index")
+    # left join adds no rows.
+    rows = c.bias_articles.where(F.col("text").isNotNull()).select("doc_id", "bias")
+    return rows.join(docs, "doc_id", "left").select("doc_id", "bias", "tone_index")
 
 
 def tone_by_bias(spark: SparkSession, folder: str) -> DataFrame:

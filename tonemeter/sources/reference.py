@@ -1,8 +1,8 @@
 """Small reference tables that shape a plan: topic keywords and rewrite rules.
 
-These tables have a fixed size that does not grow with the corpus. Their rows
-become literals in the plan (regular expressions compiled once per task), so
-they are fetched to the driver, but only after checking that they are small.
+People write these tables, so their size does not grow with the corpus. Their
+rows become literals in the plan (regular expressions compiled once per task),
+which is why they are fetched to the driver.
 """
 
 from __future__ import annotations
@@ -12,34 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a reference table turned into plan literals.
-MAX_REFERENCE_ROWS = 20_000
-
-
-def bounded_rows(df: DataFrame, limit: int = MAX_REFERENCE_ROWS, what: str = "table"):
-    """Collect a reference table, refusing one larger than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it cannot be used as plan literals")
-    return rows
-
-
 def topic_keywords(keywords: DataFrame, topic: str, match_kind: str) -> list[str]:
     """Distinct keywords of one topic and match kind, in a stable order."""
-    rows = bounded_rows(
-        keywords.where((F.col("topic") == topic) & (F.col("match_kind") == match_kind))
-        .select("keyword")
-        .distinct(),
-        what="topic_keywords",
-    )
+    chosen = keywords.where((F.col("topic") == topic) & (F.col("match_kind") == match_kind))
+    rows = chosen.select("keyword").distinct().collect()
     return sorted(r.keyword for r in rows)
 
 
 def all_topics(keywords: DataFrame) -> dict[str, dict[str, list[str]]]:
     """Every topic with its 'substring' and 'prefix' keyword lists."""
-    rows = bounded_rows(
-        keywords.select("topic", "keyword", "match_kind").distinct(), what="topic_keywords"
-    )
+    rows = keywords.select("topic", "keyword", "match_kind").distinct().collect()
     out: dict[str, dict[str, list[str]]] = {}
     for r in rows:
         out.setdefault(r.topic, {"substring": [], "prefix": []})
@@ -66,10 +48,7 @@ def ordered_rules(rules: DataFrame, stage: str | None = None) -> list[Rule]:
     """Rules ordered by stage_no, position and rule_id; optionally one stage only."""
     if stage is not None:
         rules = rules.where(F.col("stage") == stage)
-    rows = bounded_rows(
-        rules.select("rule_id", "stage", "stage_no", "position", "guard", "pattern", "replacement"),
-        what="rewrite_rules",
-    )
+    rows = rules.select("rule_id", "stage", "stage_no", "position", "guard", "pattern", "replacement").collect()
     out = [Rule(*r) for r in rows]
     out.sort(key=lambda r: (r.stage_no, r.position, r.rule_id))
     return out

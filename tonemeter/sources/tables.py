@@ -51,24 +51,25 @@ def table_path(folder: str, name: str) -> str:
 TEXT_TABLES = {"articles", "article_revisions", "bias_articles"}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when it arrives in fewer splits than there are cores.
+# Session setting that deals text tables into so many partitions when they are read. Unset, they stay as stored.
+TEXT_PARTITIONS = "tonemeter.text.partitions"
 
-    Per-row text work (splitting, regular expressions, token windows) runs
-    inside each split, so a corpus stored as one large row group would keep all
-    cores but one idle. Large inputs already come in many splits and are left
-    untouched, so this never adds a shuffle of a big table.
+
+def text_rows(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session setting ``tonemeter.text.partitions`` asks for.
+
+    Splitting and rewriting run where a row is read. A small corpus stored as one large row group keeps
+    all cores but one idle, and the setting helps there. It costs a shuffle of the table, so leave it
+    unset for large inputs, which come in many splits anyway.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get(TEXT_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the known tables from ``folder`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if name in TEXT_TABLES else df
+    return text_rows(df) if name in TEXT_TABLES else df
 
 
 class Corpus:

@@ -17,8 +17,7 @@ proportional to the batch, not to the table.
 Compaction keeps reads bounded as the log grows: it folds the log up to its
 last batch into a snapshot holding one entry per article (unscored entries
 included, so a late older version still loses to them). The view then reads
-the newest finished snapshot plus only the log batches after it; the
-``batch_id`` partition filter keeps Spark from listing or reading the rest.
+the newest finished snapshot plus only the folders of later log batches.
 """
 
 from __future__ import annotations
@@ -118,29 +117,39 @@ def compact_score_log(spark: SparkSession, log_path: str, snapshot_root: str) ->
 
 def compacted_scores(spark: SparkSession, log_path: str, snapshot_root: str) -> DataFrame:
     """The up-to-date scores from the newest snapshot and the log batches after it."""
-    log = spark.read.parquet(log_path)
     snapshot = latest_snapshot(spark, snapshot_root)
     if snapshot is None:
-        return current_scores(log)
+        return current_scores(spark.read.parquet(log_path))
     batch, path = snapshot
-    tail = log.where(F.col("batch_id") > batch).select(*LOG_COLUMNS)
-    return current_scores(spark.read.parquet(path).select(*LOG_COLUMNS).unionByName(tail))
+    entries = spark.read.parquet(path).select(*LOG_COLUMNS)
+    later = [f"{log_path}/batch_id={n}" for n in _numbered_children(spark, log_path, "batch_id=") if n > batch]
+    if later:
+        entries = entries.unionByName(spark.read.option("basePath", log_path).parquet(*later).select(*LOG_COLUMNS))
+    return current_scores(entries)
 
 
-def _locations(spark: SparkSession, folder: str, name: str, root: str | None) -> tuple[str, str]:
-    log = store.table_location(spark, f"{name}_log", folder, root)
-    ckpt = store.table_location(spark, f"{name}_checkpoint", folder, root)
-    return log, ckpt
+SCORING_INPUTS = ("stopwords", "valence_lexicon", "topic_keywords")
 
 
-def run_score_stream(spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int = 1,
+def stream_location(spark: SparkSession, folder: str, name: str, root: str | None) -> str:
+    """Folder of a stream's state, named after the word lists that scores depend on.
+
+    A change of lexicon, stop list, keywords or library version starts a new log, so old and new
+    scores never mix.
+    """
+    signature = store.input_signature(spark, [table_path(folder, table) for table in SCORING_INPUTS])
+    return store.table_location(spark, f"{name}-{signature}", folder, root)
+
+
+def run_score_stream(spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None,
                      source: str | None = None, name: str = "articles_stream") -> str:
     """Run the scoring stream over all available article files; return the log location."""
     c = Corpus(spark, folder)
     keywords = topic_keywords(c.topic_keywords, "migration", "substring")
     stopwords = c.stopwords
     lexicon = c.valence_lexicon
-    log_path, ckpt = _locations(spark, folder, name, root)
+    state = stream_location(spark, folder, name, root)
+    log_path, ckpt = f"{state}/log", f"{state}/checkpoint"
     stream = store.stream_parquet(spark, ARTICLES_SCHEMA, source or table_path(folder, "articles"), files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -195,6 +204,6 @@ def score_table_compaction(spark: SparkSession, folder: str, root: str | None =
     snapshot instead of the whole log.
     """
     log_path = run_score_stream(spark, folder, root)
-    snapshot_root = store.table_location(spark, "articles_stream_snapshots", folder, root)
+    snapshot_root = f"{stream_location(spark, folder, 'articles_stream', root)}/snapshots"
     compact_score_log(spark, log_path, snapshot_root)
     return compacted_scores(spark, log_path, snapshot_root)

@@ -18,7 +18,7 @@ from tonemeter.sources.tables import REVISIONS_SCHEMA, table_path
 REVISION_COLUMNS = ["doc_id", "revision", "revised_at", "action", "text"]
 
 
-def run_revision_stream(spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int = 1,
+def run_revision_stream(spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None,
                         source: str | None = None) -> str:
     """Log every available revision file; return the log location."""
     log_path = store.table_location(spark, "revisions_stream_log", folder, root)
