@@ -220,6 +220,12 @@ def tone_document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return tone_of_prepared(saved_prepared(spark, folder), c.category_dictionary, ["country"]).select(*TONE_DOC)
 
 
+def tone_document_scores_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the tone document scores and return them read back."""
+    path = store.table_location(spark, "tone_document_scores", folder, root)
+    return store.write_table(tone_document_scores(spark, folder), path)
+
+
 def document_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Category and word totals per article."""
     return tone_document_scores(spark, folder).select(
@@ -290,7 +296,7 @@ def category_totals_by_group(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- labelled corpus
 
 
-def _prepared_labelled(spark: SparkSession, folder: str) -> DataFrame:
+def prepared_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """All sentences of the labelled corpus, rewritten; saved and reused while the inputs stay as they are.
 
     Words and phrases are matched in separate branches of a plan, which would otherwise rewrite the
@@ -302,7 +308,7 @@ def _prepared_labelled(spark: SparkSession, folder: str) -> DataFrame:
         s = G.sentences_boundary(c.bias_articles.where(F.col("text").isNotNull()), ["doc_id"])
         s = s.select("doc_id", "sentence_number", "sentence")
         rewritten = R.rewrite_frame(s, "sentence", "body_prepped", ordered_rules(c.rewrite_rules))
-        return rewritten.select("doc_id", "sentence_number", "body_prepped")
+        return rewritten.select("doc_id", "sentence_number", "sentence", "body_prepped")
 
     path = store.table_location(spark, "prepared_labelled_sentences", folder)
     inputs = [table_path(folder, name) for name in ("bias_articles", "rewrite_rules")]
@@ -312,7 +318,7 @@ def _prepared_labelled(spark: SparkSession, folder: str) -> DataFrame:
 def bias_document_tone(spark: SparkSession, folder: str) -> DataFrame:
     """Tone of every labelled article over all its sentences (no topic filter)."""
     c = Corpus(spark, folder)
-    docs = tone_of_prepared(_prepared_labelled(spark, folder), c.category_dictionary, []).select("doc_id", "tone_index")
+    docs = tone_of_prepared(prepared_labelled(spark, folder), c.category_dictionary, []).select("doc_id", "tone_index")
     # Every labelled article with text is a document; one whose text yields no
     # sentence keeps a null tone. Ids are unique in the labelled corpus, so the
     # left join adds no rows.

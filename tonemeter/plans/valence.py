@@ -354,10 +354,15 @@ def document_polarity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def polarity_document_scores_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the polarity document scores and return them read back."""
+    path = store.table_location(spark, "polarity_document_scores", folder, root)
+    return store.write_table(polarity_document_scores(spark, folder), path)
+
+
 def polarity_by_group(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Whole polarity job: scores, group report, regression and fit, all written."""
-    path = store.table_location(spark, "polarity_document_scores", folder, root)
-    docs = store.write_table(polarity_document_scores(spark, folder), path)
+    docs = polarity_document_scores_job(spark, folder, root)
     report = A.group_report(docs, "article_sentiment", "country")
     written = store.write_table(report, store.table_location(spark, "polarity_group_report", folder, root))
     store.write_table(M.group_regression(docs, "article_sentiment", "country"),
