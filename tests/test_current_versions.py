@@ -44,7 +44,7 @@ def _brute_current(rows):
 def test_current_articles_matches_brute_force(spark):
     rows = _feed()
     df = spark.createDataFrame(rows, ARTICLES_SCHEMA).repartition(4)
-    got = sorted(tuple(r) for r in current_articles(df).collect())
+    got = sorted(tuple(r) for r in current_articles(df, versions=True).collect())
     assert got == _brute_current(rows)
 
 
@@ -52,7 +52,7 @@ def test_current_articles_with_projection(spark):
     rows = _feed()
     df = spark.createDataFrame(rows, ARTICLES_SCHEMA)
     got = sorted(tuple(r) for r in current_articles(df, ["doc_id", "text"]).collect())
-    assert got == sorted((r[0], r[6], r[7]) for r in _brute_current(rows))
+    assert got == sorted((r[0], r[6]) for r in _brute_current(rows))
 
 
 def _plan(df) -> str:

@@ -14,8 +14,6 @@ number of rules instead of exponential.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +43,6 @@ def pad(text: Column) -> Column:
     return F.concat(F.lit(" "), collapse_whitespace(text), F.lit(" "))
 
 
-def apply_stage(text: Column, rules: Iterable[Rule]) -> Column:
-    """One stage: pad, apply its rules in order, trim."""
-    out = pad(text)
-    for r in rules:
-        out = apply_rule(out, r)
-    return F.trim(out)
-
-
 # Rules per projection. Every guarded rule nests one lambda, and Spark's
 # analyzer resolves one nesting level per pass, so long rule lists are applied
 # through successive projections that Catalyst later collapses into one.

@@ -28,24 +28,26 @@ from tonemeter.functions.text import has_content
 ARTICLE_COLUMNS = ["doc_id", "source", "country", "lang", "date", "fetched_at", "text"]
 
 
-def current_articles(articles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_articles(articles: DataFrame, columns: list[str] | None = None, versions: bool = False) -> DataFrame:
     """One row per ``doc_id``: its latest version, with the chosen columns.
 
-    ``version_count`` (distinct ``fetched_at`` values seen) is added. Rows that
-    share ``doc_id`` and ``fetched_at`` are copies, so any of them may be kept.
-    The version count comes from the two narrow key columns and meets the kept
-    rows on ``doc_id``, on which both sides are already partitioned.
+    Rows that share ``doc_id`` and ``fetched_at`` are copies, so any of them may
+    be kept. With ``versions``, ``version_count`` (distinct ``fetched_at`` values
+    seen) is added. It comes from a second scan of the two narrow key columns and
+    meets the kept rows on ``doc_id``, on which both sides are already partitioned.
     """
     cols = columns or ARTICLE_COLUMNS
     carried = [c for c in dict.fromkeys(["fetched_at", *cols]) if c != "doc_id"]
     latest = F.max_by(F.struct(*carried), "fetched_at").alias("_latest")
     rows = articles.groupBy("doc_id").agg(latest).select("doc_id", "_latest.*")
-    versions = (
+    if not versions:
+        return rows.select(*cols)
+    counts = (
         articles.select("doc_id", "fetched_at")
         .groupBy("doc_id")
         .agg(F.count_distinct("fetched_at").cast("bigint").alias("version_count"))
     )
-    return rows.join(versions, "doc_id").select(*cols, "version_count")
+    return rows.join(counts, "doc_id").select(*cols, "version_count")
 
 
 def latest_versions(articles: DataFrame) -> DataFrame:
@@ -70,22 +72,6 @@ def keep_current(rows: DataFrame, articles: DataFrame, dedupe: bool = True) -> D
     return distinct_rows.join(latest, ["doc_id", "fetched_at"], "left_semi")
 
 
-def ingest_articles(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Curate the feed: ``(accepted, quarantined)``.
-
-    ``accepted`` holds one row per current article with usable text (not null,
-    not only white space), all columns unchanged, plus ``version_count``.
-    ``quarantined`` holds the other current rows with a ``reason``.
-    """
-    current = current_articles(articles)
-    usable = F.col("text").isNotNull() & has_content("text")
-    accepted = current.where(usable)
-    quarantined = current.where(~usable).withColumn(
-        "reason", F.when(F.col("text").isNull(), F.lit("null_text")).otherwise(F.lit("blank_text"))
-    )
-    return accepted, quarantined
-
-
 def articles_quality_report(articles: DataFrame, lateness_days: int = 7) -> DataFrame:
     """Per source (null included): repeats, re-fetches, missing fields, late rows.
 

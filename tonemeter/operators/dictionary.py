@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemeter.functions import text as T
-from tonemeter.operators.lexicon import small_side
 
 CATEGORIES = ["positive", "negative", "neg_positive", "neg_negative"]
 SENTENCE_KEY = ["doc_id", "sentence_number"]
@@ -153,7 +152,7 @@ def dictionary_matches(token_rows: DataFrame, dictionary: DataFrame, tokens: str
     for p in parts[1:]:
         windows = windows.unionByName(p)
     return (
-        windows.join(small_side(keys), ["shape", "key"])
+        windows.join(keys, ["shape", "key"])
         .select(*SENTENCE_KEY, "start_token", "end_token", "category")
         .distinct()
     )

@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 
 from tonemeter.functions import text as T
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Mark the small side of a join; it adds no hint.
-
-    Spark broadcasts the side only while its size, estimated at planning and
-    measured again by adaptive execution, is under the broadcast threshold,
-    and sort-merges otherwise.
-    """
-    return df
-
-
 def clean_sentences(sentences: DataFrame) -> DataFrame:
     """Add ``clean_sentence``: lowercase with '!', '.' and ',' deleted."""
     return sentences.withColumn("clean_sentence", T.clean_for_words("sentence"))
@@ -45,7 +35,7 @@ def stopword_list(stopwords: DataFrame, language: str = "en") -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, language: str = "en") -> DataFrame:
     """Drop word occurrences equal to a stop word of ``language``."""
-    return tokens.join(small_side(stopword_list(stopwords, language)), "word", "left_anti")
+    return tokens.join(stopword_list(stopwords, language), "word", "left_anti")
 
 
 def single_words(lexicon: DataFrame) -> DataFrame:
@@ -56,13 +46,13 @@ def single_words(lexicon: DataFrame) -> DataFrame:
 def valence_matches(tokens: DataFrame, valence_lexicon: DataFrame) -> DataFrame:
     """One row per (occurrence, lexicon row) with an equal word; adds ``value``."""
     lex = single_words(valence_lexicon).select("word", "value")
-    return tokens.join(small_side(lex), "word")
+    return tokens.join(lex, "word")
 
 
 def polarity_matches(tokens: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
     """One row per (occurrence, lexicon row); adds ``sentiment`` and ``sentiment_value``."""
     lex = single_words(polarity_lexicon).select("word", "sentiment")
-    return tokens.join(small_side(lex), "word").withColumn(
+    return tokens.join(lex, "word").withColumn(
         "sentiment_value", F.when(F.col("sentiment") == "positive", 1).otherwise(-1).cast("int")
     )
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tonemeter.operators.aggregates import exact_quantiles
-from tonemeter.operators.lexicon import small_side
 from tonemeter.plans.store import saved_step
 
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -170,7 +169,7 @@ def model_fit(df: DataFrame, score: str, group: str) -> DataFrame:
             f_statistic=(ess / (k - 1)) / (rss / dfr) if k > 1 and dfr > 0 and rss > 0 else None,
         )
         means = group_moments(pair, "_y", "_g").select("g", "mean")
-        residuals = _used_rows(pair, "_y", "_g").join(small_side(means), "g").select(
+        residuals = _used_rows(pair, "_y", "_g").join(means, "g").select(
             (F.col("y") - F.col("mean")).alias("r")
         )
         q = exact_quantiles(saved_step(residuals, "residuals"), "r", [0.0, 0.25, 0.5, 0.75, 1.0], n=n)

@@ -26,7 +26,7 @@ def topic_words(sentences: DataFrame, stopwords: DataFrame, meta: list[str], lan
 
 def sentence_valence_scores(words: DataFrame, valence_lexicon: DataFrame, meta: list[str]) -> DataFrame:
     """Per sentence with at least one weighted word: ``sentence_sentiment`` (sum of weights)."""
-    weights = L.small_side(L.valence_weights(valence_lexicon))
+    weights = L.valence_weights(valence_lexicon)
     return (
         words.join(weights, "word")
         .groupBy(*SENTENCE_KEY, *meta)
@@ -36,7 +36,7 @@ def sentence_valence_scores(words: DataFrame, valence_lexicon: DataFrame, meta:
 
 def sentence_polarity_scores(words: DataFrame, polarity_lexicon: DataFrame, meta: list[str]) -> DataFrame:
     """Per sentence with a labelled word: positive, negative and net counts."""
-    weights = L.small_side(L.polarity_weights(polarity_lexicon))
+    weights = L.polarity_weights(polarity_lexicon)
     return (
         words.join(weights, "word")
         .groupBy(*SENTENCE_KEY, *meta)
@@ -100,7 +100,7 @@ def valence_and_polarity(sentences: DataFrame, stopwords: DataFrame, valence_lex
     words = topic_words(sentences, stopwords, meta, language)
     both = L.valence_weights(valence_lexicon).join(L.polarity_weights(polarity_lexicon), "word", "full")
     per_sentence = (
-        words.join(L.small_side(both), "word")
+        words.join(both, "word")
         .groupBy(*SENTENCE_KEY, *meta)
         .agg(
             F.sum("value").alias("_valence"), F.count("value").alias("_valence_hits"),

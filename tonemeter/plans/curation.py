@@ -31,7 +31,7 @@ CURATED = ["doc_id", "source", "country", "lang", "date", "fetched_at", "text"]
 def articles_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the curated articles (current, usable) and the quarantine; return the curated table."""
     c = Corpus(spark, folder)
-    current = C.current_articles(c.articles)
+    current = C.current_articles(c.articles, versions=True)
     usable = F.col("text").isNotNull() & T.has_content("text")
     # One pass over the feed: both outputs are partitions of one written folder.
     staged = current.withColumn(

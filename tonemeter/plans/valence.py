@@ -232,7 +232,7 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per article language, the share of topic words the weight lexicon knows."""
     c = Corpus(spark, folder)
     known = L.single_words(c.valence_lexicon).select("word").distinct().withColumn("_known", F.lit(1))
-    words = _words_with_lang(c).join(L.small_side(known), "word", "left")
+    words = _words_with_lang(c).join(known, "word", "left")
     return (
         words.groupBy("lang")
         .agg(F.count("*").cast("bigint").alias("n_words"), F.count("_known").cast("bigint").alias("n_matched"))
@@ -244,7 +244,7 @@ def unmatched_frequent_words(spark: SparkSession, folder: str, top: int = 100) -
     """The most frequent topic words that the weight lexicon does not cover."""
     c = Corpus(spark, folder)
     known = L.single_words(c.valence_lexicon).select("word").distinct()
-    words = _words(c, TOPIC, LANGUAGE, []).join(L.small_side(known), "word", "left_anti")
+    words = _words(c, TOPIC, LANGUAGE, []).join(known, "word", "left_anti")
     per_doc = words.groupBy("word", "doc_id").agg(F.count("*").alias("n"))
     per_word = per_doc.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count("*").cast("bigint").alias("documents")
@@ -262,7 +262,7 @@ def residual_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of the valence-by-country residuals."""
     docs = valence_document_scores(spark, folder).where(F.col("country").isNotNull())
     means = docs.groupBy("country").agg(F.avg("article_sentiment").alias("_m"))
-    resid = docs.join(L.small_side(means), "country").select(
+    resid = docs.join(means, "country").select(
         (F.col("article_sentiment") - F.col("_m")).alias("r")
     )
     return A.approx_quantiles(resid, "r", [round(0.1 * i, 1) for i in range(1, 10)])
