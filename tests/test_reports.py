@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
+from tonemeter.operators import models
 from tonemeter.plans import reports, tone, valence
 
 
@@ -99,3 +100,24 @@ def test_document_scores_are_written(spark, corpus, out_root):
         written = job(spark, corpus, out_root)
         assert written.inputFiles() and all(out_root in file for file in written.inputFiles())
         assert {r.doc_id for r in written.collect()} == {1, 2, 3}
+
+
+def test_analysis_by_a_chosen_group(spark, corpus, out_root):
+    report = reports.topic_analysis_by_group(spark, corpus, group="country", root=out_root)
+    found = {(r.topic, r.scorer, r.group_value): r for r in report.collect()}
+    assert {key[:2] for key in found} == {("migration", scorer) for scorer in ("valence", "polarity", "tone")}
+    assert (found["migration", "valence", "Chad"].mean_score, found["migration", "valence", "Chad"].difference) == (-1.5, 0.0)
+    peru = found["migration", "valence", "Peru"]
+    assert (peru.n_documents, peru.mean_score, peru.std_error, peru.difference) == (1, 3.0, None, 4.5)
+    scores = valence.valence_document_scores(spark, corpus)
+    fit = {r.term: r.p_value for r in models.group_regression(scores, "article_sentiment", "country").collect()}
+    assert peru.p_value == pytest.approx(fit["Peru"])
+    alone = reports.topic_analysis_by_group(spark, corpus, ["migration"], "country", out_root).collect()
+    assert sorted(map(str, alone)) == sorted(map(str, report.collect()))
+
+
+def test_topics_are_prepared_side_by_side(spark, corpus, out_root):
+    first = tone.prepare_corpus(spark, corpus, out_root)
+    before = first.count()
+    assert tone.prepare_corpus(spark, corpus, out_root, topic="tax").count() == 0
+    assert tone.saved_prepared(spark, corpus, out_root).count() == before == 5

@@ -9,6 +9,7 @@ from tonemeter.functions import text as T
 from tonemeter.operators import aggregates as A
 from tonemeter.operators import corpus as C
 from tonemeter.operators import dictionary as D
+from tonemeter.operators import models as M
 from tonemeter.operators import scoring as S
 from tonemeter.operators import segment as G
 from tonemeter.plans import store, tone, valence
@@ -64,6 +65,56 @@ def scorer_report_by_bias_and_topic(spark: SparkSession, folder: str, root: str
     return store.write_table(report, store.table_location(spark, "scorer_report_by_bias_and_topic", folder, root))
 
 
+def topic_analysis_by_group(spark: SparkSession, folder: str, topics: list[str] | None = None, group: str = "source",
+                            root: str | None = None) -> DataFrame:
+    """Write and return, per topic, scorer and value of a column of ``articles``, the mean score and its difference from a baseline.
+
+    ``topics`` defaults to all of the keyword table. The baseline is the first group value in code-point
+    order; the p value belongs to the least-squares fit of the score on the group. Each topic's rewritten
+    sentences are saved on their own, so another group column or set of topics uses them again.
+    """
+    c = Corpus(spark, folder)
+    known = all_topics(c.topic_keywords)
+    chosen = {name: known[name] for name in (known if topics is None else topics)}
+
+    versions = G.sentences_regex(c.articles.where(F.col("text").isNotNull()), ["doc_id", "fetched_at"])
+    mentioned = F.explode(_topics_of("sentence", chosen, ("substring", "prefix"))).alias("topic")
+    sentences = versions.select("doc_id", "fetched_at", "sentence_number", "sentence", mentioned)
+    sentences = C.keep_current(sentences, c.articles).drop("fetched_at")
+    words = S.valence_and_polarity(sentences, c.stopwords, c.valence_lexicon, c.polarity_lexicon, ["topic"])
+    scores = words.select("doc_id", "topic", F.explode(F.array(
+        *[F.struct(F.lit(name).alias("scorer"), F.col(name).alias("score")) for name in ("valence", "polarity")]
+    )).alias("s")).select("doc_id", "topic", "s.*")
+    for name in sorted(chosen):
+        toned = tone.tone_of_prepared(tone.saved_prepared(spark, folder, root, name), c.category_dictionary, [])
+        scores = scores.unionByName(toned.select(
+            "doc_id", F.lit(name).alias("topic"), F.lit("tone").alias("scorer"), F.col("tone_index").alias("score")
+        ))
+    values = C.current_articles(c.articles, ["doc_id", group]).select("doc_id", F.col(group).cast("string").alias("group_value"))
+    scores = scores.where(F.col("score").isNotNull()).join(values, "doc_id")
+
+    n = F.count("score")
+    stats = scores.groupBy("topic", "scorer", "group_value").agg(
+        n.alias("n_documents"), F.avg("score").alias("mean_score"), A.std_error("score", n).alias("std_error"),
+        F.coalesce(F.var_samp("score") * (n - 1), F.lit(0.0)).alias("squares"),
+    )
+    fits = stats.where(F.col("group_value").isNotNull()).groupBy("topic", "scorer").agg(
+        F.min(F.struct("group_value", "n_documents", "mean_score")).alias("base"),
+        (F.sum("n_documents") - F.count("*")).cast("double").alias("df"), F.sum("squares").alias("rss"),
+    )
+    spread = F.when((F.col("df") > 0) & (F.col("rss") > 0), F.sqrt(F.col("rss") / F.col("df")))
+    error = spread * F.sqrt(1 / F.col("n_documents") + 1 / F.col("base.n_documents"))
+    other = F.col("group_value") != F.col("base.group_value")
+    difference = F.col("mean_score") - F.col("base.mean_score")
+    report = stats.join(fits, ["topic", "scorer"], "left").select(
+        "topic", "scorer", "group_value", "n_documents", "mean_score", "std_error",
+        F.when(other, difference).when(~other, F.lit(0.0)).alias("difference"),
+        F.when(other, M.t_two_sided_p(difference / error, F.col("df"))).alias("p_value"),
+    )
+    name = f"topic_analysis-{store.fingerprint(group, *sorted(chosen))}"
+    return store.write_table(report, store.table_location(spark, name, folder, root))
+
+
 def topic_example_sentences(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most positive and most negative topic sentences of each country, as they stand in the articles.
 

@@ -74,26 +74,27 @@ def prepared_sentences(spark: SparkSession, folder: str, topic: str = TOPIC) ->
     return R.rewrite_frame(current, "body", "body_prepped", rules).select(*PREPARED)
 
 
-def _prepared_path(spark: SparkSession, folder: str, root: str | None) -> str:
-    return store.table_location(spark, "prepared_sentences", folder, root)
+def _prepared_path(spark: SparkSession, folder: str, root: str | None, topic: str) -> str:
+    return store.table_location(spark, f"prepared_sentences-{store.fingerprint(topic)}", folder, root)
 
 
 def _prepared_inputs(folder: str) -> list[str]:
     return [table_path(folder, name) for name in ("articles", "rewrite_rules", "topic_keywords")]
 
 
-def prepare_corpus(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rewrite topic sentences, replace the saved folder, and return it read back."""
+def prepare_corpus(spark: SparkSession, folder: str, root: str | None = None, topic: str = TOPIC) -> DataFrame:
+    """Rewrite topic sentences, replace the topic's saved folder, and return it read back."""
     signature = store.input_signature(spark, _prepared_inputs(folder))
     return store.write_table(
-        prepared_sentences(spark, folder), _prepared_path(spark, folder, root), text_rows=True, signature=signature
+        prepared_sentences(spark, folder, topic), _prepared_path(spark, folder, root, topic), text_rows=True,
+        signature=signature,
     )
 
 
-def saved_prepared(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The saved prepared sentences, rebuilt unless a finished folder from the same inputs exists."""
+def saved_prepared(spark: SparkSession, folder: str, root: str | None = None, topic: str = TOPIC) -> DataFrame:
+    """The saved prepared sentences of a topic, rebuilt unless a finished folder from the same inputs exists."""
     return store.reuse_or_write(
-        lambda: prepared_sentences(spark, folder), spark, _prepared_path(spark, folder, root),
+        lambda: prepared_sentences(spark, folder, topic), spark, _prepared_path(spark, folder, root, topic),
         _prepared_inputs(folder), text_rows=True,
     )
 
