@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tonemeter.llm import fingerprints, near_duplicates, quality_rules, repeated_passages
@@ -53,6 +54,20 @@ def test_large_regions_are_split_without_losing_links(spark, monkeypatch):
     assert [r.doc_id for r in found.where("kept").collect()] == [0]
 
 
+def test_thousands_of_edited_copies_join_the_original_that_alone_they_resemble(spark):
+    draw = np.random.default_rng(3)
+    words = np.array([f"w{n}" for n in range(400)], object)
+    rows = [(5000, " ".join(words))]
+    for n in range(3000):
+        # Eight to ten words apart from each other change, so 0.77 to 0.82 of the shingles are still those of the original.
+        copy, places = words.copy(), 5 * draw.choice(79, draw.integers(8, 11), replace=False) + 4
+        copy[places] = [f"n{n}x{place}" for place in places]
+        rows.append((n, " ".join(copy)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(documents, Workspace(spark, "test"))
+    assert [r.doc_id for r in found.where("kept").collect()] == [0]
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, odd_documents, odd_rows):
     documents = odd_documents.withColumn("_row", F.lit(1)).withColumn("kept", F.lit("x"))
     left = near_duplicates.keep_one_of_each_group(documents, Workspace(spark, "test"))

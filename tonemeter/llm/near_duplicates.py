@@ -10,7 +10,10 @@ Two texts are linked when at least three quarters of their distinct five-word sh
    like the others, so a group of thousands of near copies joins up with about one check for each.
    Those left apart are checked against the members most like them, and last, every candidate pair
    that is still in two components is checked, picked by a finer signature.
-4. All checks compare full shingle sets. Components of the links give the groups.
+4. A longer prefix can part two texts that are alike. So where a region was too large at the shortest
+   prefix, everything outside its largest component is compared with all its members by full shingle
+   sets. One group of near copies is a single component by then and costs nothing here.
+5. All checks compare full shingle sets. Components of the links give the groups.
 
 Texts without words have no shingles and are linked with nothing.
 """
@@ -39,6 +42,10 @@ FINE_HASHES = 192
 DEPTHS = (2, 3, 4, 6, 8)
 #: Most classes that are compared with one another in one region.
 REGION = 512
+#: Classes on each side of one comparison by full shingle sets.
+SIDE = 512
+#: The trees whose crowded regions are compared in turn; what one turn joins is no work for the next.
+TURNS = ((0, 0), (1, 3), (4, TREES - 1))
 #: Agreeing hashes, of 64, from which a pair is checked. A pair at the threshold agrees in 48 on average.
 LEAST_AGREEING = 34
 #: The same for all 256 hashes, where a pair at the threshold agrees in 192.
@@ -93,10 +100,13 @@ def _prefix(tree: Column, depth: int) -> Column:
     return F.xxhash64(tree, F.expr(f"substring(concat(hashes, hashes), tree * {width} + 1, {4 * depth})"))
 
 
-def regions(classes: DataFrame, space: Workspace) -> DataFrame:
-    """``region, id``: the classes to compare with one another, at most about ``REGION`` in each region."""
+def regions(classes: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """``region, id``: the classes to compare with one another, at most about ``REGION`` in each region.
+
+    Second, ``region, id, tree`` of the regions that were larger than that at the shortest prefix.
+    """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    open_rows, closed = classes.select("id", "hashes", trees), []
+    open_rows, closed, crowded = classes.select("id", "hashes", trees), [], None
     for depth in DEPTHS:
         members = open_rows.select("id", "tree", _prefix(F.col("tree"), depth).alias("region"))
         sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
@@ -104,6 +114,7 @@ def regions(classes: DataFrame, space: Workspace) -> DataFrame:
         found = space.save(members.join(sizes, "region"), f"regions-{depth}")
         closed.append(found.where(F.col("n") <= REGION).select("region", "id"))
         large = found.where(F.col("n") > REGION)
+        crowded = large.select("region", "id", "tree") if crowded is None else crowded
         if large.isEmpty():
             break
         open_rows = large.select("id", "tree").join(classes.select("id", "hashes"), "id")
@@ -117,7 +128,7 @@ def regions(classes: DataFrame, space: Workspace) -> DataFrame:
     result = closed[0]
     for more in closed[1:]:
         result = result.union(more)
-    return result
+    return result, crowded
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -218,6 +229,71 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.where("100 * common >= 75 * (total - common)").select("a", "b")
 
 
+def _spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of links that hold together all that ``linked`` holds together, at most one for each row and column."""
+    rows, columns = [], []
+    free_rows, free_columns = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool)
+    for start in np.flatnonzero(linked.any(axis=1)).tolist():
+        found = [start] if free_rows[start] else []
+        free_rows[start] = False
+        while found:
+            row = found.pop()
+            for column in np.flatnonzero(linked[row] & free_columns).tolist():
+                free_columns[column] = False
+                others = np.flatnonzero(linked[:, column] & free_rows).tolist()
+                free_rows[others] = False
+                found += others
+                rows += [row, *others]
+                columns += [column] * (1 + len(others))
+    return rows, columns
+
+
+def _compared(group: pa.Table) -> pa.Table:
+    """Links between the members apart and the others of one group, from the common shingles of all pairs."""
+    group = group.combine_chunks()
+    ids, apart = group.column("id").to_numpy(), group.column("apart").to_numpy()
+    lists = group.column("shingles").combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    sizes = np.diff(lists.offsets.to_numpy())
+    owners = np.repeat(np.arange(len(ids)), sizes)
+    _, names = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    count = names.max(initial=-1) + 1
+    shared = np.flatnonzero((np.bincount(names[apart[owners]], minlength=count) > 0) & (np.bincount(names[~apart[owners]], minlength=count) > 0))
+    places = np.full(count, -1)
+    places[shared] = np.arange(len(shared))
+    order = np.argsort(places[names], kind="stable")
+    places, owners = places[names][order], owners[order]
+    common = np.zeros((int(apart.sum()), int((~apart).sum())), np.float32)
+    for first in range(0, len(shared), 4096):
+        start, stop = np.searchsorted(places, [first, first + 4096])
+        holds = np.zeros((len(ids), min(4096, len(shared) - first)), np.float32)
+        holds[owners[start:stop], places[start:stop] - first] = 1
+        common += holds[apart] @ holds[~apart].T
+    total = sizes[apart][:, None] + sizes[~apart]
+    rows, columns = _spanning_links(100 * common.astype(np.int64) >= 75 * (total - common.astype(np.int64)))
+    return pa.table({"a": pa.array(ids[apart][rows], pa.int64()), "b": pa.array(ids[~apart][columns], pa.int64())})
+
+
+def _crowded_links(crowded: DataFrame, roots: DataFrame, sets: DataFrame, space: Workspace, name: str) -> DataFrame | None:
+    """Links of all members outside the largest component of each crowded region; None if there are no such members."""
+    members = crowded.join(roots, F.col("id") == F.col("node"), "left").select("region", "id", F.coalesce("root", "id").alias("component"))
+    members = space.save(members, f"{name}-members")
+    sizes = members.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region")
+    sizes = sizes.agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    parts = lambda size: F.ceil(size / SIDE).cast("int")
+    sizes = sizes.select("region", F.col("main.component").alias("main"), parts(F.col("n")).alias("blocks"), parts(F.col("n") - F.col("main.n")).alias("chunks"))
+    sizes = space.save(sizes, f"{name}-sizes")
+    if sizes.isEmpty():
+        return None
+    members = members.join(F.broadcast(sizes), "region")
+    place = lambda count: F.pmod(F.xxhash64("id", "region"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = members.where("component <> main").select("region", "id", place("chunks").alias("chunk"), every("blocks").alias("block"), F.lit(True).alias("apart"))
+    right = members.select("region", "id", every("chunks").alias("chunk"), place("blocks").alias("block"), F.lit(False).alias("apart"))
+    groups = left.union(right).join(sets, "id").groupBy("region", "chunk", "block")
+    return space.save(groups.applyInArrow(_compared, "a long, b long").where("a <> b").distinct(), f"{name}-links")
+
+
 def near_duplicate_groups(documents: DataFrame, space: Workspace) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents`` (``doc_id``, ``text``).
 
@@ -232,8 +308,9 @@ def near_duplicate_groups(documents: DataFrame, space: Workspace) -> DataFrame:
         .select("class", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.hashes", "first.short"),
         "classes",
     )
-    places = space.save(regions(classes, space), "regions")
-    shared = space.save(places.select("id").distinct(), "shared")
+    places, crowded = regions(classes, space)
+    places = space.save(places, "regions")
+    shared = space.save(places.select("id").union(crowded.select("id")).distinct(), "shared")
     sets = space.save(
         documents.select("doc_id", "text").join(shared, F.col("doc_id") == F.col("id"), "left_semi")
         .mapInArrow(_sets, "id long, shingles array<long>"),
@@ -258,6 +335,11 @@ def near_duplicate_groups(documents: DataFrame, space: Workspace) -> DataFrame:
         links = space.save(links, f"{name}-links")
         space.free()
         roots = component_roots(links, space, f"{name}-components")
+    for first, last in TURNS:
+        links = _crowded_links(crowded.where(F.col("tree").between(first, last)), roots, sets, space, f"crowded-{first}")
+        if links is not None:
+            links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            roots = component_roots(links, space, f"crowded-{first}-components")
     groups = space.save(
         classes.select("class", "id").join(roots, F.col("id") == F.col("node"), "left")
         .select("class", F.coalesce("root", "id").alias("group")),
