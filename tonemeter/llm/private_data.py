@@ -40,6 +40,8 @@ _SECRET = re.compile(
     r"|(?<!\w)(?:sk|ghp|xoxb)[-_][0-9A-Za-z-]{16,}"
     r"|(?<!\w)(?=[0-9a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w))"
 )
+#: Every secret without a digit holds one of these.
+_SECRET_MARKS = ("assword=", "PASSWORD=", "oken=", 'oken = "', "AKIA", "sk-", "sk_", "ghp-", "ghp_", "xoxb-", "xoxb_")
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
 _CAPITALISED = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+(?:-[^\W\d_]+)?"
 _PERSON = re.compile(
@@ -56,9 +58,11 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
 
     if "@" in text:
         add(_EMAIL)
-    if _DIGIT.search(text):
+    has_digit = _DIGIT.search(text)
+    if has_digit:
         add(_NUMBERS)
         spans = [span for span in spans if span[2] != "card" or is_card_number(text[span[0] : span[1]])]
+    if has_digit or any(mark in text for mark in _SECRET_MARKS):
         add(_SECRET)
     people = list(_PERSON.finditer(text))
     if people:
