@@ -130,9 +130,10 @@ def _secret(value: str, key: bytes) -> str:
 
 
 def _given_name(value: str, key: bytes) -> str:
-    """Another name of the same script and gender."""
+    """Another name of the same script and gender: the next one in a keyed order of the list, so never the name itself."""
     names = _LIST_OF[value]
-    return names[_permuted(names.index(value), len(names), key, "given" + names[0])]
+    order = sorted(names, key=lambda name: _permuted(names.index(name), len(names), key, "given" + names[0]))
+    return order[(order.index(value) + 1) % len(order)]
 
 
 def _surname(value: str, key: bytes) -> str:
