@@ -17,15 +17,20 @@ def component_roots(links: DataFrame, space: Workspace, name: str) -> DataFrame:
     aggregation, and the joins can be split by Spark.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
-    edges = space.save(edges, f"{name}-0")
-    state, turn = None, 0
-    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != state:
-        state, turn = now, turn + 1
+    edges, turn = space.save(edges, f"{name}-0"), 0
+    while not _only_stars(edges):
+        turn += 1
         both = edges.union(edges.select("v", "u"))
-        least = space.save(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), f"{name}-{turn}-low")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = space.save(large, f"{name}-{turn}-large")
-        least = space.save(large.groupBy("u").agg(F.min("v").alias("m")), f"{name}-{turn}-least")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = space.save(small.union(least.select("u", "m")).distinct(), f"{name}-{turn}")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, and that node has none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 OR (up = 1 AND least = 0)").isEmpty()

@@ -11,8 +11,9 @@ Two texts are linked when at least three quarters of their distinct five-word sh
    Those left apart are checked against the members most like them, and last, every candidate pair
    that is still in two components is checked, picked by a finer signature.
 4. A longer prefix can part two texts that are alike. So where a region was too large at the shortest
-   prefix, everything outside its largest component is compared with all its members by full shingle
-   sets. One group of near copies is a single component by then and costs nothing here.
+   prefix, its members are checked against the one with the most links, and whatever then stays
+   outside the region's largest component meets the others by an exact join: two sets that share
+   three quarters of their shingles also share one of the rarest quarter of each.
 5. All checks compare full shingle sets. Components of the links give the groups.
 
 Texts without words have no shingles and are linked with nothing.
@@ -42,10 +43,8 @@ FINE_HASHES = 192
 DEPTHS = (2, 3, 4, 6, 8)
 #: Most classes that are compared with one another in one region.
 REGION = 512
-#: Classes on each side of one comparison by full shingle sets.
-SIDE = 512
-#: The trees whose crowded regions are compared in turn; what one turn joins is no work for the next.
-TURNS = ((0, 0), (1, 3), (4, TREES - 1))
+#: Counters that tell rare shingles from common ones; two shingles may share one.
+COUNTERS = 1 << 18
 #: Agreeing hashes, of 64, from which a pair is checked. A pair at the threshold agrees in 48 on average.
 LEAST_AGREEING = 34
 #: The same for all 256 hashes, where a pair at the threshold agrees in 192.
@@ -100,35 +99,32 @@ def _prefix(tree: Column, depth: int) -> Column:
     return F.xxhash64(tree, F.expr(f"substring(concat(hashes, hashes), tree * {width} + 1, {4 * depth})"))
 
 
-def regions(classes: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
+def regions(classes: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame | None]:
     """``region, id``: the classes to compare with one another, at most about ``REGION`` in each region.
 
-    Second, ``region, id, tree`` of the regions that were larger than that at the shortest prefix.
+    Second, ``region, id`` of the regions that were larger than that at the shortest prefix, or None.
     """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    open_rows, closed, crowded = classes.select("id", "hashes", trees), [], None
-    for depth in DEPTHS:
-        members = open_rows.select("id", "tree", _prefix(F.col("tree"), depth).alias("region"))
-        sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
-        sizes = space.save(sizes, f"sizes-{depth}")
-        found = space.save(members.join(sizes, "region"), f"regions-{depth}")
-        closed.append(found.where(F.col("n") <= REGION).select("region", "id"))
-        large = found.where(F.col("n") > REGION)
-        crowded = large.select("region", "id", "tree") if crowded is None else crowded
-        if large.isEmpty():
-            break
-        open_rows = large.select("id", "tree").join(classes.select("id", "hashes"), "id")
-    else:
-        # Members that agree this far are nearly equal. The pivot joins every block, so the blocks hang together.
-        count = F.ceil(F.col("n") / REGION).cast("int")
-        block = F.pmod(F.xxhash64("id", "tree"), count).cast("int")
-        places = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), count - 1)).otherwise(F.array(block))
-        cut = large.select("region", "id", F.explode(places).alias("block"))
-        closed.append(cut.select(F.xxhash64("region", "block").alias("region"), "id"))
-    result = closed[0]
-    for more in closed[1:]:
-        result = result.union(more)
-    return result, crowded
+    members = classes.select("id", "hashes", trees).select("id", "tree", _prefix(F.col("tree"), DEPTHS[0]).alias("region"))
+    sizes = members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    found = space.save(members.join(sizes, "region"), "regions-short")
+    small, crowded = found.where(F.col("n") <= REGION).select("region", "id"), found.where(F.col("n") > REGION)
+    if crowded.isEmpty():
+        return small, None
+    longer = F.explode(F.array(*[F.struct(F.lit(depth).alias("depth"), _prefix(F.col("tree"), depth).alias("region")) for depth in DEPTHS[1:]]))
+    members = crowded.select("id", "tree").join(classes.select("id", "hashes"), "id").select("id", "tree", longer.alias("at")).select("id", "tree", "at.*")
+    members = space.save(members, "prefixes-long")
+    sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
+    # The shortest prefix that few enough share; the same for all that share it.
+    fits = (F.col("n") <= REGION) | (F.col("depth") == DEPTHS[-1])
+    chosen = members.join(sizes, "region").where(fits).groupBy("id", "tree").agg(F.min(F.struct("depth", "region", "n", "pivot")).alias("at"))
+    chosen = chosen.select("id", "tree", "at.*").where("n > 1")
+    # Members that agree to the end are nearly equal. The pivot joins every block, so the blocks hang together.
+    count = F.ceil(F.col("n") / REGION).cast("int")
+    block = F.pmod(F.xxhash64("id", "tree"), count).cast("int")
+    places = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), count - 1)).otherwise(F.array(block))
+    cut = chosen.select("region", "id", F.explode(places).alias("block"))
+    return small.union(cut.select(F.xxhash64("region", "block").alias("region"), "id")), crowded.select("region", "id")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -229,69 +225,73 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.where("100 * common >= 75 * (total - common)").select("a", "b")
 
 
-def _spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
-    """Rows and columns of links that hold together all that ``linked`` holds together, at most one for each row and column."""
-    rows, columns = [], []
-    free_rows, free_columns = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool)
-    for start in np.flatnonzero(linked.any(axis=1)).tolist():
-        found = [start] if free_rows[start] else []
-        free_rows[start] = False
-        while found:
-            row = found.pop()
-            for column in np.flatnonzero(linked[row] & free_columns).tolist():
-                free_columns[column] = False
-                others = np.flatnonzero(linked[:, column] & free_rows).tolist()
-                free_rows[others] = False
-                found += others
-                rows += [row, *others]
-                columns += [column] * (1 + len(others))
-    return rows, columns
-
-
-def _compared(group: pa.Table) -> pa.Table:
-    """Links between the members apart and the others of one group, from the common shingles of all pairs."""
-    group = group.combine_chunks()
-    ids, apart = group.column("id").to_numpy(), group.column("apart").to_numpy()
-    lists = group.column("shingles").combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    sizes = np.diff(lists.offsets.to_numpy())
-    owners = np.repeat(np.arange(len(ids)), sizes)
-    _, names = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    count = names.max(initial=-1) + 1
-    shared = np.flatnonzero((np.bincount(names[apart[owners]], minlength=count) > 0) & (np.bincount(names[~apart[owners]], minlength=count) > 0))
-    places = np.full(count, -1)
-    places[shared] = np.arange(len(shared))
-    order = np.argsort(places[names], kind="stable")
-    places, owners = places[names][order], owners[order]
-    common = np.zeros((int(apart.sum()), int((~apart).sum())), np.float32)
-    for first in range(0, len(shared), 4096):
-        start, stop = np.searchsorted(places, [first, first + 4096])
-        holds = np.zeros((len(ids), min(4096, len(shared) - first)), np.float32)
-        holds[owners[start:stop], places[start:stop] - first] = 1
-        common += holds[apart] @ holds[~apart].T
-    total = sizes[apart][:, None] + sizes[~apart]
-    rows, columns = _spanning_links(100 * common.astype(np.int64) >= 75 * (total - common.astype(np.int64)))
-    return pa.table({"a": pa.array(ids[apart][rows], pa.int64()), "b": pa.array(ids[~apart][columns], pa.int64())})
-
-
-def _crowded_links(crowded: DataFrame, roots: DataFrame, sets: DataFrame, space: Workspace, name: str) -> DataFrame | None:
-    """Links of all members outside the largest component of each crowded region; None if there are no such members."""
-    members = crowded.join(roots, F.col("id") == F.col("node"), "left").select("region", "id", F.coalesce("root", "id").alias("component"))
-    members = space.save(members, f"{name}-members")
+def _hub_pairs(crowded: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each member of a crowded region with the region's member that has the most links, unless both are joined already."""
+    degrees = links.groupBy("b").agg(F.count("*").alias("degree")).withColumnRenamed("b", "id")
+    hubs = crowded.join(degrees, "id").groupBy("region").agg(F.max(F.struct("degree", "id")).alias("hub"))
+    pairs = _with_component(crowded.join(hubs.select("region", F.col("hub.id").alias("hub")), "region").select("id", "hub"), roots)
+    hub_roots = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    pairs = pairs.join(hub_roots, "hub", "left").where("component <> coalesce(hub_root, hub)")
+    return pairs.select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+
+def _with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "id")).drop("node", "root")
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return shingles.view(np.uint64) % np.uint64(COUNTERS)
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_counters(batch.column("shingles").flatten().to_numpy()).astype(np.int64), minlength=COUNTERS)
+    held = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["counter", "n"])
+
+
+def _rarest_quarter(ranks: np.ndarray):
+    """A function that gives each set's rarest shingles, of which any set that is alike enough has at least one among its own."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, lengths = [np.zeros(0, np.int64)], []
+            for values in batch.column("shingles"):
+                shingles = values.values.to_numpy()
+                count = len(shingles) - -(-75 * len(shingles) // 100) + 1
+                kept.append(shingles[np.lexsort((shingles, ranks[_counters(shingles)]))[:count]])
+                lengths.append(count)
+            lengths = np.array(lengths, np.int64)
+            rows = np.repeat(np.arange(batch.num_rows), lengths)
+            place = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            names = ["id", "component", "apart", "size"]
+            columns = [pa.array(np.concatenate(kept)), pa.array(place), *[batch.column(c).take(pa.array(rows)) for c in names]]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "place", *names])
+
+    return rarest
+
+
+def _rare_pairs(crowded: DataFrame, roots: DataFrame, sets: DataFrame, space: Workspace) -> DataFrame | None:
+    """Pairs of crowded members in two components that share a rare shingle, one of them outside its region's largest component."""
+    members = space.save(_with_component(crowded, roots), "crowded-members")
     sizes = members.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region")
-    sizes = sizes.agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
-    parts = lambda size: F.ceil(size / SIDE).cast("int")
-    sizes = sizes.select("region", F.col("main.component").alias("main"), parts(F.col("n")).alias("blocks"), parts(F.col("n") - F.col("main.n")).alias("chunks"))
-    sizes = space.save(sizes, f"{name}-sizes")
-    if sizes.isEmpty():
+    main = sizes.agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    members = members.join(main.select("region", "main.component", F.lit(True).alias("_open")).withColumnRenamed("component", "main"), "region")
+    members = members.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("apart"))
+    members = space.save(members.join(sets, "id").withColumn("size", F.size("shingles")), "crowded-sets")
+    if members.isEmpty():
         return None
-    members = members.join(F.broadcast(sizes), "region")
-    place = lambda count: F.pmod(F.xxhash64("id", "region"), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    left = members.where("component <> main").select("region", "id", place("chunks").alias("chunk"), every("blocks").alias("block"), F.lit(True).alias("apart"))
-    right = members.select("region", "id", every("chunks").alias("chunk"), place("blocks").alias("block"), F.lit(False).alias("apart"))
-    groups = left.union(right).join(sets, "id").groupBy("region", "chunk", "block")
-    return space.save(groups.applyInArrow(_compared, "a long, b long").where("a <> b").distinct(), f"{name}-links")
+    counts = members.select("shingles").mapInArrow(_shingle_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    ranks = np.zeros(COUNTERS, np.int64)
+    for row in counts.collect():
+        ranks[row["counter"]] = row["n"]
+    rare = members.mapInArrow(_rarest_quarter(ranks), "shingle long, place long, id long, component long, apart boolean, size int")
+    rare = space.save(rare, "crowded-rare")
+    left = rare.where("apart").select("shingle", F.col("id").alias("a"), F.col("component").alias("_a"), (F.col("size") - F.col("place")).alias("_m"), F.col("size").alias("m"))
+    right = rare.select("shingle", F.col("id").alias("b"), F.col("component").alias("_b"), (F.col("size") - F.col("place")).alias("_n"), F.col("size").alias("n"))
+    # From the first common shingle on, both sets must have enough left to share three quarters of their union.
+    return left.join(right, "shingle").where("_a <> _b AND 175 * least(_m, _n) >= 75 * (m + n)").select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, space: Workspace) -> DataFrame:
@@ -310,36 +310,33 @@ def near_duplicate_groups(documents: DataFrame, space: Workspace) -> DataFrame:
     )
     places, crowded = regions(classes, space)
     places = space.save(places, "regions")
-    shared = space.save(places.select("id").union(crowded.select("id")).distinct(), "shared")
+    shared = places.select("id") if crowded is None else places.select("id").union(crowded.select("id"))
+    shared = shared.distinct()
     sets = space.save(
         documents.select("doc_id", "text").join(shared, F.col("doc_id") == F.col("id"), "left_semi")
         .mapInArrow(_sets, "id long, shingles array<long>"),
         "sets",
     )
     short = F.substring("short", 1, HASHES).alias("short")
-    roots = None
+    roots = links = None
     for name, function in (("central", _central_pairs), ("closest", _closest_pairs), ("open", _open_pairs)):
         members = places.join(classes.select("id", "n_shingles", "short" if name == "open" else short), "id")
-        if roots is None:
-            members = members.withColumn("component", F.col("id"))
-        else:
-            members = members.join(roots, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "id"))
+        members = members.withColumn("component", F.col("id")) if roots is None else _with_component(members, roots)
         members = members.select("region", "id", "n_shingles", "short", "component")
         pairs = members.repartition("region").sortWithinPartitions("region").mapInArrow(function, "a long, b long, weight long")
         if name != "open":
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
-        pairs = space.save(pairs.select("a", "b").distinct(), f"{name}-pairs")
+        pairs = pairs.select("a", "b")
+        if crowded is not None and name != "central":
+            more = _hub_pairs(crowded, links, roots) if name == "closest" else _rare_pairs(crowded, roots, sets, space)
+            pairs = pairs if more is None else pairs.union(more)
+        pairs = space.save(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct() if name == "open" else pairs.distinct(), f"{name}-pairs")
         links = _linked(pairs, sets)
         if roots is not None:
             links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         links = space.save(links, f"{name}-links")
         space.free()
         roots = component_roots(links, space, f"{name}-components")
-    for first, last in TURNS:
-        links = _crowded_links(crowded.where(F.col("tree").between(first, last)), roots, sets, space, f"crowded-{first}")
-        if links is not None:
-            links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-            roots = component_roots(links, space, f"crowded-{first}-components")
     groups = space.save(
         classes.select("class", "id").join(roots, F.col("id") == F.col("node"), "left")
         .select("class", F.coalesce("root", "id").alias("group")),
