@@ -1,13 +1,15 @@
 """Token ids of many texts, equal to those of a byte-level BPE tokenizer, with each distinct word encoded once.
 
-The tokenizer splits a text before every single space that a letter, digit or mark follows, whatever else
-stands around it. So texts can be cut there, equal parts be encoded once, and the ids be put together
-again. Strings such as ``<|endoftext|>`` in a text are ordinary text.
+The tokenizer splits a text at some places whatever else stands around them: before a space next to a visible
+character, between a letter and a mark, and after a single line end. So texts can be cut there, equal parts
+be encoded once, and the ids be put together again. Strings such as ``<|endoftext|>`` in a text are
+ordinary text.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,10 @@ REMEMBERED = 400_000
 
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 
 
 class ByteTokens:
@@ -35,25 +41,26 @@ class ByteTokens:
         visible = _VISIBLE[data]
         beside = np.zeros(len(data), bool)
         beside[:-1] = visible[1:]
-        inner = rows[(rows > 0) & (rows < len(data))]
-        beside[inner - 1] = False
+        beside[rows[(rows > 0) & (rows < len(data))] - 1] = False
         beside[1:] |= visible[:-1]
         cuts = (data == 0x20) & beside
+        cuts[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        cuts[2:] |= visible[:-2] & (data[1:-1] == 0x0A) & visible[2:]
         cuts[rows[:-1][rows[:-1] < len(data)]] = True
         starts = np.flatnonzero(cuts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
         bounds = np.append(starts, len(data)).astype(np.int32)
         parts = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        texts = parts.dictionary.to_pylist()
+        texts = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [text for text in texts if text not in self.known]
         for text, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[text] = np.array(encoding.ids, "<u4").tobytes()
+            self.known[text] = array("I", encoding.ids).tobytes()
         found = [self.known[text] for text in texts]
         lengths = np.array([len(ids) // 4 for ids in found])
         firsts, lengths_of_parts = np.cumsum(lengths) - lengths, lengths[parts.indices.to_numpy()]
         ends = np.concatenate([[0], np.cumsum(lengths_of_parts)])
         places = np.arange(ends[-1]) + np.repeat(firsts[parts.indices.to_numpy()] - ends[:-1], lengths_of_parts)
-        return np.frombuffer(b"".join(found), "<u4")[places], ends[np.searchsorted(starts, rows)]
+        return np.frombuffer(b"".join(found), np.uint32)[places], ends[np.searchsorted(starts, rows)]
