@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same
-from tonemeter.plans import curation, valence
+from tonemeter.plans import curation, store, valence
+from tonemeter.sources.tables import REVISIONS_SCHEMA
 from tonemeter.streaming import articles as SA
 from tonemeter.streaming import revisions as SR
 
@@ -57,14 +60,60 @@ def test_daily_valence_from_stream_equals_batch(spark, sf001, out_root):
 
 def test_revision_stream_equals_batch_merge(spark, sf001, out_root):
     feed = split_feed(os.path.join(sf001, "article_revisions.parquet"), 3, seed=3)
-    log = SR.run_revision_stream(spark, sf001, out_root, files_per_batch=1, source=feed)
-    curated = curation._curated(spark, sf001, out_root)
-    got, _ = curation.merge_revisions(curated, spark.read.parquet(log).select(*SR.REVISION_COLUMNS))
+    state = SR.run_revision_stream(spark, sf001, out_root, files_per_batch=1, source=feed)
+    got = curation.revised_articles(spark, state)
+    revisions = spark.read.parquet(feed)
+    merged, _ = curation.merge_revisions(curation.curated_table(spark, sf001, out_root), revisions)
+    assert_same(rows(got), rows(merged.select(*got.columns)))
     want = curation.article_revisions_merge(spark, sf001, out_root)
     assert_same(rows(got), rows(want.select(*got.columns)))
     # Applying the revisions again changes nothing.
-    again, _ = curation.merge_revisions(want, spark.read.parquet(log).select(*SR.REVISION_COLUMNS))
-    assert_same(rows(again), rows(want.select(*again.columns)))
+    signature = curation.revised_state(spark, sf001, out_root, "articles_revised_by_stream", feed)[1]
+    assert curation.apply_revisions(spark, state, signature, revisions) == 0
+
+
+def table_files(state):
+    return {(path, os.stat(path).st_mtime_ns) for path in glob.glob(f"{state}/table/part=*/*.parquet")}
+
+
+def test_merges_write_only_touched_partitions(spark, sf0001, out_root):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    for name in ("articles", "article_revisions", "stopwords", "topic_keywords", "valence_lexicon"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    for job, name in ((curation.article_revisions_merge, "articles_revised"), (curation.document_scores_upsert, "curated_valence_scores")):
+        first = rows(job(spark, folder, out_root))
+        state = f"{store.table_location(spark, name, folder, out_root)}/1"
+        files = table_files(state)
+        assert_same(rows(job(spark, folder, out_root)), first)
+        assert table_files(state) == files
+    articles = f"{store.table_location(spark, 'articles_revised', folder, out_root)}/1"
+    files = table_files(articles)
+    # A later edit of one article, made up for the test.
+    one = curation.revised_articles(spark, articles).orderBy("doc_id").first()
+    edit = spark.createDataFrame([(one.doc_id, one.revision + 1, one.fetched_at, "update", "New text.")], REVISIONS_SCHEMA)
+    signature = store.input_signature(spark, [os.path.join(folder, "articles.parquet")])
+    assert curation.apply_revisions(spark, articles, signature, edit) == 1
+    assert len({os.path.dirname(path) for path, _ in table_files(articles) ^ files}) == 1
+    assert curation.revised_articles(spark, articles).where(F.col("doc_id") == one.doc_id).first().text == "New text."
+    # With fewer revisions in the feed, the table starts anew from the curated articles.
+    pq.write_table(pq.read_table(os.path.join(sf0001, "article_revisions.parquet")).slice(0, 3), os.path.join(folder, "article_revisions.parquet"))
+    merged, _ = curation.merge_revisions(curation.curated_table(spark, folder, out_root), spark.read.parquet(os.path.join(folder, "article_revisions.parquet")))
+    got = curation.article_revisions_merge(spark, folder, out_root)
+    assert_same(rows(got), rows(merged.select(*got.columns)))
+
+
+def test_a_replaced_article_file_starts_a_new_log(spark, sf0001, out_root):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    for name in ("articles", "stopwords", "topic_keywords", "valence_lexicon"):
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    before = SA.articles_stream_scoring(spark, folder, out_root).count()
+    articles = pq.read_table(os.path.join(sf0001, "articles.parquet"))
+    pq.write_table(articles.slice(0, articles.num_rows // 3), os.path.join(folder, "articles.parquet"))
+    got = SA.articles_stream_scoring(spark, folder, out_root)
+    assert_same(rows(got), rows(valence.valence_document_scores(spark, folder).select(*got.columns)))
+    assert 0 < got.count() < before
+    assert_same(rows(SA.score_table_compaction(spark, folder, out_root)), rows(got))
 
 
 def test_scores_upsert_equals_rescoring_merged_table(spark, sf001, out_root):

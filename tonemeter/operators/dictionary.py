@@ -1,7 +1,8 @@
 """Dictionary matching and tone.
 
 A dictionary pattern is one or more words separated by single spaces; a word
-ending in ``*`` matches any token that starts with the rest. Matching every
+ending in ``*`` matches any token that starts with the rest. Patterns with
+wildcards elsewhere are matched by ``operators/wildcards.py``. Matching every
 token against every pattern would be a nested loop. Instead each pattern is
 reduced to a *shape*: its number of words and, per word, either "exact" or
 the length of its stem. For a shape, a token window yields one key — the
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemeter.functions import text as T
+from tonemeter.operators.wildcards import has_wildcard, wildcard_matches
 
 CATEGORIES = ["positive", "negative", "neg_positive", "neg_negative"]
 SENTENCE_KEY = ["doc_id", "sentence_number"]
@@ -124,9 +126,11 @@ def dictionary_matches(token_rows: DataFrame, dictionary: DataFrame, tokens: str
 
     ``token_rows`` holds the sentence key and an array of tokens in text order.
     Single-word patterns are matched token by token; multi-word patterns are
-    tried only at positions whose token can begin one of them.
+    tried only at positions whose token can begin one of them. ``*`` and ``?``
+    elsewhere in a word stand for any number of characters and for exactly one.
     """
-    keys = dictionary_keys(dictionary)
+    wild = dictionary.where(has_wildcard("pattern"))
+    keys = dictionary_keys(dictionary.where(~has_wildcard("pattern")))
     shapes = _shapes(keys)
     single = sorted(int(sh) for sh in shapes if "," not in sh)
     multi = {sh: firsts for sh, firsts in shapes.items() if "," in sh}
@@ -144,6 +148,9 @@ def dictionary_matches(token_rows: DataFrame, dictionary: DataFrame, tokens: str
             .select(*SENTENCE_KEY, "c.start_token", "c.end_token", "c.shape", "c.key")
             .where(F.col("key").isNotNull())
         )
+    more = [] if wild.isEmpty() else [wildcard_matches(token_rows, wild, SENTENCE_KEY, tokens)]
+    if not parts and more:
+        return more[0]
     if not parts:
         return token_rows.sparkSession.createDataFrame(
             [], "doc_id bigint, sentence_number bigint, start_token int, end_token int, category string"
@@ -151,18 +158,17 @@ def dictionary_matches(token_rows: DataFrame, dictionary: DataFrame, tokens: str
     windows = parts[0]
     for p in parts[1:]:
         windows = windows.unionByName(p)
-    return (
-        windows.join(keys, ["shape", "key"])
-        .select(*SENTENCE_KEY, "start_token", "end_token", "category")
-        .distinct()
-    )
+    found = windows.join(keys, ["shape", "key"]).select(*SENTENCE_KEY, "start_token", "end_token", "category")
+    for m in more:
+        found = found.unionByName(m)
+    return found.distinct()
 
 
-def longest_matches(matches: DataFrame) -> DataFrame:
+def longest_matches(matches: DataFrame, key: list[str] = SENTENCE_KEY) -> DataFrame:
     """Drop every match lying inside a longer match of the same sentence, any category."""
-    sentence = Window.partitionBy(*SENTENCE_KEY)
+    sentence = Window.partitionBy(*key)
     earlier = sentence.orderBy("start_token").rangeBetween(Window.unboundedPreceding, -1)
-    same_start = Window.partitionBy(*SENTENCE_KEY, "start_token")
+    same_start = Window.partitionBy(*key, "start_token")
     return (
         matches.withColumn("_end_before", F.max("end_token").over(earlier))
         .withColumn("_end_same", F.max("end_token").over(same_start))

@@ -5,10 +5,11 @@ in a folder named after the input location, so runs over different inputs
 never mix. Every write replaces its folder through Spark's commit protocol,
 so a stopped job is simply run again.
 
-Revisions are applied as copy-on-write: the merged table is computed from the
-curated table and the revision feed with joins keyed by ``doc_id`` and written
-as a new complete table. Applying the same revisions twice gives the same
-table, because the highest revision per article always wins.
+Revisions and new scores are merged in place (``plans/live.py``): only the
+partitions that hold a revised article are written. Each row remembers the
+revision that was applied to it, so applying revisions again, or older ones
+late, changes nothing. Deleted articles, and revised ones without a score, stay
+in their table as rows that readers don't see.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tonemeter.operators import corpus as C
 from tonemeter.operators import lexicon as L
 from tonemeter.operators import scoring as S
 from tonemeter.operators import segment as G
-from tonemeter.plans import store
+from tonemeter.plans import live, store
 from tonemeter.sources.reference import topic_keywords
 from tonemeter.sources.tables import Corpus, table_path, text_rows
 
@@ -56,7 +57,8 @@ def quarantined_articles(spark: SparkSession, folder: str, root: str | None = No
     return spark.read.parquet(path).where(F.col("status") != "accepted").withColumnRenamed("status", "reason")
 
 
-def _curated(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
+def curated_table(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
+    """The curated articles, written first where they are missing or out of date."""
     path = store.table_location(spark, "articles_curation", folder, root)
     if not store.is_current(spark, path, store.input_signature(spark, [table_path(folder, "articles")])):
         articles_ingest(spark, folder, root)
@@ -120,12 +122,45 @@ def merge_revisions(curated: DataFrame, revisions: DataFrame) -> tuple[DataFrame
     return merged, unknown
 
 
+REVISED = [*CURATED, "revision"]
+
+
+def revised_state(spark: SparkSession, folder: str, root: str | None, name: str, feed: str | None = None) -> tuple[str, str]:
+    """State folder and signature of an article table that revisions are merged into."""
+    signature = store.input_signature(spark, [table_path(folder, "articles")])
+    first = lambda: curated_table(spark, folder, root).select(*CURATED, F.lit(0).alias("revision"), F.lit(False).alias("deleted"))
+    base = store.table_location(spark, name, folder, root)
+    return live.live_state(spark, base, feed or table_path(folder, "article_revisions"), signature, first), signature
+
+
+def apply_revisions(spark: SparkSession, state: str, signature: str, revisions: DataFrame) -> int:
+    """Merge revisions into the article table of ``state``; returns the number of partitions written."""
+    last = last_revisions(revisions)
+    table = live.read_live(spark, state)
+    newer = last.join(table.select("doc_id", F.col("revision").alias("applied")), "doc_id").where("revision > applied").drop("applied")
+    newer = newer.withColumnsRenamed({"text": "new_text", "revision": "new_revision"})
+    # Only partitions that hold one of these articles are read for the other columns.
+    update = F.col("action") == "update"
+    rows = table.join(newer, "doc_id").select(
+        "doc_id", "source", "country", "lang", "date",
+        F.when(update, F.col("revised_at")).otherwise(F.col("fetched_at")).alias("fetched_at"),
+        F.when(update, F.col("new_text")).alias("text"), F.col("new_revision").alias("revision"), (~update).alias("deleted"))
+    return live.upsert(spark, state, rows, signature)
+
+
+def revised_articles(spark: SparkSession, state: str) -> DataFrame:
+    """The articles of ``state`` that are not deleted, with the revision applied to each."""
+    return text_rows(live.read_live(spark, state).where("NOT deleted").select(*REVISED))
+
+
 def article_revisions_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Apply the revision feed to the curated articles; write the result and the unknown revisions."""
-    c = Corpus(spark, folder)
-    merged, unknown = merge_revisions(_curated(spark, folder, root), c.article_revisions)
+    """Merge the revision feed into the curated articles in place; write the revisions of unknown articles."""
+    revisions = Corpus(spark, folder).article_revisions
+    state, signature = revised_state(spark, folder, root, "articles_revised")
+    apply_revisions(spark, state, signature, revisions)
+    unknown = revisions.join(live.read_live(spark, state).select("doc_id"), "doc_id", "left_anti").distinct()
     store.write_table(unknown, store.table_location(spark, "revisions_unknown_articles", folder, root))
-    return store.write_table(merged, store.table_location(spark, "articles_revised", folder, root), text_rows=True)
+    return revised_articles(spark, state)
 
 
 def score_articles(spark: SparkSession, articles: DataFrame, folder: str, topic: str = "migration") -> DataFrame:
@@ -141,24 +176,30 @@ def score_articles(spark: SparkSession, articles: DataFrame, folder: str, topic:
     )
 
 
+SCORES = ["doc_id", "date", "country", "source", "article_sentiment", "num_scored_sentences"]
+
+
 def document_scores_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rescore only revised articles and merge their scores into the score table.
+    """Rescore only revised articles and merge their scores into the score table in place.
 
-    The scores of the curated articles are written first (if not yet there).
-    Then only articles named in the revision feed are rescored from the merged
-    table; their old rows are replaced (or removed), all others are kept.
+    The score table starts with the scores of the curated articles. Articles whose last revision it doesn't
+    know yet are rescored; the rows of all others are not touched.
     """
-    c = Corpus(spark, folder)
-    curated = _curated(spark, folder, root)
-    scores_path = store.table_location(spark, "curated_valence_scores", folder, root)
-    inputs = [table_path(folder, n) for n in ("articles", "stopwords", "valence_lexicon", "topic_keywords")]
-    scores = store.reuse_or_write(lambda: score_articles(spark, curated, folder), spark, scores_path, inputs)
-    touched = c.article_revisions.select("doc_id").distinct()
-    revised, _ = merge_revisions(curated.join(touched, "doc_id", "left_semi"), c.article_revisions)
-    fresh = score_articles(spark, revised, folder)
-    kept = scores.join(touched, "doc_id", "left_anti")
-    out = kept.unionByName(fresh)
-    return store.write_table(out, store.table_location(spark, "curated_valence_scores_revised", folder, root))
+    curated = curated_table(spark, folder, root)
+    signature = store.input_signature(spark, [table_path(folder, n) for n in ("articles", "stopwords", "valence_lexicon", "topic_keywords")])
+    first = lambda: score_articles(spark, curated, folder).select(*SCORES, F.lit(0).alias("revision"))
+    base = store.table_location(spark, "curated_valence_scores", folder, root)
+    state = live.live_state(spark, base, table_path(folder, "article_revisions"), signature, first)
+    applied = live.read_live(spark, state).select("doc_id", F.col("revision").alias("applied"))
+    last = last_revisions(Corpus(spark, folder).article_revisions)
+    newer = last.join(applied, "doc_id", "left").where("revision > coalesce(applied, 0)").drop("applied")
+    newer = store.saved_step(newer, "new-revisions")
+    if not newer.isEmpty():
+        edited = store.saved_step(curated.join(newer.select("doc_id"), "doc_id", "left_semi"), "revised-articles")
+        scores = score_articles(spark, merge_revisions(edited, newer)[0], folder)
+        rows = edited.select("doc_id").join(newer.select("doc_id", "revision"), "doc_id").join(scores, "doc_id", "left")
+        live.upsert(spark, state, rows.select(*SCORES, "revision"), signature)
+    return live.read_live(spark, state).where("article_sentiment IS NOT NULL").select(*SCORES)
 
 
 def topic_coverage(spark: SparkSession, folder: str, topic: str = "migration") -> DataFrame:

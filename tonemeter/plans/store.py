@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,28 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return fingerprint(*parts)
 
 
+def feed_state(spark: SparkSession, base: str, feed: str, usable: Callable[[str], bool] = lambda state: True) -> str:
+    """A folder below ``base`` for what is built step by step from ``feed``, whose files are added but never changed.
+
+    The same folder is returned while every file seen before is still there, unchanged, and ``usable`` is
+    true for it; otherwise a new one. The files seen so far are kept as a table beside it.
+    """
+    fs, p = fs_path(spark, base)
+    numbers = [int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()] if fs.exists(p) else []
+    last = max(numbers, default=0)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(feed).select("path", "length", "modificationTime")
+    seen_path = f"{base}/{last}/files"
+    if last and is_complete(spark, seen_path) and usable(f"{base}/{last}"):
+        seen = spark.read.parquet(seen_path)
+        if seen.join(files, files.columns, "left_anti").isEmpty():
+            new = files.join(seen, files.columns, "left_anti")
+            if not new.isEmpty():
+                new.write.mode("append").parquet(seen_path)
+            return f"{base}/{last}"
+    write_table(files, f"{base}/{last + 1}/files")
+    return f"{base}/{last + 1}"
+
+
 def _marker(path: str) -> str:
     return path.rstrip("/") + "/_INPUTS"
 
@@ -94,7 +117,8 @@ def _read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_marker(spark: SparkSession, path: str, signature: str) -> None:
+def mark_inputs(spark: SparkSession, path: str, signature: str) -> None:
+    """Record from which inputs the table at ``path`` was built."""
     fs, p = fs_path(spark, _marker(path))
     out = fs.create(p, True)
     try:
@@ -124,7 +148,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if signature is not None:
-        _write_marker(df.sparkSession, path, signature)
+        mark_inputs(df.sparkSession, path, signature)
     return read_written(df.sparkSession, path, text_rows)
 
 

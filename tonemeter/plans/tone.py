@@ -24,7 +24,9 @@ from tonemeter.operators import models as M
 from tonemeter.operators import normalize as N
 from tonemeter.operators import segment as G
 from tonemeter.operators.corpus import current_articles, keep_current
+from tonemeter.operators.wildcards import wildcard_matches
 from tonemeter.plans import store
+from tonemeter.plans.store import saved_step
 from tonemeter.sources.reference import ordered_rules, topic_keywords
 from tonemeter.sources.tables import Corpus, table_path
 
@@ -342,3 +344,34 @@ def bias_tone_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _tone_report(bias_document_tone(spark, folder), "bias").select(
         "bias", "n_documents", "n_with_tone", "mean_tone", "std_error"
     )
+
+
+# ---------------------------------------------------------------- the user's own dictionary
+
+
+def combined_dictionary(c: Corpus) -> DataFrame:
+    """The dictionary, the topic keywords and the longer polarity words as one list of patterns.
+
+    Polarity words keep their first and last two letters, so that other forms of a word count as well.
+    """
+    keyword = F.concat(F.when(F.col("match_kind") == "substring", "*").otherwise(""), "keyword", F.lit("*"))
+    topics = c.topic_keywords.where(F.col("match_kind").isin("substring", "prefix")).select(F.col("topic").alias("category"), keyword.alias("pattern"))
+    word = F.col("word")
+    forms = c.polarity_lexicon.where((F.length(word) >= 5) & ~word.rlike(r"(?U)\s"))
+    forms = forms.select(F.col("sentiment").alias("category"), F.concat(F.substring(word, 1, 2), F.lit("*"), F.right(word, F.lit(2))).alias("pattern"))
+    return c.category_dictionary.select("category", "pattern").union(topics).union(forms)
+
+
+def custom_dictionary_counts(spark: SparkSession, folder: str, dictionary: DataFrame | None = None) -> DataFrame:
+    """How often each category of a dictionary occurs in each whole article.
+
+    ``dictionary`` has ``category`` and ``pattern``; wildcards may stand anywhere in a word. A match inside a
+    longer one, of whatever category, doesn't count. Articles without a match have no row.
+    """
+    c = Corpus(spark, folder)
+    current = current_articles(c.articles, ["doc_id", "text"]).where(F.col("text").isNotNull() & T.has_content("text"))
+    rows = saved_step(current.select("doc_id", T.tokens("text").alias("tokens")), "article-tokens")
+    found = wildcard_matches(rows, combined_dictionary(c) if dictionary is None else dictionary, ["doc_id"])
+    counts = D.longest_matches(found, ["doc_id"]).groupBy("doc_id", "category").agg(F.count("*").alias("n_matches"))
+    totals = rows.select("doc_id", F.size("tokens").cast("bigint").alias("total_tokens"))
+    return counts.join(totals, "doc_id").select("doc_id", "category", "n_matches", "total_tokens")

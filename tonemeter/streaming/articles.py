@@ -131,14 +131,16 @@ def compacted_scores(spark: SparkSession, log_path: str, snapshot_root: str) ->
 SCORING_INPUTS = ("stopwords", "valence_lexicon", "topic_keywords")
 
 
-def stream_location(spark: SparkSession, folder: str, name: str, root: str | None) -> str:
-    """Folder of a stream's state, named after the word lists that scores depend on.
+def stream_location(spark: SparkSession, folder: str, name: str, root: str | None, source: str | None = None) -> str:
+    """Folder of a stream's state, which depends on the word lists and on the files streamed so far.
 
     A change of lexicon, stop list, keywords or library version starts a new log, so old and new
-    scores never mix.
+    scores never mix. So does an article file that was changed or removed after it was scored: Spark
+    passes over files it has seen, whatever they hold now.
     """
     signature = store.input_signature(spark, [table_path(folder, table) for table in SCORING_INPUTS])
-    return store.table_location(spark, f"{name}-{signature}", folder, root)
+    base = store.table_location(spark, f"{name}-{signature}", folder, root)
+    return store.feed_state(spark, base, source or table_path(folder, "articles"))
 
 
 def run_score_stream(spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None,
@@ -148,7 +150,7 @@ def run_score_stream(spark: SparkSession, folder: str, root: str | None = None,
     keywords = topic_keywords(c.topic_keywords, "migration", "substring")
     stopwords = c.stopwords
     lexicon = c.valence_lexicon
-    state = stream_location(spark, folder, name, root)
+    state = stream_location(spark, folder, name, root, source)
     log_path, ckpt = f"{state}/log", f"{state}/checkpoint"
     stream = store.stream_parquet(spark, ARTICLES_SCHEMA, source or table_path(folder, "articles"), files_per_batch)
 

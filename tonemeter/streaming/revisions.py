@@ -1,52 +1,39 @@
-"""Apply the revision feed to the curated articles as a stream.
+"""Merge the revision feed into the curated articles as a stream.
 
-Each micro-batch of revision rows is appended to a revision log partitioned by
-batch id; a replayed batch overwrites its own partition, so nothing is counted
-twice. The revised article table is the curated table with, per article, the
-highest logged revision applied — the same rule as the batch merge — so the
-delivery order of revisions and repeated deliveries do not matter.
+Each micro-batch is merged into the article table in place, as the batch job does it: an article takes the
+revision with the highest number, and only partitions with a newly revised article are written. Every row
+remembers its revision, so a replayed batch, a repeated delivery or an older revision that comes late changes
+nothing. Structured Streaming's checkpoint keeps the progress, in the same folder as the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonemeter.plans import curation, store
 from tonemeter.sources.tables import REVISIONS_SCHEMA, table_path
 
-REVISION_COLUMNS = ["doc_id", "revision", "revised_at", "action", "text"]
-
 
 def run_revision_stream(spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None,
                         source: str | None = None) -> str:
-    """Log every available revision file; return the log location."""
-    log_path = store.table_location(spark, "revisions_stream_log", folder, root)
-    ckpt = store.table_location(spark, "revisions_stream_checkpoint", folder, root)
-    stream = store.stream_parquet(spark, REVISIONS_SCHEMA, source or table_path(folder, "article_revisions"), files_per_batch)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(*REVISION_COLUMNS).distinct().withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
+    """Merge every available revision file; return the state folder of the article table."""
+    feed = source or table_path(folder, "article_revisions")
+    state, signature = curation.revised_state(spark, folder, root, "articles_revised_by_stream", feed)
+    stream = store.stream_parquet(spark, REVISIONS_SCHEMA, feed, files_per_batch)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        curation.apply_revisions(batch.sparkSession, state, signature, batch)
 
     query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", ckpt)
+        stream.writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return log_path
+    return state
 
 
 def revisions_stream_apply(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the revision feed and return the curated articles with revisions applied."""
-    log_path = run_revision_stream(spark, folder, root)
-    curated = curation._curated(spark, folder, root)
-    merged, _ = curation.merge_revisions(curated, spark.read.parquet(log_path).select(*REVISION_COLUMNS))
-    return merged
+    return curation.revised_articles(spark, run_revision_stream(spark, folder, root))
