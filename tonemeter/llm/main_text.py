@@ -3,16 +3,18 @@
 Pages of one host share a layout. Every page scores its containers by how much of its text they hold
 and how little else, and votes for the best. Containers are named by their generalised path: the tags
 from the root with their classes, without digits. Votes are counted per host in Spark, and each page
-is then read again with the path that won. A page without that path, or without a host, uses its own.
+is then read again with the path that won. A page without a host uses its own best path, and so does one
+whose host's path holds clearly less of its text: hosts may have several layouts.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out wherever
-they stand, by tag, role and class.
+they stand, by tag, role and class. A class name alone doesn't drop the part that the page consists of.
+Paths are kept as a tree with one step for each element, so memory grows with the page, not with its depth.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 
 from tonemeter.llm.shared import Workspace, read_table
 
+# In a tag, quotes count only after an equals sign, as browsers read them.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>|<[!?/][^>]*>|([^<]+|<)""", re.S
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|([^\s=/"']+)""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|([^\s=/]+)""")
 _PIECE = re.compile(r"[a-z]+")
 
 #: Elements without content.
@@ -53,14 +56,51 @@ _LAYOUT_WORDS = frozenset("has with no without".split())
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+#: Share of its own best container's score below which a page leaves the path of its host.
+CLEARLY_LESS = 0.5
+#: A part with a telling class name is main text if it holds so much of a page, or half of it with the title.
+WHOLE_PAGE = 0.95
+
+
 class Block(NamedTuple):
-    """A run of text, the generalised paths of the elements around it, and whether it is main text, a link or other."""
+    """A run of text, the element that holds it, and whether it is main text, a link or other."""
 
     text: str
-    paths: tuple[str, ...]
+    element: int
     kind: str
 
 
+class Page(NamedTuple):
+    """The blocks of a page in order, and its elements: equal paths are one element, parents come first."""
+
+    blocks: list[Block]
+    parents: list[int]
+    steps: list[str]
+
+    def path(self, element: int) -> str:
+        steps = []
+        while element:
+            steps.append(self.steps[element])
+            element = self.parents[element]
+        return ">".join(reversed(steps))
+
+    def find(self, path: str) -> int | None:
+        """The element with this path."""
+        known, element = {(p, s): n for n, (p, s) in enumerate(zip(self.parents, self.steps, strict=True)) if n}, 0
+        for step in path.split(">"):
+            element = known.get((element, step))
+            if element is None:
+                return None
+        return element
+
+    def below(self, top: int) -> list[bool]:
+        """For each element, whether it is ``top`` or below it."""
+        inside = [False] * len(self.parents)
+        for n, parent in enumerate(self.parents):
+            inside[n] = n == top or (n > 0 and inside[parent])
+        return inside
+
+
 def _attributes(source: str) -> dict[str, str]:
     found = {}
     for name, *values, alone in _ATTRIBUTE.findall(source):
@@ -69,10 +109,14 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _is_other(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is no main text by its tag, role or style."""
     if tag in _OTHER or "hidden" in attributes or attributes.get("role", "").lower() in _OTHER_ROLES:
         return True
-    if attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
+    return attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", "")
+
+
+def _sounds_other(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether the names in class and id mark an element as no main text."""
     if tag in ("html", "body", "main", "article"):
         return False
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
@@ -86,23 +130,52 @@ def _step(tag: str, attributes: dict[str, str]) -> str:
     """An element's part of the path: its tag and classes without digits. Classes of the whole body tell of the page, not the layout."""
     if tag == "body":
         return tag
-    classes = sorted({re.sub(r"\d+", "", c) for c in attributes.get("class", "").lower().split()} - {""})
+    classes = sorted({re.sub(r"[\d>]+", "", c) for c in attributes.get("class", "").lower().split()} - {""})
     return ".".join([tag, *classes])
 
 
-def read_blocks(html: str) -> list[Block]:
+class _Parts:
+    """Parts whose names sound like no main text, each with the part around it."""
+
+    def __init__(self) -> None:
+        self.around, self.sizes, self.titled = [0], [0], [False]
+
+    def open(self, part: int) -> int:
+        self.around.append(part)
+        self.sizes.append(0)
+        self.titled.append(False)
+        return len(self.around) - 1
+
+    def left_out(self) -> list[bool]:
+        """For each part, whether it or one around it is left out."""
+        for part in range(len(self.around) - 1, 0, -1):
+            self.sizes[self.around[part]] += self.sizes[part]
+            self.titled[self.around[part]] |= self.titled[part]
+        out = [False]
+        for part in range(1, len(self.around)):
+            share = self.sizes[part] / max(self.sizes[0], 1)
+            kept = share >= WHOLE_PAGE or share > 0.5 and self.titled[part]
+            out.append(out[self.around[part]] or not kept)
+        return out
+
+
+def read_page(html: str) -> Page:
     """All blocks of a page in order. Tags may be missing or cross each other; text is kept wherever it stands."""
-    blocks: list[Block] = []
+    blocks: list[tuple[str, int, str, int]] = []
+    parents, steps, known, parts = [0], [""], {}, _Parts()
     pieces: list[str] = []
     linked = 0
-    opened: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    #: Tag, element, whether it is no main text, and the innermost part with a telling name.
+    opened: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+    open_tags: Counter[str] = Counter()
 
     def finish() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            kind = "other" if opened[-1][2] else "link" if linked > len(text) / 2 else "main"
-            blocks.append(Block(text, opened[-1][1], kind))
+            _, element, other, part = opened[-1]
+            blocks.append((text, element, "other" if other else "link" if linked > len(text) / 2 else "main", part))
+            parts.sizes[part] += 0 if other else len(text)
         pieces.clear()
         linked = 0
 
@@ -120,20 +193,28 @@ def read_blocks(html: str) -> list[Block]:
             text = unescape(text)
             pieces.append(text)
             linked += len(text) * ("a" in inline)
-        elif tag is None:
             continue
-        elif (tag := tag.lower()) == "br":
+        if tag is None:
+            continue
+        tag, attributes = tag.lower(), {}
+        if tag == "br":
             pieces.append(" ")
-        elif tag in _INLINE and not (source and not closes and _is_other(tag, _attributes(source))):
+            continue
+        if source and not closes:
+            attributes = _attributes(source)
+        if tag in _INLINE and not (attributes and (_is_other(tag, attributes) or _sounds_other(tag, attributes))):
             if closes and tag in inline:
                 inline.remove(tag)
             elif not closes and tag == "a":
                 inline.append(tag)
         elif closes:
-            at = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == tag), 0)
-            if at:
+            if open_tags[tag]:
                 finish()
-                del opened[at:]
+                while True:
+                    name = opened.pop()[0]
+                    open_tags[name] -= 1
+                    if name == tag:
+                        break
                 inline.clear()
         else:
             finish()
@@ -145,45 +226,63 @@ def read_blocks(html: str) -> list[Block]:
             if tag in _VOID or tag in ("p", "html"):
                 continue
             if opened[-1][0] in _ENDS.get(tag, ()):
-                opened.pop()
-            attributes = _attributes(source)
-            path = opened[-1][1]
-            step = _step(tag, attributes)
-            opened.append((tag, (*path, f"{path[-1]}>{step}" if path else step), opened[-1][2] or _is_other(tag, attributes)))
+                open_tags[opened.pop()[0]] -= 1
+            _, element, other, part = opened[-1]
+            key = element, _step(tag, attributes)
+            if key not in known:
+                known[key] = len(parents)
+                parents.append(element)
+                steps.append(key[1])
+            part = parts.open(part) if _sounds_other(tag, attributes) else part
+            parts.titled[part] |= tag in ("h1", "main", "article")
+            opened.append((tag, known[key], other or _is_other(tag, attributes), part))
+            open_tags[tag] += 1
     finish()
-    return blocks
+    out = parts.left_out()
+    return Page([Block(text, element, "other" if out[part] else kind) for text, element, kind, part in blocks], parents, steps)
 
 
-def score_containers(blocks: list[Block]) -> dict[str, float]:
-    """Score of each path: its share of the page's main text, times the share of main text in all it holds.
+def score_containers(page: Page) -> dict[int, float]:
+    """Score of each element: its share of the page's main text, times the share of main text in all it holds.
 
     Parts that are left out anyway count for neither, so a title beside the text is not lost to a menu beside it.
     """
-    main, everything = defaultdict(int), defaultdict(int)
-    for block in (b for b in blocks if b.kind != "other"):
-        for path in block.paths:
-            everything[path] += len(block.text)
-            main[path] += len(block.text) * (block.kind == "main")
-    total = sum(len(b.text) for b in blocks if b.kind == "main")
-    return {path: size / total * size / everything[path] for path, size in main.items() if size}
+    main, everything = [0] * len(page.parents), [0] * len(page.parents)
+    for block in (b for b in page.blocks if b.kind != "other"):
+        everything[block.element] += len(block.text)
+        main[block.element] += len(block.text) * (block.kind == "main")
+    for element in range(len(page.parents) - 1, 0, -1):
+        everything[page.parents[element]] += everything[element]
+        main[page.parents[element]] += main[element]
+    return {n: main[n] / main[0] * main[n] / everything[n] for n in range(1, len(main)) if main[n]}
 
 
-def best_path(scores: dict[str, float]) -> str | None:
-    """The path with the highest score; the longest one among equals."""
-    return max(scores, key=lambda path: (round(scores[path], 9), path.count(">"), path), default=None)
+def best_element(page: Page, scores: dict[int, float]) -> int | None:
+    """The element with the highest score; the deepest one among equals."""
+    depths = [0] * len(page.parents)
+    for n in range(1, len(depths)):
+        depths[n] = depths[page.parents[n]] + 1
+    best = max((round(score, 9), depths[n]) for n, score in scores.items()) if scores else None
+    return max((n for n, score in scores.items() if (round(score, 9), depths[n]) == best), key=page.path, default=None)
 
 
 def extract(html: str, path: str | None) -> str:
-    """Main text below ``path``, or below the page's own best path if it has none such."""
-    blocks = read_blocks(html)
-    if path is None or not any(path in b.paths and b.kind != "other" for b in blocks):
-        path = best_path(score_containers(blocks))
-    return " ".join(b.text for b in blocks if b.kind != "other" and (path is None or path in b.paths))
+    """Main text below ``path``, or below the page's own best element if that path holds clearly less."""
+    page = read_page(html)
+    scores = score_containers(page)
+    best = best_element(page, scores)
+    top = page.find(path) if path else None
+    if top is None or scores.get(top, 0) < CLEARLY_LESS * scores.get(best, 0):
+        top = best
+    inside = page.below(top or 0)
+    return " ".join(b.text for b in page.blocks if b.kind != "other" and inside[b.element])
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [best_path(score_containers(read_blocks(html.as_py() or ""))) for html in batch.column("html")]
+        pages = [read_page(html.as_py() or "") for html in batch.column("html")]
+        best = [best_element(page, score_containers(page)) for page in pages]
+        paths = [page.path(element) if element else None for page, element in zip(pages, best, strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
