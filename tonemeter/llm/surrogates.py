@@ -9,6 +9,7 @@ surrogates, and nobody without the key can undo the step.
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
 from hashlib import blake2b
@@ -21,6 +22,10 @@ ALPHABETS = tuple(
 ) + (string.digits,)
 _ALPHABET_OF = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 _HEX = "0123456789abcdef"
+#: First and last letter of scripts whose letters are too many for one block of 128.
+_LARGE_SCRIPTS = (("一", "龥"), ("가", "힣"))
+#: Letters from here on are of a script of their own; accented Latin ones before it stay as they are.
+_OTHER_SCRIPTS = 0x370
 
 #: Given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = (
@@ -68,9 +73,26 @@ def replace_positions(value: str, alphabets: Sequence[str | None], key: bytes, k
     return "".join(reversed(letters))
 
 
+@lru_cache(maxsize=1000)
+def _alphabet(letter: str) -> str | None:
+    """The characters that may stand for a letter: of a script without an alphabet above, all of its kind and block."""
+    if letter in _ALPHABET_OF or ord(letter) < _OTHER_SCRIPTS or not letter.isalpha():
+        return _ALPHABET_OF.get(letter)
+    for first, last in _LARGE_SCRIPTS:
+        if first <= letter <= last:
+            return _range(ord(first), ord(last) + 1)
+    block, kind = ord(letter) // 128 * 128, unicodedata.category(letter)
+    return "".join(c for c in map(chr, range(block, block + 128)) if unicodedata.category(c) == kind)
+
+
+@lru_cache(maxsize=4)
+def _range(first: int, stop: int) -> str:
+    return "".join(map(chr, range(first, stop)))
+
+
 def _by_letter(value: str, start: int = 0, stop: int | None = None) -> list[str | None]:
     stop = len(value) if stop is None else stop
-    return [_ALPHABET_OF.get(letter) if start <= place < stop else None for place, letter in enumerate(value)]
+    return [_alphabet(letter) if start <= place < stop else None for place, letter in enumerate(value)]
 
 
 def _check_digit(digits: str) -> int:
@@ -141,7 +163,40 @@ def _surname(value: str, key: bytes) -> str:
     return replace_positions(value, _by_letter(value), key, "surname")
 
 
-_KINDS = {"given": _given_name, "surname": _surname, "card": _card, "ip": _address, "email": _email, "phone": _phone, "secret": _secret}
+def is_account_number(value: str) -> bool:
+    """True if an international account number's check digits fit."""
+    letters = value.replace(" ", "")
+    return _account_rest(letters[4:] + letters[:4]) == 1
+
+
+def _account_rest(letters: str) -> int:
+    return int("".join(str(int(c, 36)) for c in letters)) % 97
+
+
+def _account(value: str, key: bytes) -> str:
+    """Country and spaces stay; the check digits fit again."""
+    changed = replace_positions(value, _by_letter(value, 4), key, "account")
+    letters = changed.replace(" ", "")
+    return f"{changed[:2]}{98 - _account_rest(letters[4:] + letters[:2] + '00'):02d}{changed[4:]}"
+
+
+def _long_address(value: str, key: bytes) -> str:
+    """Colons stay; hexadecimal digits replace one another."""
+    digits = _HEX.upper() if any(c in "ABCDEF" for c in value) else _HEX
+    value = value.upper() if digits is not _HEX else value
+    return replace_positions(value, [digits if c != ":" else None for c in value], key, "ipv6")
+
+
+def longer_surrogate(kind: str, value: str, key: bytes, more: int) -> str:
+    """A surrogate from a wider format, for when the usual one has no free value left: it has ``more`` characters more."""
+    if kind == "ip":
+        return _address(".".join(part if 0 < int(part) < 255 else "1" for part in value.split(".")), key)
+    if kind == "email":
+        return surrogate(kind, "a" * more + value, key)
+    return surrogate(kind, value if kind in ("card", "account", "ipv6") else value + value[-1] * more, key)
+
+
+_KINDS = {"account": _account, "ipv6": _long_address, "given": _given_name, "surname": _surname, "card": _card, "ip": _address, "email": _email, "phone": _phone, "secret": _secret}
 
 
 @lru_cache(maxsize=10_000)

@@ -6,6 +6,9 @@ a row form a passage, whose embedding is the mean of its words'. Labels belong t
 insult in a long text is enough; a text is therefore as toxic as its worst passage. Training first
 takes every passage at its text's label, then only the worst passage of a toxic text as an example.
 
+Words of more than ``MOST_LETTERS`` bytes, as in scripts without spaces, are read as overlapping pieces of
+that length, each like a word of its own, so an insult anywhere in them counts. Repeated rows get equal scores.
+
 Only labelled texts that are not held out are used for training, and at most ``TRAINING_TEXTS`` of them
 for each label. Everything else works on all texts in Arrow batches.
 """
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tonemeter.llm.labels import held_out, training_sample
 from tonemeter.llm.shared import read_table
+from tonemeter.llm.terms import term_hashes
 from tonemeter.llm.words import blocks, mix, word_hashes, word_spans
 
 BUCKETS = 1 << 18
@@ -33,8 +37,8 @@ MOST_LETTERS = 24
 
 
 def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams of the given words, and the word that each belongs to. Of very long words, the first 24 bytes count."""
-    lengths = np.minimum(ends - starts, MOST_LETTERS)
+    """Buckets of all n-grams of words of at most ``MOST_LETTERS`` bytes, and the word that each belongs to."""
+    lengths = ends - starts
     width = MOST_LETTERS + 2
     letters = np.zeros((len(starts), width), np.uint64)
     places = np.arange(1, width - 1)
@@ -54,12 +58,28 @@ def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return np.concatenate(grams).astype(np.int64)[order], owners[order]
 
 
+def split_long_words(data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same words, with overlapping pieces in place of those that are too long."""
+    step = MOST_LETTERS // 2
+    count = np.maximum(-(-(ends - starts) // step) - 1, 1)
+    if (ends - starts <= MOST_LETTERS).all():
+        return hashes, starts, ends, bounds
+    firsts = np.cumsum(count) - count
+    owner = np.repeat(np.arange(len(starts)), count)
+    pieces = starts[owner] + step * (np.arange(len(owner)) - firsts[owner])
+    stops = np.where(count[owner] > 1, np.minimum(pieces + MOST_LETTERS, ends[owner]), ends[owner])
+    hashes, long = hashes[owner], np.flatnonzero(count[owner] > 1)
+    hashes[long] = term_hashes(data, pieces[long], stops[long] - pieces[long])
+    return hashes, pieces, stops, np.append(firsts, len(owner))[bounds]
+
+
 class Words:
     """The words of a block of texts: ``ids`` in order, ``bounds`` of the texts, and the n-grams of each distinct word."""
 
     def __init__(self, data: np.ndarray, rows: np.ndarray) -> None:
         hashes, self.bounds = word_hashes(data, rows)
         starts, ends, _ = word_spans(data, rows)
+        hashes, starts, ends, self.bounds = split_long_words(data, hashes, starts, ends, self.bounds)
         _, first, self.ids = np.unique(hashes, return_index=True, return_inverse=True)
         self.count = len(first)
         if self.count:
