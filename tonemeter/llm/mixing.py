@@ -4,8 +4,9 @@ Each source gets a share of all words by its weight, but no more than a fixed mu
 has. A document is then due ``target / source size`` copies. The whole part is certain; the rest is
 drawn: every document gets a random number U from its id, is ranked by the odds of U divided by the
 odds of its inclusion probability, and the first ones up to a fixed number are taken. Documents are
-drawn within classes of similar size, largest first, and what rounding leaves over in one class is
-made up in the next, so the words drawn come close to the words due.
+drawn within classes of similar size, largest first, with a probability proportional to their size, so
+longer texts aren't lost to chance. What rounding leaves over in one class is made up in the next, so
+the words drawn come close to the words due.
 
 The cut in a ranking is found from counts per score bin, then inside one bin. No task sorts a source
 or class as a whole, and applying the cuts to documents needs no shuffle of their texts.
@@ -37,6 +38,11 @@ def _size_class(size: Column) -> Column:
     return F.when(size > 0, F.floor(4 * F.log2(size.cast("double"))).cast("int"))
 
 
+def _probability(rate: Column) -> Column:
+    """A document's chance to be drawn: its size times the draws for each word of its class."""
+    return F.least(rate * F.col("size"), F.lit(1.0))
+
+
 def _score(probability: Column, doc_id: str, seed: int) -> Column:
     """Odds of the document's random number over the odds of its inclusion probability, mapped from 0..inf to 0..1."""
     bits = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11).cast("double")
@@ -77,10 +83,10 @@ def _draws(classes: pd.DataFrame) -> pd.DataFrame:
     due, draws = 0.0, []
     for row in classes.itertuples():
         due += row.rest * row.words
-        mean = row.words / row.documents
+        mean = row.squares / row.words  # of a draw, as larger documents are drawn more often
         draws.append(min(max(round(due / mean), 0), row.documents))
         due -= draws[-1] * mean
-    return classes.assign(draws=draws)[["source", "size_class", "whole", "documents", "draws"]]
+    return classes.assign(draws=draws)[["source", "size_class", "whole", "documents", "words", "draws"]]
 
 
 def mixing_plan(documents: DataFrame, space: Workspace, seed: int = 0, **options) -> DataFrame:
@@ -95,19 +101,19 @@ def mixing_plan(documents: DataFrame, space: Workspace, seed: int = 0, **options
     classes = (
         sizes.where("size > 0")
         .groupBy("source", "size_class")
-        .agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
+        .agg(F.count("*").alias("documents"), F.sum("size").alias("words"), F.sum(F.col("size").cast("double") ** 2).alias("squares"))
         .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .select("source", "size_class", "documents", "words", F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("rest"))
+        .select("source", "size_class", "documents", "words", "squares", F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("rest"))
     )
     draws = space.save(
         classes.groupBy("source").applyInPandas(
-            _draws, "source string, size_class int, whole long, documents long, draws long"
+            _draws, "source string, size_class int, whole long, documents long, words long, draws long"
         ),
         "draws",
     )
-    probability = F.col("draws") / F.col("documents")
+    rate = F.col("draws") / F.col("words")
     scored = _by_class(sizes, draws).where("draws > 0 AND draws < documents").select(
-        "source", "size_class", "draws", _score(probability, "doc_id", seed).alias("score")
+        "source", "size_class", "draws", _score(_probability(rate), "doc_id", seed).alias("score")
     )
     bins = scored.groupBy("source", "size_class", "draws", F.floor(F.col("score") * BINS).alias("bin")).agg(F.count("*").alias("n"))
     upto = Window.partitionBy("source", "size_class").orderBy("bin")
@@ -121,7 +127,7 @@ def mixing_plan(documents: DataFrame, space: Workspace, seed: int = 0, **options
     )
     plan = plan.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "right")
     return space.save(
-        plan.select(F.col("_source").alias("source"), "size_class", "whole", probability.alias("probability"), "cut", "source_size", "target"),
+        plan.select(F.col("_source").alias("source"), "size_class", "whole", rate.alias("rate"), "cut", "source_size", "target"),
         "plan",
     )
 
@@ -140,10 +146,10 @@ def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
     """Add ``copies`` to documents that have ``doc_id``, ``source`` and ``size``. Documents without words get 0."""
     cuts = plan.where("size_class IS NOT NULL").select(
         F.col("source").alias("_source"), F.col("size_class").alias("_class"),
-        F.col("whole").alias("_whole"), F.col("probability").alias("_probability"), F.col("cut").alias("_cut"),
+        F.col("whole").alias("_whole"), F.col("rate").alias("_rate"), F.col("cut").alias("_cut"),
     )
     same = F.col("source").eqNullSafe(F.col("_source")) & (_size_class(F.col("size")) == F.col("_class"))
-    drawn = F.col("_cut") >= F.when(F.col("_probability") < 1, _score(F.col("_probability"), "doc_id", seed)).otherwise(0.0)
+    drawn = F.col("_cut") >= _score(_probability(F.col("_rate")), "doc_id", seed)
     copies = F.coalesce(F.col("_whole") + drawn.cast("long"), F.lit(0)).cast("long")
     return documents.join(cuts, same, "left").withColumn("copies", copies).drop(*cuts.columns)
 
