@@ -135,6 +135,21 @@ def test_next_row_wraps_around_and_edits_follow_it(spark, odd_documents, odd_row
         assert 0 <= found[doc_id].near_edited <= 1
 
 
+def test_next_row_is_the_same_for_any_number_of_ranges(spark):
+    rows = spark.range(0, 3000, 3).select("id", F.col("id").cast("string").alias("_1"), F.lit(1).alias("_place")).repartition(5)
+    want = {n: str(n - 3 if n else 2997) for n in range(0, 3000, 3)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 7, 300):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = fingerprints.with_next_row(rows, "id", {"following": "_1"})
+            assert found.columns == ["id", "_1", "_place", "following"]
+            assert {r.id: r.following for r in found.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert fingerprints.add_sketch(rows, "_1", "sketch").where("size(sketch) = 1").count() == 1000
+
+
 def test_sketches_estimate_containment_of_unequal_texts(spark):
     words = [f"w{n}" for n in range(8000)]
     row = [(" ".join(words), " ".join(words[:2000]), " ".join(words[4000:] + [f"v{n}" for n in range(4000)]))]

@@ -23,24 +23,30 @@ SCALE = 8
 SHINGLE = 5
 
 
+def _own(columns: list[str]) -> str:
+    """A beginning for names of helper columns that none of ``columns`` has."""
+    return "_" * (1 + max((len(name) - len(name.lstrip("_")) for name in columns), default=0))
+
+
 def add_sketch(rows: DataFrame, text: str, sketch: str, scale: int = SCALE) -> DataFrame:
     """Add the sorted sketch of column ``text`` as an array of longs. Other columns stay."""
+    own = _own([*rows.columns, sketch])
     kept = [F.col(f"`{c}`") for c in rows.columns if c != sketch]
-    trimmed = rows.select(*kept, F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(WHITE)).alias("_text"))
-    words = trimmed.select(*kept, F.split("_text", BETWEEN_WORDS).alias("_words"), (F.col("_text") != "").alias("_some"))
-    hashed = words.select(*kept, "_some", F.transform("_words", lambda w: F.xxhash64(w)).alias("_1"))
-    for source, other, target, step in (("_1", "_1", "_2", 1), ("_2", "_2", "_4", 2), ("_4", "_1", "_5", SHINGLE - 1)):
-        hashed = hashed.withColumn(target, _joined(source, other, step))
-    count = F.size("_1")
-    shingles = F.when(count >= SHINGLE, F.slice("_5", F.lit(1), F.greatest(count - (SHINGLE - 1), F.lit(1)))).otherwise(
-        F.when(F.col("_some"), F.array(F.xxhash64("_1"))).otherwise(F.array().cast("array<bigint>"))
+    trimmed = rows.select(*kept, F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(WHITE)).alias(f"{own}text"))
+    words = trimmed.select(*kept, F.split(f"{own}text", BETWEEN_WORDS).alias(f"{own}words"), (F.col(f"{own}text") != "").alias(f"{own}some"))
+    hashed = words.select(*kept, f"{own}some", F.transform(f"{own}words", lambda w: F.xxhash64(w)).alias(f"{own}1"))
+    for source, other, target, step in (("1", "1", "2", 1), ("2", "2", "4", 2), ("4", "1", "5", SHINGLE - 1)):
+        hashed = hashed.withColumn(own + target, _joined(own + source, own + other, step))
+    count = F.size(f"{own}1")
+    shingles = F.when(count >= SHINGLE, F.slice(f"{own}5", F.lit(1), F.greatest(count - (SHINGLE - 1), F.lit(1)))).otherwise(
+        F.when(F.col(f"{own}some"), F.array(F.xxhash64(f"{own}1"))).otherwise(F.array().cast("array<bigint>"))
     )
-    hashed = hashed.select(*kept, shingles.alias("_all"))
+    hashed = hashed.select(*kept, shingles.alias(f"{own}all"))
     limit = 2**64 // scale
-    low = hashed.select(*kept, "_all", F.filter("_all", lambda h: (h >= 0) & (h < limit)).alias("_low"))
-    smallest = F.slice(F.array_sort("_all"), 1, 1)
+    low = hashed.select(*kept, f"{own}all", F.filter(f"{own}all", lambda h: (h >= 0) & (h < limit)).alias(f"{own}low"))
+    smallest = F.slice(F.array_sort(f"{own}all"), 1, 1)
     return low.select(
-        *kept, F.when(F.size("_low") > 0, F.array_sort(F.array_distinct("_low"))).otherwise(smallest).alias(sketch)
+        *kept, F.when(F.size(f"{own}low") > 0, F.array_sort(F.array_distinct(f"{own}low"))).otherwise(smallest).alias(sketch)
     )
 
 
@@ -76,23 +82,34 @@ def with_next_row(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFra
     keys are null there is no order, and nothing follows the last row.
     """
     ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = F.array(*[F.lit(step / ranges) for step in range(1, ranges)])
+    steps = _constant([step / ranges for step in range(1, ranges)], "double")
     found = rows.agg(F.percentile_approx(key, steps, F.lit(20 * ranges)).alias("steps"), F.max(key).alias("first")).first()
     bounds = sorted(set(found["steps"] or [found["first"] or 0]))
-    below = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.coalesce(F.col(key), F.lit(bounds[0]))))
+    table, own = _constant(bounds, "bigint"), _own(rows.columns)
+    number = F.coalesce(F.col(key), F.lit(bounds[0]))
+    # How many bounds are below the key, by halving steps: a few for each row, however many ranges there are.
+    halves = F.array(*[F.lit(1 << n) for n in reversed(range(len(bounds).bit_length()))])
+    below = F.aggregate(halves, F.lit(0), lambda n, step: n + F.when(F.get(table, n + step - 1) < number, step).otherwise(0))
 
     def place(number: Column, copy: bool, turn: int) -> Column:
         return F.struct(number.alias("range"), F.lit(copy).alias("copy"), F.lit(turn).alias("turn"))
 
+    rows_below = rows.withColumn(f"{own}below", below)
+    below = F.col(f"{own}below")
     places = F.array(
         place(below, False, 0),
-        F.when(F.col(key).isin(bounds), place(below + 1, True, 0)),
+        F.when(F.get(table, below) == F.col(key), place(below + 1, True, 0)),
         F.when(F.col(key) == found["first"], place(F.lit(0), True, 1)),
     )
-    dealt = rows.withColumn("_place", F.explode(F.filter(places, lambda p: p.isNotNull())))
-    order = Window.partitionBy("_place.range").orderBy("_place.turn", F.desc_nulls_last(key), *columns.values())
+    dealt = rows_below.withColumn(f"{own}place", F.explode(F.filter(places, lambda p: p.isNotNull())))
+    order = Window.partitionBy(f"{own}place.range").orderBy(f"{own}place.turn", F.desc_nulls_last(key), *columns.values())
     following = {new: F.lead(old).over(order) for new, old in columns.items()}
-    return dealt.withColumns(following).where(~F.col("_place.copy")).drop("_place")
+    return dealt.withColumns(following).where(~F.col(f"{own}place.copy")).drop(f"{own}place", f"{own}below")
+
+
+def _constant(values: list, kind: str) -> Column:
+    """An array of numbers that is one constant of the plan."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
