@@ -52,11 +52,11 @@ TEXT_TABLES = {"articles", "article_revisions", "bias_articles"}
 
 
 # Session setting that deals text tables into so many partitions when they are read. Unset, they stay as stored.
-TEXT_PARTITIONS = "tonemeter.text.partitions"
+TEXT_PARTITIONS = "spark.tonemeter.text.partitions"
 
 
 def text_rows(df: DataFrame) -> DataFrame:
-    """``df`` in as many partitions as the session setting ``tonemeter.text.partitions`` asks for.
+    """``df`` in as many partitions as the session setting ``spark.tonemeter.text.partitions`` asks for.
 
     Splitting and rewriting run where a row is read. A small corpus stored as one large row group keeps
     all cores but one idle, and the setting helps there. It costs a shuffle of the table, so leave it
