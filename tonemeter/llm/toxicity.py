@@ -55,7 +55,7 @@ def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
             owners.append(word)
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return np.concatenate(grams).astype(np.int64)[order], owners[order]
+    return np.concatenate(grams).astype(np.int32)[order], owners[order].astype(np.int32)
 
 
 def split_long_words(data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
