@@ -82,17 +82,36 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.root for r in roots.collect()} == expected
 
 
-def test_repeated_passages_equal_a_scan_in_order(spark, odd_documents, odd_rows):
+def without_repeats(rows):
     first, expected = {}, {}
-    for doc_id, text, *_ in sorted(odd_rows, key=lambda row: row[0]):
+    for doc_id, text, *_ in sorted(rows, key=lambda row: row[0]):
         words = words_of(text)
         covered = set()
         for start in range(len(words) - 12):
             if first.setdefault(tuple(words[start : start + 13]), doc_id) < doc_id:
                 covered.update(range(start, start + 13))
         expected[doc_id] = (len(words), len(covered), " ".join(w for n, w in enumerate(words) if n not in covered))
+    return expected
+
+
+def test_repeated_passages_equal_a_scan_in_order(spark, odd_documents, odd_rows):
     found = repeated_passages.remove_repeated_passages(odd_documents, Workspace(spark, "test")).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == without_repeats(odd_rows)
+
+
+def test_frequent_words_and_passages_are_split_without_losing_repeats(spark):
+    draw = np.random.default_rng(4)
+    passage = " ".join(f"p{n}" for n in range(20))
+    rows = []
+    for doc_id in range(400):
+        # Half of all words are "the", so groups need prefixes of several words.
+        words = [f"w{n}" if n < 6 else "the" for n in draw.integers(0, 12, draw.integers(0, 60))]
+        rows.append((doc_id, " ".join(words) + (f" {passage}" if doc_id % 3 else "")))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    frequent = repeated_passages.frequent_prefixes(frame, 600)
+    assert [len(frequent[length]) > 0 for length in repeated_passages.LENGTHS] == [True] * 5
+    found = repeated_passages.remove_repeated_passages(frame, Workspace(spark, "test"), group=600).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == without_repeats(rows)
 
 
 def measured(text):
