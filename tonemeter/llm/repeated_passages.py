@@ -28,7 +28,9 @@ from tonemeter.llm.words import blocks, mix, window_hashes, word_hashes
 DEPTH = 13
 #: Lengths of the prefixes that suffixes are grouped by.
 LENGTHS = (1, 2, 4, 8, DEPTH)
-#: Suffixes in one group, on average. One takes 44 bytes.
+#: Depths at which a subtree branches: edges are hashes of all words down to there.
+LEVELS = (4, DEPTH)
+#: Suffixes in one group, on average. One takes 28 bytes.
 GROUP = 500_000
 #: One suffix in so many is counted to find frequent prefixes.
 SPACING = 64
@@ -37,8 +39,7 @@ MOST_PREFIXES = 1_000_000
 #: Groups are handled in so many turns, which bounds the disk that a run needs.
 TURNS = 3
 
-#: The first twelve words in three parts of four, 16 bits for each, then a hash of all 13; document; place in it.
-SUFFIX = np.dtype([("edges", "<u8", 4), ("doc_id", "<i8"), ("place", "<i4")])
+SUFFIX = np.dtype([("edges", "<u8", len(LEVELS)), ("doc_id", "<i8"), ("place", "<i4")])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -98,11 +99,8 @@ def _grouped_suffixes(frequent: dict[int, np.ndarray], groups: int, turn: int, t
                 chosen = np.flatnonzero((number >= 0) & (number % turns == turn))
                 chosen = chosen[np.argsort(number[chosen], kind="stable")]
                 rows = np.empty(len(chosen), SUFFIX)
-                short = words >> np.uint64(48)
-                four = (short[:-3] << np.uint64(48)) | (short[1:-2] << np.uint64(32)) | (short[2:-1] << np.uint64(16)) | short[3:]
-                for part in range(3):
-                    rows["edges"][:, part] = four[starts[chosen] + 4 * part]
-                rows["edges"][:, 3] = window_hashes(words, DEPTH)[starts[chosen]]
+                for level, depth in enumerate(LEVELS):
+                    rows["edges"][:, level] = window_hashes(words, depth)[starts[chosen]]
                 rows["doc_id"], rows["place"] = owners[chosen], places[chosen]
                 found, first = np.unique(number[chosen], return_index=True)
                 cuts = np.append(first, len(rows)).astype(np.int64) * SUFFIX.itemsize
@@ -119,7 +117,7 @@ def deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     parted into its children; a child of a single suffix is a leaf, and nothing below it can repeat.
     """
     inside, node = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64)
-    for level in range(4):
+    for level in range(len(LEVELS)):
         edge = suffixes["edges"][inside, level]
         order = np.lexsort((edge, node)) if level else np.argsort(edge)
         inside, node, edge = inside[order], node[order], edge[order]
