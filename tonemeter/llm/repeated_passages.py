@@ -37,7 +37,7 @@ SPACING = 64
 #: Frequent prefixes that tasks are told about, most frequent first: 8 MB. Only very large inputs have more.
 MOST_PREFIXES = 1_000_000
 #: Groups are handled in so many turns, which bounds the disk that a run needs.
-TURNS = 3
+TURNS = 5
 
 SUFFIX = np.dtype([("edges", "<u8", len(LEVELS)), ("doc_id", "<i8"), ("place", "<i4")])
 
