@@ -14,6 +14,8 @@ number of rules instead of exponential.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,31 @@ def rewrite_frame(df: DataFrame, text: str, out: str, rules: list[Rule]) -> Data
     return df.withColumn(out, F.col(tmp)).drop(tmp)
 
 
+def stage_names(rules: list[Rule]) -> list[tuple[int, str]]:
+    """The distinct stages of an ordered rule list, as ``(stage_no, stage)``."""
+    return list(dict.fromkeys((r.stage_no, r.stage) for r in rules))
+
+
+def rewrite_without_frame(df: DataFrame, text: str, out: str, rules: list[Rule], omitted: str) -> DataFrame:
+    """Add column ``out``: ``text`` rewritten by all stages but one.
+
+    Column ``omitted`` holds that stage's place in ``stage_names(rules)``. Its rules change nothing; white space is
+    treated as if they were there.
+    """
+    tmp, names = "__rewrite", stage_names(rules)
+    df = df.withColumn(tmp, F.col(text))
+    for stage_rules in stages(rules):
+        df = df.withColumn(tmp, pad(F.col(tmp)))
+        for name, same_name in groupby(stage_rules, key=lambda r: (r.stage_no, r.stage)):
+            for chunk in _chunks(list(same_name), RULES_PER_PROJECTION):
+                cur = F.col(tmp)
+                for r in chunk:
+                    cur = apply_rule(cur, r)
+                df = df.withColumn(tmp, F.when(F.col(omitted) == names.index(name), F.col(tmp)).otherwise(cur))
+        df = df.withColumn(tmp, F.trim(F.col(tmp)))
+    return df.withColumnRenamed(tmp, out)
+
+
 def stage_frame(df: DataFrame, text: str, out: str, rules: list[Rule]) -> DataFrame:
     """Add column ``out``: ``text`` rewritten by one stage (pad, rules in order, trim)."""
     tmp = "__rewrite"

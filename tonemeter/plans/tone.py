@@ -223,6 +223,38 @@ def tone_document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return tone_of_prepared(saved_prepared(spark, folder), c.category_dictionary, ["country"]).select(*TONE_DOC)
 
 
+def preparation_stage_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """For each rewriting stage, how many sentences and article tones would differ without it.
+
+    Each prepared sentence is rewritten once for each stage, leaving that stage out. An article counts under
+    one key for each of these versions, so that all of them are scored in one job.
+    """
+    c = Corpus(spark, folder)
+    rules = ordered_rules(c.rewrite_rules)
+    names = R.stage_names(rules)
+    stages = spark.createDataFrame([(n, *name) for n, name in enumerate(names)], "omitted int, stage_no int, stage string")
+    places = F.array(*map(F.lit, range(len(names)))).cast("array<int>")
+    sentences = saved_prepared(spark, folder).select("doc_id", "sentence_number", "body", "body_prepped", F.explode(places).alias("omitted"))
+    versions = saved_step(R.rewrite_without_frame(sentences, "body", "without", rules, "omitted").drop("body"), "stage-versions")
+    changed = versions.groupBy("omitted").agg(F.count_if(F.col("without") != F.col("body_prepped")).alias("sentences_changed"))
+
+    keyed = versions.select(F.struct("doc_id", "omitted").alias("doc_id"), "sentence_number", F.col("without").alias("body_prepped"))
+    without = tone_of_prepared(keyed, c.category_dictionary, []).select("doc_id.*", F.col("tone_index").alias("tone_without"))
+    full = saved_step(tone_document_scores(spark, folder).select("doc_id", "tone_index"), "full-tone")
+    effects = without.join(full, "doc_id").groupBy("omitted").agg(
+        F.count_if(~F.col("tone_index").eqNullSafe(F.col("tone_without"))).alias("documents_changed"),
+        F.count("tone_without").alias("n_tone_without"),
+        F.avg("tone_without").alias("mean_tone_without"),
+    )
+    n, mean = full.agg(F.count("tone_index"), F.avg("tone_index")).first()
+    return (
+        stages.join(changed, "omitted", "left").join(effects, "omitted", "left")
+        .fillna(0, ["sentences_changed", "documents_changed", "n_tone_without"])
+        .select("stage_no", "stage", "sentences_changed", "documents_changed", F.lit(n).cast("bigint").alias("n_tone_full"),
+                "n_tone_without", F.lit(mean).cast("double").alias("mean_tone_full"), "mean_tone_without")
+    )
+
+
 def tone_document_scores_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the tone document scores and return them read back."""
     path = store.table_location(spark, "tone_document_scores", folder, root)
