@@ -55,7 +55,7 @@ def resampled_means(rows: DataFrame, score: str, group: str, cluster: str, seed:
     """
     # Sums of decimals are the same in any order. A null name becomes '', any other one starts with '='.
     name = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
-    used = rows.select(name(group).alias("name"), name(cluster).alias("cluster"), F.col(score).cast("decimal(28,12)").alias("score")).where("score IS NOT NULL")
+    used = rows.select(name(group).alias("name"), name(cluster).alias("cluster"), F.col(score).cast("decimal(28,15)").alias("score")).where("score IS NOT NULL")
     cells = saved_step(used.groupBy("name", "cluster").agg(F.count("*").alias("n"), F.sum("score").alias("total")), "clusters")
     groups = cells.groupBy("name").agg(F.count("*").alias("n_clusters"), F.sum("n").alias("n"), (F.sum("total").cast("double") / F.sum("n")).alias("mean"))
 
@@ -64,7 +64,7 @@ def resampled_means(rows: DataFrame, score: str, group: str, cluster: str, seed:
     parts = dealt.groupBy("name", "part").agg(F.sort_array(F.collect_list("row")).alias("clusters"))
     sizes = dealt.groupBy("name", "part").agg(F.count("*").alias("size")).groupBy("name").agg(F.sort_array(F.collect_list(F.struct("part", "size"))).alias("parts"))
     drawn = parts.join(sizes, "name").mapInPandas(_resample(seed, resamples), "name string, resample int, n long, total double")
-    means = drawn.groupBy("name", "resample").agg((F.sum(F.col("total").cast("decimal(28,9)")).cast("double") / F.sum("n")).alias("drawn"))
+    means = drawn.groupBy("name", "resample").agg((F.sum(F.col("total").cast("decimal(28,15)")).cast("double") / F.sum("n")).alias("drawn"))
     tail = max(1, int(0.025 * resamples))
     ends = means.groupBy("name").agg(F.sort_array(F.collect_list("drawn")).alias("drawn"))
     ends = ends.select("name", F.element_at("drawn", tail).alias("lower"), F.element_at("drawn", -tail).alias("upper"))
