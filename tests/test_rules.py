@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonemeter.functions import rules as R
 from tonemeter.operators import normalize as N
-from tonemeter.sources.reference import ordered_rules, stages
+from tonemeter.sources.reference import Rule, ordered_rules, stages
 from tonemeter.sources.tables import read_table
 
 EXAMPLES = [
@@ -113,3 +113,33 @@ def test_empty_rule_table_only_normalizes_whitespace(spark, rules):
     out = N.rewrite_corpus(df, rules.where(F.lit(False))).first().text_out
     assert out == "a b"
 
+
+
+@pytest.mark.parametrize("pattern,strings,capital", [
+    ("(?i)\\b(w)on['’]t\\b", ["won't", "won’t"], False),
+    (r"\b(Dr|Mr)\.", ["Dr.", "Mr."], False),
+    (r"\b([A-Z])\.([A-Z])\.", ["."], True),
+    (r"(?i) not (be |been )?able to (\w+) ", ["able to "], False),
+    (r"\s+-+\s+|—", ["-", "—"], False),
+    (r"ab?c{0,2}", ["a"], False),
+    (r"[A-Z]?x|y*", [], False),
+    (r"a(?i)b", [], False),
+    (r"[a&&[b]]x", [], False),
+    (r"(a(b))c", [], False),
+    (r"\Qa.b\E", [], False),
+])
+def test_strings_that_every_match_contains(pattern, strings, capital):
+    assert R.needed_strings(pattern) == (strings, capital)
+
+
+def test_rules_without_their_strings_are_not_run(spark):
+    # Java would fail on this replacement, which names a missing group, if it were ever used.
+    rule = Rule(1, "own", 1, 10, None, r"(?i)won['’]t", "$7")
+    df = spark.createDataFrame([(1, "They  will stay")], "doc_id bigint, t string")
+    assert R.rewrite_frame(df, "t", "o", [rule]).first().o == "They will stay"
+
+
+def test_white_space_added_by_a_rule_is_collapsed_before_the_next_stage(spark):
+    rules = [Rule(1, "a", 1, 10, None, "x", "\t "), Rule(2, "b", 2, 10, None, "a b", "ab")]
+    df = spark.createDataFrame([(1, "axb")], "doc_id bigint, t string")
+    assert R.rewrite_frame(df, "t", "o", rules).first().o == "ab"
