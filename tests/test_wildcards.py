@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_dictionary import brute_longest
 from tonemeter.operators import dictionary as D
-from tonemeter.operators.wildcards import wildcard_matches
+from tonemeter.operators.wildcards import join_spread, wildcard_matches
 from tonemeter.plans import curation, tone
 from tonemeter.sources.tables import Corpus
 
@@ -59,6 +59,20 @@ def test_wildcards_are_matched_without_a_nested_loop(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_occurrences_of_one_token_are_shared_by_several_tasks(spark):
+    rows = spark.range(3200).select(F.col("id").cast("int").alias("position"), F.lit("the").alias("token"))
+    table = spark.createDataFrame([("the", "a"), ("of", "b")], "token string, category string").hint("shuffle_hash")
+    # Spark would put partitions as small as these together again.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = join_spread(rows, table, "token", "position").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in found) == 3200 and max(r["count"] for r in found) < 1600
+
+
 def test_own_dictionary_counts_equal_brute_force(spark, sf0001, odd_dir):
     for folder in (sf0001, odd_dir):
         patterns = [tuple(r) for r in tone.combined_dictionary(Corpus(spark, folder)).distinct().collect()]
