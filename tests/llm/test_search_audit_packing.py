@@ -144,6 +144,26 @@ def test_tokens_equal_those_of_whole_texts(tokenizer_file):
             assert ids[bounds[n] : bounds[n + 1]].tolist() == whole.encode(texts[first + n], add_special_tokens=False).ids, repr(texts[first + n])
 
 
+def test_new_words_reach_the_tokenizer_many_at_a_time(tokenizer_file):
+    import pyarrow as pa
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = ByteTokens(file.read())
+    whole, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"w{n}é" if n % 3 else f"Wort{n}." for n in range(3000))
+    ((_, data, rows),) = blocks(pa.array([text]))
+    ids, _ = encoder.encode(data, rows)
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(given) < 100
+
+
 def test_sequences_hold_every_token_once_without_gaps(spark, folder, tokenizer_file):
     from tokenizers import Tokenizer
 
