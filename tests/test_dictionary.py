@@ -124,3 +124,15 @@ def test_article_tone_equals_brute_force(spark, sf001, dictionary):
             d["positive"], d["negative"], d["neg_positive"], d["neg_negative"], d["words"])
         hits = d["positive"] + d["negative"]
         assert g.tone_index == (None if hits == 0 else pytest.approx((d["positive"] - d["negative"]) / hits))
+
+
+def test_words_and_phrases_are_found_in_one_pass(spark):
+    # Words shorter than others, and a stem longer than a token.
+    patterns = [("a", "no"), ("a", "not"), ("b", "nota*"), ("a", "Élan*"), ("b", "not good"), ("a", "no* go*"), ("b", "x")]
+    tokens = ["Not", "good", "no", "notable", "élans", "nor", "x", "xy", "NO", "goal", "éla"]
+    rows = spark.createDataFrame([(1, 1, tokens), (1, 2, []), (2, 1, None)], "doc_id bigint, sentence_number bigint, tokens array<string>")
+    found = D.dictionary_matches(rows, spark.createDataFrame(patterns, "category string, pattern string"))
+    expected = {(1, 1, *span) for span in brute_matches(tokens, patterns)}
+    assert {tuple(r) for r in found.collect()} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "posexplode" not in plan
