@@ -25,6 +25,17 @@ def test_regex_split_blank_and_empty_texts_give_nothing(spark):
     assert one(spark, T.split_sentences_regex("t"), "") == []
 
 
+def test_boundary_split_with_mixed_terminators_and_closers(spark):
+    text = "\t A b.\u00a0c?. d .) e ?!\u201d f.\n\n\u00c9g.' \u00e9h..\" i. 5 j.. K.\tl! m.\u2003"
+    pieces = ["a b. c?.", "d .) e ?!\u201d", "f.", "\u00e9g.' \u00e9h..\"", "i.", "5 j..", "k. l!", "m."]
+    assert one(spark, T.split_sentences_boundary("t"), text) == pieces
+
+
+def test_boundary_split_searches_a_text_twice(spark):
+    plan = spark.createDataFrame([("a",)], "t string").select(T.split_sentences_boundary("t").alias("x"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(") == 2 and "translate(" not in plan
+
+
 def test_boundary_split_tolerates_abbreviation_before_lowercase(spark):
     text = "Dr. lee met us.\n\"Refugees came!\" They left... then (maybe) not.  U.S. Aid arrived."
     got = one(spark, T.split_sentences_boundary("t"), text)
