@@ -104,3 +104,29 @@ def test_keep_current_spreads_versions_of_one_article(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     join = [line for line in plan.split("\n") if "SortMergeJoin" in line]
     assert len(join) == 1 and "LeftSemi" in join[0] and "fetched_at" in join[0]
+
+
+def test_keep_current_shuffles_derived_rows_once(spark):
+    # Keyed by article and version alone, so that the join finds the distinct rows in place.
+    df = spark.createDataFrame(_feed(), ARTICLES_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(keep_current(df.select("doc_id", "fetched_at", "text"), df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.split("\n") if "hashpartitioning" in line]
+    assert len(shuffles) == 3  # the derived rows; the latest versions by article, then by version
+    assert not any("text" in line for line in shuffles)
+
+
+def test_keep_current_keeps_unlike_rows_of_one_version(spark):
+    old = T0 - dt.timedelta(days=1)
+    feed = [(1, T0, "a", None), (1, T0, "a", None), (1, T0, None, 2), (1, T0, None, None), (1, old, "b", 3),
+            (None, T0, "c", 4), (2, None, "d", 5), (3, T0, "e", 6)]
+    df = spark.createDataFrame(feed, "doc_id long, fetched_at timestamp, piece string, place int")
+    got = keep_current(df, df)
+    assert got.columns == df.columns
+    assert {tuple(r) for r in got.collect()} == {feed[0], feed[2], feed[3], feed[7]} and got.count() == 4
+    keys = keep_current(df.select("doc_id", "fetched_at"), df)
+    assert sorted(map(tuple, keys.collect())) == [(1, T0), (3, T0)]
