@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tonemeter.operators import models
-from tonemeter.plans import reports, tone, valence
+from tonemeter.plans import reports, store, tone, valence
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,18 @@ def test_analysis_by_a_chosen_group(spark, corpus, out_root):
     assert sorted(map(str, alone)) == sorted(map(str, report.collect()))
 
 
+def test_analysis_scores_each_article_once(spark, corpus, out_root, monkeypatch):
+    plans, write = [], store.write_table
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_table", watched)
+    reports.topic_analysis_by_group(spark, corpus, group="country", root=out_root)
+    assert sum(plan.count("posexplode(regexp_extract_all(clean_sentence") for plan in plans) == 1
+
+
 def test_topics_are_prepared_side_by_side(spark, corpus, out_root):
     first = tone.prepare_corpus(spark, corpus, out_root)
     before = first.count()

topic_analysis_by_group: save the group statistics before the report reads them twice

Symptom: 3,687,653 rows read and 1099 MB shuffled for 103,485 article rows and four topics.
Evidence: the report joins the statistics of the groups with the fits made from them, and a filter on only one side keeps Spark from sharing the scoring below.
Fix: the statistics, one row for each topic, scorer and group, are written once and read for both; words are also summed where keep_current left their sentences.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4713 -> 3606 s, shuffle 11.52 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.81 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 353 -> 621 MB; at 6 GB of input CPU 25531 -> 19334 s, shuffle 70.41 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 26.55 -> 22.87 GB, longest task 83 -> 83 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 4718 -> 3620 s, shuffle 11.52 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.81 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 353 -> 621 MB.

@@ -80,8 +80,9 @@ def topic_analysis_by_group(spark: SparkSession, folder: str, topics: list[str]
     versions = G.sentences_regex(c.articles.where(F.col("text").isNotNull()), ["doc_id", "fetched_at"])
     mentioned = F.explode(_topics_of("sentence", chosen, ("substring", "prefix"))).alias("topic")
     sentences = versions.select("doc_id", "fetched_at", "sentence_number", "sentence", mentioned)
-    sentences = C.keep_current(sentences, c.articles).drop("fetched_at")
-    words = S.valence_and_polarity(sentences, c.stopwords, c.valence_lexicon, c.polarity_lexicon, ["topic"])
+    # Current sentences lie by article and version; grouped by both, their words are summed in place.
+    sentences = C.keep_current(sentences, c.articles)
+    words = S.valence_and_polarity(sentences, c.stopwords, c.valence_lexicon, c.polarity_lexicon, ["topic", "fetched_at"])
     scores = words.select("doc_id", "topic", F.explode(F.array(
         *[F.struct(F.lit(name).alias("scorer"), F.col(name).alias("score")) for name in ("valence", "polarity")]
     )).alias("s")).select("doc_id", "topic", "s.*")
@@ -98,6 +99,9 @@ def topic_analysis_by_group(spark: SparkSession, folder: str, topics: list[str]
         n.alias("n_documents"), F.avg("score").alias("mean_score"), A.std_error("score", n).alias("std_error"),
         F.coalesce(F.var_samp("score") * (n - 1), F.lit(0.0)).alias("squares"),
     )
+    # The report reads these few rows twice; unsaved, every article would be scored twice for it.
+    name = f"topic_analysis-{store.fingerprint(group, *sorted(chosen))}"
+    stats = store.write_table(stats, store.table_location(spark, f"{name}-statistics", folder, root))
     fits = stats.where(F.col("group_value").isNotNull()).groupBy("topic", "scorer").agg(
         F.min(F.struct("group_value", "n_documents", "mean_score")).alias("base"),
         (F.sum("n_documents") - F.count("*")).cast("double").alias("df"), F.sum("squares").alias("rss"),
@@ -111,7 +115,6 @@ def topic_analysis_by_group(spark: SparkSession, folder: str, topics: list[str]
         F.when(other, difference).when(~other, F.lit(0.0)).alias("difference"),
         F.when(other, M.t_two_sided_p(difference / error, F.col("df"))).alias("p_value"),
     )
-    name = f"topic_analysis-{store.fingerprint(group, *sorted(chosen))}"
     return store.write_table(report, store.table_location(spark, name, folder, root))
 
 
